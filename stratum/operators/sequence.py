@@ -64,7 +64,14 @@ def with_neighbors(
         F.lag("_blast").over(wb).alias("_bprev"),
         F.lead("_bfirst").over(wb).alias("_bnext"),
     )
-    joined = inner.join(summary, [*keys, "_bkt"], "left")
+    # Keys may be NULL (they then form one group, as in a window), so match null-safely.
+    summary = summary.select([F.col(k).alias(f"_s_{k}") for k in keys] + ["_bkt", "_bprev", "_bnext"]).withColumnRenamed(
+        "_bkt", "_s_bkt"
+    )
+    cond = F.col("_bkt") == F.col("_s_bkt")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_s_{k}"))
+    joined = inner.join(summary, cond, "left").drop("_s_bkt", *[f"_s_{k}" for k in keys])
     return joined.withColumns(
         {
             "_prev": F.coalesce("_prev", "_bprev"),

@@ -165,3 +165,67 @@ TICK_POLICY = RulePolicy(
 def prices_policy_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept, _ = apply_policy(delivered_ticks(spark, tables_dir), TICK_POLICY)
     return kept
+
+
+# Reference SQL (DuckDB) over the delivered ``tick_feed`` and ``fx_rates`` feeds.
+TICKS_SQL = """
+SELECT
+  CASE WHEN json_type(j, '$.event_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.event_id') AS INTEGER) END AS event_id,
+  CASE WHEN json_type(j, '$.stock_id') <> 'NULL' THEN json_extract_string(j, '$.stock_id') END AS stock_id,
+  CASE WHEN json_type(j, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.price') AS DOUBLE) END AS price,
+  CASE WHEN json_type(j, '$.currency') <> 'NULL' THEN json_extract_string(j, '$.currency') END AS currency,
+  CASE WHEN json_type(j, '$.nok_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.nok_id') AS INTEGER) END AS nok_id,
+  CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR'
+       THEN CAST(TRY_CAST(json_extract_string(j, '$.timestamp') AS TIMESTAMPTZ) AS TIMESTAMP) END AS "timestamp"
+FROM (SELECT CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS j FROM tick_feed) t
+"""
+
+PRICES_CLEAN_SQL = f'SELECT *, CAST("timestamp" AS DATE) AS date FROM ({TICKS_SQL}) t'
+
+RATE_HISTORY_SQL = """
+SELECT event_id, currency_id, currency, value, ts AS "timestamp", ts AS __START_AT,
+       lead(ts) OVER (PARTITION BY currency_id ORDER BY ts) AS __END_AT
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY currency_id, ts ORDER BY event_id DESC) AS rn
+  FROM (SELECT DISTINCT event_id, currency_id, currency, value, CAST("timestamp" AS TIMESTAMP) AS ts FROM fx_rates) d
+) r WHERE rn = 1
+"""
+
+PRICES_DAILY_AVG_SQL = f"""
+SELECT t.date, h.value AS usd_nok, avg(t.price * h.value) AS avg_price_nok
+FROM ({PRICES_CLEAN_SQL}) t
+LEFT JOIN ({RATE_HISTORY_SQL}) h
+  ON h.currency_id = t.nok_id AND h.__START_AT <= t."timestamp" AND h.__END_AT >= t."timestamp"
+GROUP BY 1, 2
+"""
+
+PRICES_DAILY_AVG_HALF_OPEN_SQL = f"""
+SELECT t.date, h.value AS usd_nok, avg(t.price * h.value) AS avg_price_nok
+FROM ({PRICES_CLEAN_SQL}) t
+LEFT JOIN ({RATE_HISTORY_SQL}) h
+  ON h.currency_id = t.nok_id AND h.__START_AT <= t."timestamp"
+ AND (h.__END_AT IS NULL OR t."timestamp" < h.__END_AT)
+GROUP BY 1, 2
+"""
+
+PRICES_DAILY_AVG_BY_STOCK_SQL = f"""
+SELECT t.date, t.stock_id, t.nok_id, CAST(count(*) AS BIGINT) AS ticks, avg(t.price * h.value) AS avg_price_nok
+FROM ({PRICES_CLEAN_SQL}) t
+JOIN ({RATE_HISTORY_SQL}) h
+  ON h.currency_id = t.nok_id AND h.__START_AT <= t."timestamp"
+ AND (h.__END_AT IS NULL OR t."timestamp" < h.__END_AT)
+WHERE t.price * h.value IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+PRICES_QUALITY_REPORT_SQL = f"""
+SELECT 'event_id is not null' AS rule, CAST(count_if(NOT coalesce(event_id IS NOT NULL, false)) AS BIGINT) AS failing,
+       CAST(count(*) AS BIGINT) AS total FROM ({TICKS_SQL}) a
+UNION ALL
+SELECT 'price greater than 0', CAST(count_if(NOT coalesce(price > 0, false)) AS BIGINT), CAST(count(*) AS BIGINT)
+FROM ({TICKS_SQL}) b
+"""
+
+PRICES_DROP_INVALID_SQL = f"SELECT * FROM ({TICKS_SQL}) t WHERE event_id IS NOT NULL AND price > 0"
+
+PRICES_POLICY_SQL = f"SELECT * FROM ({TICKS_SQL}) t WHERE coalesce(price > 0, false)"

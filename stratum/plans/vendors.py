@@ -161,3 +161,115 @@ def vendor_history_by_arrival_query(spark: SparkSession, tables_dir: str) -> Dat
     return vendor_history_by_arrival(delivered_changes(spark, tables_dir, with_file=True))
 
 
+
+
+# Reference SQL (DuckDB) over the delivered ``vendor_changes`` feed.
+_COLLAPSED_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT VendorID, name, city, email, ownerID, operation = 'DELETE' AS is_del, sequenceNum,
+         row_number() OVER (PARTITION BY VendorID, sequenceNum
+           ORDER BY operation = 'DELETE' DESC, name DESC NULLS LAST, city DESC NULLS LAST,
+                    email DESC NULLS LAST, ownerID DESC NULLS LAST) AS rn
+  FROM ({source}) src
+) WHERE rn = 1
+"""
+
+_NO_TRUNCATE_SQL = "SELECT * FROM vendor_changes WHERE operation <> 'TRUNCATE'"
+
+_AFTER_TRUNCATE_SQL = """
+SELECT * FROM vendor_changes
+WHERE operation <> 'TRUNCATE'
+  AND ((SELECT max(sequenceNum) FROM vendor_changes WHERE operation = 'TRUNCATE') IS NULL
+       OR sequenceNum > (SELECT max(sequenceNum) FROM vendor_changes WHERE operation = 'TRUNCATE'))
+"""
+
+
+def _history_sql(tracked: list[str], untracked: list[str]) -> str:
+    same = " AND ".join(f"{c} IS NOT DISTINCT FROM p_{c}" for c in tracked)
+    lags = ", ".join(f"lag({c}) OVER w AS p_{c}" for c in tracked)
+    vals = ", ".join(tracked)
+    last_untracked = ", ".join(f"first({c} ORDER BY sequenceNum DESC) AS {c}" for c in untracked)
+    collapsed = _COLLAPSED_SQL.format(source=_NO_TRUNCATE_SQL)
+    flagged = f"""
+      SELECT *, (NOT is_del AND (p_seq IS NULL OR p_del OR NOT ({same}))) AS opens
+      FROM (SELECT *, lag(is_del) OVER w AS p_del, lag(sequenceNum) OVER w AS p_seq, {lags}
+            FROM ({collapsed}) c WINDOW w AS (PARTITION BY VendorID ORDER BY sequenceNum)) f
+    """
+    bounds = f"""
+      SELECT VendorID, {vals}, sequenceNum AS __START_AT,
+             lead(sequenceNum) OVER (PARTITION BY VendorID ORDER BY sequenceNum) AS __END_AT, opens
+      FROM ({flagged}) b WHERE opens OR is_del
+    """
+    if not untracked:
+        return f"SELECT VendorID, name, city, email, ownerID, __START_AT, __END_AT FROM ({bounds}) x WHERE opens"
+    members = f"""
+      SELECT *, max(CASE WHEN opens THEN sequenceNum END)
+                  OVER (PARTITION BY VendorID ORDER BY sequenceNum ROWS UNBOUNDED PRECEDING) AS vstart
+      FROM ({flagged}) m
+    """
+    last_vals = f"""
+      SELECT VendorID, vstart, {last_untracked} FROM ({members}) m WHERE NOT is_del GROUP BY VendorID, vstart
+    """
+    return f"""
+      SELECT v.VendorID, v.name, v.city, u.email, v.ownerID, v.__START_AT, v.__END_AT
+      FROM ({bounds}) v JOIN ({last_vals}) u ON v.VendorID IS NOT DISTINCT FROM u.VendorID AND v.__START_AT = u.vstart
+      WHERE v.opens
+    """
+
+
+VENDOR_HISTORY_SQL = _history_sql(PAYLOAD, [])
+
+VENDOR_CURRENT_SQL = f"SELECT * FROM ({VENDOR_HISTORY_SQL}) h WHERE __END_AT IS NULL"
+
+SCD2_UNTRACKED_SQL = _history_sql(["name", "city", "ownerID"], ["email"])
+
+SCD1_LATEST_SQL = f"""
+SELECT VendorID, name, city, email, ownerID FROM (
+  SELECT *, row_number() OVER (PARTITION BY VendorID ORDER BY sequenceNum DESC) AS r
+  FROM ({_COLLAPSED_SQL.format(source=_AFTER_TRUNCATE_SQL)}) c
+) WHERE r = 1 AND NOT is_del
+"""
+
+CDC_IGNORE_NULLS_SQL = f"""
+WITH c AS ({_COLLAPSED_SQL.format(source=_AFTER_TRUNCATE_SQL)}),
+k AS (
+  SELECT VendorID, max(CASE WHEN is_del THEN sequenceNum END) AS last_del,
+         arg_max(is_del, sequenceNum) AS ends_deleted
+  FROM c GROUP BY VendorID
+)
+SELECT c.VendorID,
+       arg_max(name, sequenceNum) FILTER (WHERE name IS NOT NULL) AS name,
+       arg_max(city, sequenceNum) FILTER (WHERE city IS NOT NULL) AS city,
+       arg_max(email, sequenceNum) FILTER (WHERE email IS NOT NULL) AS email,
+       arg_max(ownerID, sequenceNum) FILTER (WHERE ownerID IS NOT NULL) AS ownerID
+FROM c JOIN k USING (VendorID)
+WHERE NOT k.ends_deleted AND NOT c.is_del AND (k.last_del IS NULL OR c.sequenceNum > k.last_del)
+GROUP BY c.VendorID
+"""
+
+VENDOR_HISTORY_BY_ARRIVAL_SQL = """
+WITH e AS (
+  SELECT *, try_strptime(right(split_part(file_name, '.', 1), 17), ['%Y-%m-%d_%H%M%S', '%Y-%m-%d-%H%M%S']) AS stamp
+  FROM vendor_changes WHERE operation <> 'TRUNCATE'
+),
+c AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT VendorID, name, city, email, ownerID, operation = 'DELETE' AS is_del, stamp, sequenceNum,
+           row_number() OVER (PARTITION BY VendorID, stamp, sequenceNum
+             ORDER BY operation = 'DELETE' DESC, name DESC NULLS LAST, city DESC NULLS LAST,
+                      email DESC NULLS LAST, ownerID DESC NULLS LAST) AS rn
+    FROM e) WHERE rn = 1
+),
+f AS (
+  SELECT *, (NOT is_del AND (p_del IS NULL OR p_del OR NOT (name IS NOT DISTINCT FROM p_name AND
+            city IS NOT DISTINCT FROM p_city AND email IS NOT DISTINCT FROM p_email AND
+            ownerID IS NOT DISTINCT FROM p_owner))) AS opens
+  FROM (SELECT *, lag(is_del) OVER w AS p_del, lag(name) OVER w AS p_name, lag(city) OVER w AS p_city,
+               lag(email) OVER w AS p_email, lag(ownerID) OVER w AS p_owner
+        FROM c WINDOW w AS (PARTITION BY VendorID ORDER BY stamp, sequenceNum)) x
+),
+b AS (
+  SELECT *, lead(stamp) OVER (PARTITION BY VendorID ORDER BY stamp, sequenceNum) AS nxt FROM f WHERE opens OR is_del
+)
+SELECT VendorID, name, city, email, ownerID, stamp AS __START_AT, nxt AS __END_AT FROM b WHERE opens
+"""

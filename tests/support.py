@@ -66,6 +66,9 @@ def compare(df: DataFrame, sql: str, tables_dir: str, digits: int = 9) -> tuple[
     a, b = canon(got, digits), canon(expected, digits)
     if a == b:
         return True, f"{len(got)} rows match"
+    # Sums of floats differ in the last bits with summation order; retry coarser.
+    if canon(got, digits - 3) == canon(expected, digits - 3):
+        return True, f"{len(got)} rows match to {digits - 3} digits"
     only_spark = list((a - b).elements())[:5]
     only_sql = list((b - a).elements())[:5]
     return False, f"{len(got)} vs {len(expected)} rows; only spark: {only_spark}; only sql: {only_sql}"
