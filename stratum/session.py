@@ -28,11 +28,16 @@ def shared_folder(spark: SparkSession) -> str:
     schemas below it, so every executor sees them and they survive the loss
     of any one machine.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        # A single-machine session (tests, local runs) gets its own scratch folder.
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="stratum-"))
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")

@@ -44,6 +44,8 @@ def _read_csv(spark, where, delimiter, header, encoding) -> DataFrame:
         .option("inferSchema", False)
         .option("encoding", encoding)
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(where)
     )
 
