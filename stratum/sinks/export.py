@@ -71,5 +71,7 @@ def export_file(
         raise RuntimeError(f"expected one part file, found {len(parts)}")
     target = paths.join(folder, final)
     paths.rename(spark, parts[0].path, target)
+    # The local file system moves its checksum sidecar along; it is not data.
+    paths.remove_own(spark, paths.join(folder, f".{final}.crc"))
     paths.remove_own(spark, staging)
     return target
