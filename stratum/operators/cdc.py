@@ -169,6 +169,11 @@ def scd2(
         *vals,
         *[prev.getField(c).alias(f"_pv_{c}") for c in untracked],
     )
+    if width is not None:
+        # The bucketed second pass reads the boundary rows twice (rows and
+        # bucket summary); a reliable checkpoint in the shared checkpoint folder
+        # keeps the first pass from being recomputed for each read.
+        marks = marks.checkpoint()
     marks = with_neighbors(
         marks,
         keys,

@@ -39,12 +39,14 @@ def maintain_vendor_table(
     state: str,
     kind: str = "history",
     buckets: int = 16,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """One run: apply every new vendor change file to the ``kind`` table.
 
     ``kind`` is ``history`` (type 2) or ``latest`` (type 1).  ``state`` holds
-    the change log, the checkpoint and the target.  Returns the target table.
+    the change log, the checkpoint and the target.  By default all files that
+    arrived since the last run form one batch, so a run recomputes each
+    touched bucket once.  Returns the target table.
     """
     if kind not in ("history", "latest"):
         raise ValueError("kind must be 'history' or 'latest'")
