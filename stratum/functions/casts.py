@@ -1,6 +1,6 @@
 """Casts from text that never raise.
 
-Two families exist because the pipelines have two contracts:
+Two families exist because the pipelines type text in two ways:
 
 * *lenient* casts type the raw batch tables: anything that is not a value of
   the target type becomes NULL, and integer targets take the integer part of a

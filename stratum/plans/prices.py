@@ -167,7 +167,7 @@ def prices_policy_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept
 
 
-# Reference SQL (DuckDB) over the delivered ``tick_feed`` and ``fx_rates`` feeds.
+# Expected-result SQL (DuckDB) over the delivered ``tick_feed`` and ``fx_rates`` feeds.
 TICKS_SQL = """
 SELECT
   CASE WHEN json_type(j, '$.event_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.event_id') AS INTEGER) END AS event_id,

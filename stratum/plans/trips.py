@@ -129,6 +129,22 @@ def run_batch(spark: SparkSession, landing: str, warehouse: str) -> dict[str, Da
     return {RAW: raw, TYPED: typed, DAILY: daily, MONTHLY: monthly}
 
 
+# Warn rules on typed trips: name -> SQL predicate (a row passes only when TRUE).
+TRIP_RULES = {
+    "pickup is a valid time": "tpep_pickup_datetime IS NOT NULL",
+    "dropoff not before pickup": "trip_duration >= 0",
+    "pickup in 2024": "year(tpep_pickup_datetime) = 2024",
+    "fare not negative": "fare_amount >= 0",
+}
+
+
+def quality_report(typed: DataFrame) -> DataFrame:
+    """Rows failing each trip rule, and all rows; nothing is removed."""
+    from stratum.operators.quality import violation_counts
+
+    return violation_counts(typed, TRIP_RULES)
+
+
 def delivered_raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The delivered trip lines as the raw table holds them (file name dropped)."""
     return feed_table(spark, tables_dir, "trip_records").select(*RAW_COLUMNS)
@@ -146,7 +162,11 @@ def trips_monthly_kpis_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_kpis(trips_clean_query(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) over the delivered ``trip_records`` feed.
+def trips_quality_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality_report(trips_clean_query(spark, tables_dir))
+
+
+# Expected-result SQL (DuckDB) over the delivered ``trip_records`` feed.
 TRIPS_CLEAN_SQL = """
 SELECT
   TRY_CAST(regexp_extract(trim(VendorID), '^([+-]?[0-9]+)(\\.[0-9]*)?$', 1) AS INTEGER) AS VendorID,
@@ -189,3 +209,14 @@ SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS trip_month,
 FROM ({TRIPS_CLEAN_SQL}) t
 GROUP BY 1
 """
+
+TRIPS_QUALITY_REPORT_SQL = f"""
+SELECT r.rule, CAST(r.failing AS BIGINT) AS failing, CAST(r.total AS BIGINT) AS total FROM (
+  SELECT unnest([
+    {{'rule': 'pickup is a valid time', 'failing': count_if(NOT coalesce(tpep_pickup_datetime IS NOT NULL, false)), 'total': count(*)}},
+    {{'rule': 'dropoff not before pickup', 'failing': count_if(NOT coalesce(trip_duration >= 0, false)), 'total': count(*)}},
+    {{'rule': 'pickup in 2024', 'failing': count_if(NOT coalesce(year(tpep_pickup_datetime) = 2024, false)), 'total': count(*)}},
+    {{'rule': 'fare not negative', 'failing': count_if(NOT coalesce(fare_amount >= 0, false)), 'total': count(*)}}
+  ]) AS r FROM ({TRIPS_CLEAN_SQL}) t
+) x
+"""

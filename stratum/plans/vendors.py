@@ -163,7 +163,7 @@ def vendor_history_by_arrival_query(spark: SparkSession, tables_dir: str) -> Dat
 
 
 
-# Reference SQL (DuckDB) over the delivered ``vendor_changes`` feed.
+# Expected-result SQL (DuckDB) over the delivered ``vendor_changes`` feed.
 _COLLAPSED_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT VendorID, name, city, email, ownerID, operation = 'DELETE' AS is_del, sequenceNum,

@@ -1,4 +1,4 @@
-"""Compare a DataFrame with the result of reference SQL run by DuckDB.
+"""Compare a DataFrame with the result of expected-result SQL run by DuckDB.
 
 The SQL states what a query returns over the feed
 tables registered as views under their own names.

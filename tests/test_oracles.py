@@ -1,4 +1,4 @@
-"""Queries over the delivered feed tables agree with their reference SQL."""
+"""Queries over the delivered feed tables agree with their expected-result SQL."""
 
 import os
 
@@ -14,6 +14,7 @@ CASES = [
     (T.trips_clean_query, T.TRIPS_CLEAN_SQL),
     (T.trips_daily_kpis_query, T.TRIPS_DAILY_KPIS_SQL),
     (T.trips_monthly_kpis_query, T.TRIPS_MONTHLY_KPIS_SQL),
+    (T.trips_quality_report_query, T.TRIPS_QUALITY_REPORT_SQL),
     (V.vendor_history_query, V.VENDOR_HISTORY_SQL),
     (V.vendor_current_query, V.VENDOR_CURRENT_SQL),
     (V.scd1_latest_query, V.SCD1_LATEST_SQL),
@@ -47,7 +48,7 @@ def _dirs(root):
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, query, sql):
+def test_matches_expected_sql(spark, data_root, query, sql):
     for tables in _dirs(data_root):
         ok, msg = support.compare(query(spark, tables), sql, tables)
         assert ok, f"{tables}: {msg}"
