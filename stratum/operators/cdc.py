@@ -104,7 +104,10 @@ def scd1_ignore_nulls(
 
     Ties collapse first (delete preferred, then the greatest payload).  Per
     key, each payload column is the latest non-NULL value among upserts after
-    the key's last delete; keys whose last event is a delete are absent.
+    the key's last delete; keys whose last event is a delete are absent.  One
+    aggregation per key computes the last delete, the last event and, per
+    column, the latest non-NULL upsert value with its sequence; a value older
+    than the last delete is forgotten.
     """
     ev = collapse_ties(
         events.withColumn("_del", is_delete),
@@ -113,17 +116,23 @@ def scd1_ignore_nulls(
         ["_del", *payload],
         ["_del", *payload],
     )
-    summary = ev.groupBy(*keys).agg(
-        F.max(F.when(F.col("_del"), F.col(sequence))).alias("_last_del"),
-        F.max_by(F.col("_del"), F.col(sequence)).alias("_ends_deleted"),
-    )
-    live = summary.where(~F.col("_ends_deleted"))
-    ups = ev.where(~F.col("_del")).join(live, list(keys), "inner")
-    ups = ups.where(F.col("_last_del").isNull() | (F.col(sequence) > F.col("_last_del")))
+    seq = F.col(sequence)
     aggs = [
-        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(sequence))).alias(c) for c in payload
+        F.max(F.when(F.col("_del"), seq)).alias("_last_del"),
+        F.max(F.struct(seq.alias("s"), F.col("_del").alias("d"))).alias("_last"),
+    ]
+    aggs += [
+        F.max(F.when(~F.col("_del") & F.col(c).isNotNull(), F.struct(seq.alias("s"), F.col(c).alias("v")))).alias(
+            f"_v_{c}"
+        )
+        for c in payload
+    ]
+    g = ev.groupBy(*keys).agg(*aggs)
+    outs = [
+        F.when(F.col("_last_del").isNull() | (F.col(f"_v_{c}.s") > F.col("_last_del")), F.col(f"_v_{c}.v")).alias(c)
+        for c in payload
     ]
-    return ups.groupBy(*keys).agg(*aggs)
+    return g.where(~F.col("_last.d")).select(*keys, *outs)
 
 
 def scd2(

@@ -4,13 +4,28 @@ weighted form of a fan-out star aggregate.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.casts import lenient_int
 
+# Largest row count of a side that is broadcast; beyond it the join shuffles.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting that it has at most ``max_rows`` rows.
+
+    The count runs one small job; a side over the bound (or ``max_rows=None``)
+    is left to a shuffle join, where adaptive execution still splits skew.
+    """
+    if max_rows is None:
+        return df
+    probe = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if probe <= max_rows else df
+
 
 def interval_join(
     left: DataFrame,
@@ -22,6 +37,7 @@ def interval_join(
     end: str = "__END_AT",
     bounds: str = "closed",
     bucket_seconds: int = 86400,
+    broadcast_max_rows: int | None = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left outer join of rows to the versions valid at their time.
 
@@ -36,8 +52,8 @@ def interval_join(
     exactly one bucket, so no match is duplicated, and a popular key spreads
     over its buckets.  Open-ended versions are clipped at the last bucket that
     holds a row.  The exploded side grows with versions and the covered time
-    span, not with the rows; adaptive execution broadcasts it only when its
-    measured size is under the broadcast threshold.
+    span, not with the rows; it is broadcast only when a count shows at most
+    ``broadcast_max_rows`` rows, else both sides shuffle on ``(key, bucket)``.
     """
     if bounds not in ("closed", "half_open"):
         raise ValueError(f"bounds must be 'closed' or 'half_open', not {bounds!r}")
@@ -57,6 +73,7 @@ def interval_join(
     ver = ver.withColumn("_ib", F.explode(F.sequence(s_b, F.greatest(s_b, e_b)))).withColumnRenamed(
         right_key, "_ik"
     )
+    ver = broadcast_if_small(ver, broadcast_max_rows)
     cond = (F.col(left_key) == F.col("_ik")) & (lb["_ib"] == ver["_ib"]) & (F.col(start) <= t)
     if bounds == "closed":
         cond = cond & (F.col(end) >= t)
@@ -67,17 +84,24 @@ def interval_join(
 
 
 def keyed_left_join(
-    facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, key_as_int: bool = False
+    facts: DataFrame,
+    dim: DataFrame,
+    fact_key: str,
+    dim_key: str,
+    key_as_int: bool = False,
+    broadcast_max_rows: int | None = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left join on one key; with ``key_as_int`` the fact's text key is read as a
     number first (``'12'`` and ``'12.0'`` both meet 12; other text meets nothing).
 
-    The fact keeps its own key column.  Skewed keys are split by adaptive
-    execution's skew-join handling.
+    The fact keeps its own key column.  The dimension is broadcast when a
+    count proves it small, so the fact is not shuffled and a busy key costs
+    nothing extra; otherwise both sides shuffle and adaptive execution splits
+    skewed keys.
     """
     k = lenient_int(F.col(fact_key)) if key_as_int else F.col(fact_key)
     f = facts.withColumn("_jk", k)
-    d = dim.withColumnRenamed(dim_key, "_dk")
+    d = broadcast_if_small(dim.withColumnRenamed(dim_key, "_dk"), broadcast_max_rows)
     return f.join(d, F.col("_jk") == F.col("_dk"), "left").drop("_jk", "_dk")
 
 
@@ -109,7 +133,7 @@ def weighted_star_aggregate(
     facts: DataFrame,
     fact_key: str,
     dims: Sequence[DataFrame],
-    group_by: Sequence[Column],
+    group_by: Mapping[str, Column],
     count_name: str,
     avg_of: str | None = None,
     avg_name: str | None = None,
@@ -117,17 +141,24 @@ def weighted_star_aggregate(
     """``count(*)`` (and optionally ``avg(avg_of)``) per group over the fact
     left-joined to every dimension on ``fact_key``, computed from weights.
 
-    The fact joins one row per key (the weights), so no rows multiply.
+    ``group_by`` maps output names to grouping expressions over the fact.  The
+    fact is first reduced to one row per (key, group) with its row count and
+    the sum and count of ``avg_of`` (combined map-side); only those rows meet
+    the one-row-per-key weights, and the groups are summed with the weights.
+    Nothing multiplies, and the join input is the number of keys per group,
+    not the number of fact rows.
     """
+    x = F.col(avg_of).cast("double") if avg_of is not None else F.lit(None).cast("double")
+    pre = facts.groupBy(F.col(fact_key), *[c.alias(n) for n, c in group_by.items()]).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(x).alias("_sx"), F.count(x).alias("_cx")
+    )
     w = fanout_weights(fact_key, dims)
-    joined = facts.join(w, fact_key, "left").withColumn("weight", F.coalesce("weight", F.lit(1).cast("bigint")))
-    aggs = [F.sum("weight").cast("bigint").alias(count_name)]
+    joined = pre.join(w, fact_key, "left").withColumn("weight", F.coalesce("weight", F.lit(1).cast("bigint")))
+    aggs = [F.sum(F.col("_n") * F.col("weight")).cast("bigint").alias(count_name)]
     if avg_of is not None:
-        x = F.col(avg_of)
         aggs.append(
-            (
-                F.sum(F.col("weight") * x.cast("double"))
-                / F.sum(F.when(x.isNotNull(), F.col("weight")))
-            ).alias(avg_name or f"avg_{avg_of}")
+            (F.sum(F.col("_sx") * F.col("weight")) / F.sum(F.col("_cx") * F.col("weight"))).alias(
+                avg_name or f"avg_{avg_of}"
+            )
         )
-    return joined.groupBy(*group_by).agg(*aggs)
+    return joined.groupBy(*group_by.keys()).agg(*aggs)

@@ -128,7 +128,7 @@ def multimedia_dim(flat: DataFrame) -> DataFrame:
 def fanout_report(fact: DataFrame, dims: list[DataFrame], label: Column, label_name: str,
                   by: str | None = None, with_avg: bool = True) -> DataFrame:
     """Joined-row count (and weighted average word count) per label [and column]."""
-    group = [label.alias(label_name)] + ([F.col(by)] if by else [])
+    group = {label_name: label, **({by: F.col(by)} if by else {})}
     return weighted_star_aggregate(
         fact,
         "article_id",

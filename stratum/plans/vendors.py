@@ -242,7 +242,7 @@ SELECT c.VendorID,
        arg_max(city, sequenceNum) FILTER (WHERE city IS NOT NULL) AS city,
        arg_max(email, sequenceNum) FILTER (WHERE email IS NOT NULL) AS email,
        arg_max(ownerID, sequenceNum) FILTER (WHERE ownerID IS NOT NULL) AS ownerID
-FROM c JOIN k USING (VendorID)
+FROM c JOIN k ON c.VendorID IS NOT DISTINCT FROM k.VendorID
 WHERE NOT k.ends_deleted AND NOT c.is_del AND (k.last_del IS NULL OR c.sequenceNum > k.last_del)
 GROUP BY c.VendorID
 """

@@ -39,7 +39,7 @@ def test_weighted_star_equals_joined_rows(spark):
     )
     d1 = spark.createDataFrame([("a", 1), ("a", 2), ("c", 1)], "article_id string, x int")
     d2 = spark.createDataFrame([("a", 1), ("a", 2), ("a", 3), (None, 9)], "article_id string, y int")
-    got = weighted_star_aggregate(fact, "article_id", [d1, d2], [F.col("day")], "n", "wc", "avg_wc")
+    got = weighted_star_aggregate(fact, "article_id", [d1, d2], {"day": F.col("day")}, "n", "wc", "avg_wc")
     joined = fact.join(d1, "article_id", "left").join(d2, "article_id", "left")
     want = joined.groupBy("day").agg(F.count(F.lit(1)).alias("n"), F.avg("wc").alias("avg_wc"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
