@@ -202,3 +202,55 @@ def scd2(
         )
         outs.append(last_val.alias(c))
     return marks.where("_opens").select(*outs, F.col(sequence).alias(START), end.alias(END))
+
+
+def current_rows(history: DataFrame) -> DataFrame:
+    """Open versions of a type 2 table (``__END_AT`` is NULL), validity columns kept."""
+    return history.where(F.col(END).isNull())
+
+
+def apply_changes(
+    events: DataFrame,
+    keys: Sequence[str],
+    sequence_by: str,
+    apply_as_deletes: str | None = "operation = 'DELETE'",
+    apply_as_truncates: str | None = "operation = 'TRUNCATE'",
+    except_column_list: Sequence[str] = ("operation", "sequenceNum"),
+    track_history_except_column_list: Sequence[str] = (),
+    ignore_null_updates: bool = False,
+    stored_as_scd_type: int = 1,
+    sequence_bucket: int | None = None,
+) -> DataFrame:
+    """Apply a change feed to a type 1 or type 2 table in one call.
+
+    ``apply_as_deletes`` and ``apply_as_truncates`` are SQL predicates over the
+    events.  Columns in ``except_column_list`` are left out of the target; the
+    sequence column is always left out of a type 2 target, whose validity
+    columns ``__START_AT`` and ``__END_AT`` carry it.  Type 2 ignores truncates;
+    ``track_history_except_column_list`` names columns whose changes open no
+    version.  ``ignore_null_updates`` (type 1) keeps earlier values for NULLs.
+    """
+    if stored_as_scd_type not in (1, 2):
+        raise ValueError("stored_as_scd_type must be 1 or 2")
+    is_del = F.coalesce(F.expr(apply_as_deletes), F.lit(False)) if apply_as_deletes else F.lit(False)
+    is_trunc = F.coalesce(F.expr(apply_as_truncates), F.lit(False)) if apply_as_truncates else F.lit(False)
+    skip = set(except_column_list) | set(keys) | {sequence_by}
+    payload = [c for c in events.columns if c not in skip]
+    ev = events.withColumns({"_del": is_del, "_trunc": is_trunc})
+    if stored_as_scd_type == 1:
+        if apply_as_truncates:
+            last = ev.where("_trunc").agg(F.max(sequence_by).alias("m")).first()["m"]
+            ev = ev.where(~F.col("_trunc"))
+            if last is not None:
+                ev = ev.where(F.col(sequence_by) > F.lit(last))
+        if ignore_null_updates:
+            out = scd1_ignore_nulls(ev, keys, sequence_by, payload, F.col("_del"))
+        else:
+            out = scd1(ev, keys, sequence_by, payload, F.col("_del"))
+        return out.select(*keys, *payload)
+    ev = ev.where(~F.col("_trunc"))
+    ev = collapse_ties(ev, keys, sequence_by, ["_del", *payload], ["_del", *payload])
+    untracked = [c for c in payload if c in set(track_history_except_column_list)]
+    tracked = [c for c in payload if c not in set(untracked)]
+    hist = scd2(ev, keys, sequence_by, tracked, is_delete=F.col("_del"), untracked=untracked, width=sequence_bucket)
+    return hist.select(*keys, *payload, START, END)

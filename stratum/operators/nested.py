@@ -30,6 +30,20 @@ def _readable(col_name: str, st: T.StructType):
     return c, safe
 
 
+def explode_array(df: DataFrame, column: str) -> DataFrame:
+    """One row per element of an array column, in place; a NULL or empty array gives one NULL row."""
+    return df.withColumn(column, F.explode_outer(F.col(f"`{column}`")))
+
+
+def expand_struct(df: DataFrame, column: str, depth: int) -> DataFrame:
+    """Replace a struct column by its fields, named ``{column}_{field}_{depth}``, at the end of the row."""
+    st = df.schema[column].dataType
+    parent, safe = _readable(column, st)
+    keep = [F.col(f"`{c}`") for c in df.columns if c != column]
+    added = [parent.getField(s).alias(f"{column}_{sanitize_name(f.name)}_{depth}") for f, s in zip(st.fields, safe)]
+    return df.select(*keep, *added)
+
+
 def flatten_nested(df: DataFrame) -> DataFrame:
     """Fully flatten ``df``; see the module docstring for names and row counts.
 

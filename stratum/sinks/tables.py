@@ -34,3 +34,9 @@ def overwrite_table(
 
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(warehouse, name))
+
+
+def share_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish an intermediate result to later steps of the same session only."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)

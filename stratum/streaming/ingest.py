@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stratum import paths
 from stratum.sources.landing import all_string_schema
@@ -61,17 +60,32 @@ def csv_stream(spark, folder, names, sep=";", max_files_per_trigger=None) -> Dat
     )
 
 
-def append_files(df: DataFrame, target: str, checkpoint: str, fmt: str = "parquet") -> DataFrame:
+AVAILABLE_NOW = {"availableNow": True}
+
+
+def start(writer, trigger: dict | None = None, wait: bool = True):
+    """Start a stream writer.
+
+    ``trigger`` is ``{"availableNow": True}`` (default: take what has arrived,
+    then stop) or ``{"processingTime": "1 minute"}`` for a continuously running
+    stream.  With ``wait`` the call blocks until an ``availableNow`` run ends;
+    otherwise it returns the running ``StreamingQuery``.  A full reload is a
+    new checkpoint and target folder.
+    """
+    q = writer.trigger(**(trigger or AVAILABLE_NOW)).start()
+    if wait and (trigger or AVAILABLE_NOW).get("availableNow"):
+        q.awaitTermination()
+    return q
+
+
+def append_files(
+    df: DataFrame, target: str, checkpoint: str, fmt: str = "parquet", trigger: dict | None = None
+) -> DataFrame:
     """Run the stream over all available files into ``target``; returns the table."""
-    q = (
-        df.writeStream.format(fmt)
-        .option("checkpointLocation", checkpoint)
-        .option("path", target)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
+    writer = (
+        df.writeStream.format(fmt).option("checkpointLocation", checkpoint).option("path", target).outputMode("append")
     )
-    q.awaitTermination()
+    start(writer, trigger)
     return df.sparkSession.read.format(fmt).load(target)
 
 
@@ -84,6 +98,7 @@ def append_batches(
     target: str,
     checkpoint: str,
     handle: Callable[[DataFrame, int], DataFrame] | None = None,
+    trigger: dict | None = None,
 ) -> None:
     """Run the stream with ``foreachBatch``; ``handle`` may check or transform
     each batch (or raise to stop the run) before it is written to its folder."""
@@ -93,8 +108,7 @@ def append_batches(
         if out is not None:
             out.write.mode("overwrite").parquet(batch_folder(target, batch_id))
 
-    q = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+    start(df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
 
 
 def read_batches(spark: SparkSession, target: str, schema=None) -> DataFrame:
@@ -110,6 +124,3 @@ def read_batches(spark: SparkSession, target: str, schema=None) -> DataFrame:
     return df.drop("batch") if "batch" in df.columns else df
 
 
-def batch_files(batch: DataFrame) -> list[str]:
-    """Paths of the files in a micro-batch (one small row per file)."""
-    return [r[0] for r in batch.select(F.col("_file")).distinct().collect()]
