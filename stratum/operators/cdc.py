@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.operators.sequence import with_neighbors
+from stratum.session import checkpointed
 
 START = "__START_AT"
 END = "__END_AT"
@@ -182,7 +183,7 @@ def scd2(
         # The bucketed second pass reads the boundary rows twice (rows and
         # bucket summary); a reliable checkpoint in the shared checkpoint folder
         # keeps the first pass from being recomputed for each read.
-        marks = marks.checkpoint()
+        marks = checkpointed(marks)
     marks = with_neighbors(
         marks,
         keys,

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions import day_label, month_label
-from stratum.operators.joins import weighted_star_aggregate
+from stratum.operators.joins import fanout_weights, weighted_star_aggregate
 from stratum.operators.nested import flatten_nested
 from stratum.plans.common import pick
-from stratum.session import use_pipeline_conf
+from stratum.session import checkpointed, use_pipeline_conf
 from stratum.sinks.tables import overwrite_table
 from stratum.sources.landing import read_json_landing
 
@@ -152,6 +152,40 @@ def by_column(fact, dims, column: str):
     return fanout_report(fact, dims, day_label("pub_date"), "date", by=column, with_avg=False)
 
 
+REPORT_COLUMNS = ["section_name", "source", "document_type"]
+
+
+def report_base(fact: DataFrame, dims: list[DataFrame]) -> DataFrame:
+    """Weighted fact rows shared by all five fan-out reports.
+
+    One row per (article, day, section, source, document type) holding the
+    joined-row count and the weighted sum and count of ``word_count``.  The
+    fact is scanned once, combined map-side, and joined once to the
+    per-article fan-out weights; every report is a small roll-up of this.
+    """
+    wc = F.col("word_count").cast("double")
+    pre = fact.groupBy("article_id", day_label("pub_date").alias("date"), *REPORT_COLUMNS).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(wc).alias("_sx"), F.count(wc).alias("_cx")
+    )
+    w = fanout_weights("article_id", dims)
+    joined = pre.join(w, "article_id", "left").withColumn("weight", F.coalesce("weight", F.lit(1).cast("bigint")))
+    return joined.select(
+        "date",
+        *REPORT_COLUMNS,
+        (F.col("_n") * F.col("weight")).alias("rows"),
+        (F.col("_sx") * F.col("weight")).alias("wc_sum"),
+        (F.col("_cx") * F.col("weight")).alias("wc_count"),
+    )
+
+
+def rollup(base: DataFrame, label: Column, label_name: str, by: str | None = None, with_avg: bool = True) -> DataFrame:
+    """One report from :func:`report_base`: joined-row count (and average word count)."""
+    aggs = [F.sum("rows").cast("bigint").alias("total_articles")]
+    if with_avg:
+        aggs.append((F.sum("wc_sum") / F.sum("wc_count")).alias("avg_word_count"))
+    return base.groupBy(label.alias(label_name), *([F.col(by)] if by else [])).agg(*aggs)
+
+
 def daily_kpis_by_article(fact: DataFrame) -> DataFrame:
     """Each distinct article counted once per day; word count averaged over articles."""
     articles = fact.where(F.col("article_id").isNotNull()).groupBy("article_id").agg(
@@ -163,32 +197,36 @@ def daily_kpis_by_article(fact: DataFrame) -> DataFrame:
     )
 
 
-def read_articles(spark: SparkSession, landing: str) -> DataFrame:
+def read_articles(spark: SparkSession, landing: str, schema_location: str | None = None) -> DataFrame:
     """Article JSON files with case-sensitive field names, flattened."""
-    return flatten_articles(read_json_landing(spark, landing, case_sensitive=True))
+    return flatten_articles(read_json_landing(spark, landing, True, schema_location))
 
 
-def run_batch(spark: SparkSession, landing: str, warehouse: str) -> dict[str, DataFrame]:
+def run_batch(
+    spark: SparkSession, landing: str, warehouse: str, schema_location: str | None = None
+) -> dict[str, DataFrame]:
     """The whole batch articles job: flat, fact, three dimensions, five reports.
 
     Field names are read case-sensitively; the flat table's names are unique
-    ignoring case, so later steps run with the session's usual setting.
+    ignoring case, so later steps run with the session's usual setting.  With
+    ``schema_location`` the inferred response schema is kept and reused.
     """
     use_pipeline_conf(spark)
     before = spark.conf.get("spark.sql.caseSensitive", "false")
     try:
-        flat = overwrite_table(read_articles(spark, landing), warehouse, FLAT)
+        flat = overwrite_table(read_articles(spark, landing, schema_location), warehouse, FLAT)
     finally:
         spark.conf.set("spark.sql.caseSensitive", before)
     fact = overwrite_table(fact_articles(flat), warehouse, FACT)
     head = overwrite_table(headline_dim(flat), warehouse, HEADLINE)
     byl = overwrite_table(byline_dim(flat), warehouse, BYLINE)
     media = overwrite_table(multimedia_dim(flat), warehouse, MULTIMEDIA)
-    dims = [head, byl, media]
+    base = checkpointed(report_base(fact, [head, byl, media]))
+    day = F.col("date")
     out = {FLAT: flat, FACT: fact, HEADLINE: head, BYLINE: byl, MULTIMEDIA: media}
-    out[DAILY] = overwrite_table(daily_kpis(fact, dims), warehouse, DAILY)
-    out[MONTHLY] = overwrite_table(monthly_kpis(fact, dims), warehouse, MONTHLY)
-    out[BY_SECTION] = overwrite_table(by_column(fact, dims, "section_name"), warehouse, BY_SECTION)
-    out[BY_SOURCE] = overwrite_table(by_column(fact, dims, "source"), warehouse, BY_SOURCE)
-    out[BY_TYPE] = overwrite_table(by_column(fact, dims, "document_type"), warehouse, BY_TYPE)
+    out[DAILY] = overwrite_table(rollup(base, day, "date"), warehouse, DAILY)
+    out[MONTHLY] = overwrite_table(rollup(base, F.substring(day, 1, 7), "month"), warehouse, MONTHLY)
+    out[BY_SECTION] = overwrite_table(rollup(base, day, "date", "section_name", False), warehouse, BY_SECTION)
+    out[BY_SOURCE] = overwrite_table(rollup(base, day, "date", "source", False), warehouse, BY_SOURCE)
+    out[BY_TYPE] = overwrite_table(rollup(base, day, "date", "document_type", False), warehouse, BY_TYPE)
     return out

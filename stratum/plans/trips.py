@@ -21,7 +21,7 @@ from stratum.functions import (
 )
 from stratum.operators.columns import cast_columns
 from stratum.plans.common import feed_table
-from stratum.session import use_pipeline_conf
+from stratum.session import checkpointed, use_pipeline_conf
 from stratum.sinks.tables import overwrite_table
 from stratum.sources.landing import read_csv_landing
 from stratum.sources.schemas import TRIP_COLUMNS, TRIP_LATE_COLUMNS
@@ -121,7 +121,7 @@ def run_batch(spark: SparkSession, landing: str, warehouse: str) -> dict[str, Da
     use_pipeline_conf(spark)
     raw = overwrite_table(raw_trips(spark, landing), warehouse, RAW)
     typed = overwrite_table(clean_trips(raw), warehouse, TYPED)
-    partials = daily_partials(typed).checkpoint()
+    partials = checkpointed(daily_partials(typed))
     daily = overwrite_table(kpis_from_partials(partials, F.col("trip_date"), "trip_date"), warehouse, DAILY)
     monthly = overwrite_table(
         kpis_from_partials(partials, F.date_format("trip_date", "yyyy-MM"), "trip_month"), warehouse, MONTHLY

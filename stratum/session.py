@@ -41,3 +41,13 @@ def shared_folder(spark: SparkSession) -> str:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="stratum-"))
         folder = sc.getCheckpointDir()
     return folder.rstrip("/")
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared checkpoint folder (see :func:`shared_folder`).
+
+    A reliable checkpoint cuts the lineage, so later reads neither recompute
+    the plan nor depend on executors that may be lost.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint()

@@ -54,16 +54,32 @@ def _data_files(spark: SparkSession, folder: str) -> list[str]:
     return [f.path for f in paths.list_files(spark, folder)]
 
 
-def read_json_landing(spark: SparkSession, folder: str, case_sensitive: bool = True) -> DataFrame:
+def read_json_landing(
+    spark: SparkSession, folder: str, case_sensitive: bool = True, schema_location: str | None = None
+) -> DataFrame:
     """JSON lines with the nested schema inferred from the data.
 
     Field names are case-sensitive during inference, so ``subType`` and
     ``subtype`` stay separate fields.  The caller keeps case sensitivity on
     while it uses the frame (see ``stratum.plans.articles``).
+
+    Inference reads every line once more; with ``schema_location`` the
+    inferred schema is stored there on the first run and reused afterwards,
+    so later runs read the data only once.
     """
+    import json
+
+    from pyspark.sql.types import StructType
+
     if case_sensitive:
         spark.conf.set("spark.sql.caseSensitive", "true")
-    return spark.read.json(folder)
+    stored = paths.read_text(spark, paths.join(schema_location, "schema.json")) if schema_location else None
+    if stored is not None:
+        return spark.read.schema(StructType.fromJson(json.loads(stored))).json(folder)
+    df = spark.read.json(folder)
+    if schema_location:
+        paths.write_text(spark, paths.join(schema_location, "schema.json"), df.schema.json())
+    return df
 
 
 def read_text_landing(spark: SparkSession, folder: str) -> DataFrame:
