@@ -22,14 +22,19 @@ def read_csv_landing(
     Files whose headers differ are read in groups of equal header and unioned
     by name, so a column that only later files carry is NULL for earlier ones
     instead of shifting values by position.  Only the first line of each file
-    is read on the driver; the data is read by one scan per header group.
+    is read on the driver (in parallel threads); the data is read by one scan
+    per header group.
     """
     files = _data_files(spark, folder)
     if not header or not files:
         return _read_csv(spark, folder, delimiter, header, encoding)
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        heads = list(pool.map(lambda p: paths.first_line(spark, p, encoding), files))
     groups: dict[str, list[str]] = {}
-    for path in files:
-        groups.setdefault(paths.first_line(spark, path, encoding), []).append(path)
+    for path, head in zip(files, heads):
+        groups.setdefault(head, []).append(path)
     out = None
     for _, members in sorted(groups.items()):
         part = _read_csv(spark, members, delimiter, True, encoding)
