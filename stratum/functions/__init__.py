@@ -10,6 +10,7 @@ from stratum.functions.casts import (
     strict_timestamp,
     utc_timestamp,
 )
+from stratum.functions.money import convert_amount
 from stratum.functions.times import (
     day_label,
     duration_seconds,
@@ -19,6 +20,7 @@ from stratum.functions.times import (
 )
 
 __all__ = [
+    "convert_amount",
     "lenient_float",
     "lenient_int",
     "lenient_double",

@@ -221,6 +221,7 @@ def apply_changes(
     ignore_null_updates: bool = False,
     stored_as_scd_type: int = 1,
     sequence_bucket: int | None = None,
+    expectations=None,
 ) -> DataFrame:
     """Apply a change feed to a type 1 or type 2 table in one call.
 
@@ -230,9 +231,16 @@ def apply_changes(
     columns ``__START_AT`` and ``__END_AT`` carry it.  Type 2 ignores truncates;
     ``track_history_except_column_list`` names columns whose changes open no
     version.  ``ignore_null_updates`` (type 1) keeps earlier values for NULLs.
+    ``expectations`` (a :class:`stratum.operators.quality.RulePolicy`) is
+    applied to the events first: every rule counted, fail rules raising,
+    drop rules removing events.
     """
     if stored_as_scd_type not in (1, 2):
         raise ValueError("stored_as_scd_type must be 1 or 2")
+    if expectations is not None:
+        from stratum.operators.quality import apply_policy
+
+        events, _ = apply_policy(events, expectations)
     is_del = F.coalesce(F.expr(apply_as_deletes), F.lit(False)) if apply_as_deletes else F.lit(False)
     is_trunc = F.coalesce(F.expr(apply_as_truncates), F.lit(False)) if apply_as_truncates else F.lit(False)
     skip = set(except_column_list) | set(keys) | {sequence_by}

@@ -105,6 +105,19 @@ def keyed_left_join(
     return f.join(d, F.col("_jk") == F.col("_dk"), "left").drop("_jk", "_dk")
 
 
+def star_join(fact: DataFrame, key: str, dims: Sequence[DataFrame]) -> DataFrame:
+    """The fact left-joined to each dimension on ``key`` in turn (rows multiply).
+
+    Use this when the joined rows themselves are wanted; for counts and
+    averages over them, :func:`weighted_star_aggregate` gives the same numbers
+    without building the product.
+    """
+    out = fact
+    for d in dims:
+        out = out.join(d, key, "left")
+    return out
+
+
 def fanout_weights(fact_key: str, dims: Sequence[DataFrame]) -> DataFrame:
     """Per key, the product of row counts over ``dims`` (a missing key counts 1).
 

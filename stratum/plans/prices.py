@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.functions import convert_amount
 from stratum.operators.cdc import END, START, collapse_ties, scd2
 from stratum.operators.joins import interval_join
 from stratum.operators.quality import RulePolicy, apply_policy, keep_passing, violation_counts
@@ -89,13 +90,13 @@ def convert_ticks(ticks: DataFrame, history: DataFrame, bounds: str = "closed")
 def daily_average(converted: DataFrame) -> DataFrame:
     """``avg(price * usd_nok)`` per (date, usd_nok); all stocks mix, NULL is a group."""
     return converted.groupBy("date", "usd_nok").agg(
-        F.avg(F.col("price") * F.col("usd_nok")).alias("avg_price_nok")
+        F.avg(convert_amount("price", "usd_nok")).alias("avg_price_nok")
     )
 
 
 def daily_average_by_stock(converted: DataFrame) -> DataFrame:
     """Per (date, stock_id, nok_id): ticks with a converted price and their average."""
-    priced = converted.withColumn("_nok", F.col("price") * F.col("usd_nok")).where(F.col("_nok").isNotNull())
+    priced = converted.withColumn("_nok", convert_amount("price", "usd_nok")).where(F.col("_nok").isNotNull())
     return priced.groupBy("date", "stock_id", "nok_id").agg(
         F.count(F.lit(1)).alias("ticks"), F.avg("_nok").alias("avg_price_nok")
     )

@@ -78,6 +78,12 @@ def start(writer, trigger: dict | None = None, wait: bool = True):
     return q
 
 
+def json_stream(spark: SparkSession, folder: str, ddl: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """JSON lines under a declared schema; fields outside it are dropped and a
+    value of the wrong type is NULL while the rest of the line stays."""
+    return read_stream(spark, "json", folder, ddl, {"mode": "PERMISSIVE"}, max_files_per_trigger)
+
+
 def append_files(
     df: DataFrame, target: str, checkpoint: str, fmt: str = "parquet", trigger: dict | None = None
 ) -> DataFrame:

@@ -121,3 +121,27 @@ def test_export_single_named_file(spark, scratch):
     assert os.path.basename(stamped).startswith("vendors_20") and stamped.endswith(".csv")
     with pytest.raises(ValueError):
         export_file(df, scratch, "k", "xml")
+
+
+def test_batch_failing_after_write_replays_cleanly(spark, scratch):
+    from stratum.streaming.ingest import append_batches, read_batches, read_stream
+
+    land = f"{scratch}/land"
+    write(land, "a_2024-01-01_000000.txt", ["x", "y"], 1_000)
+    write(land, "b_2024-01-02_000000.txt", ["z"], 2_000)
+    failed = []
+
+    def handle(batch, batch_id):
+        batch.write.mode("overwrite").parquet(f"{scratch}/out/batch={batch_id}")
+        if not failed:
+            failed.append(batch_id)
+            raise RuntimeError("made-up failure after writing, for the test")
+        return None
+
+    def stream():
+        return read_stream(spark, "text", land, max_files_per_trigger=1)
+
+    with pytest.raises(Exception, match="made-up failure"):
+        append_batches(stream(), f"{scratch}/unused", f"{scratch}/ck", handle)
+    append_batches(stream(), f"{scratch}/unused", f"{scratch}/ck", handle)
+    assert sorted(r["value"] for r in read_batches(spark, f"{scratch}/out").collect()) == ["x", "y", "z"]
