@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from stratum import paths
 from stratum.plans import vendors as V
 from stratum.sources.schemas import VENDOR_DDL, ddl_names
-from stratum.streaming.feeds import check_headers, typed_by_ddl, vendor_change_stream
+from stratum.streaming.feeds import check_headers, schema_of, typed_by_ddl, vendor_change_stream
 from stratum.streaming.ingest import append_batches
 
 TRUNCATE_BUCKET = -1
@@ -104,10 +104,8 @@ def read_vendor_table(spark: SparkSession, state: str, kind: str) -> DataFrame:
     target = paths.join(state, kind)
     cols = V.HISTORY_COLUMNS if kind == "history" else [V.KEY, *V.PAYLOAD]
     if not paths.exists(spark, target):
-        from pyspark.sql.types import _parse_datatype_string
-
         ddl = VENDOR_DDL.replace(", operation STRING, sequenceNum INT", "")
         if kind == "history":
             ddl += ", __START_AT INT, __END_AT INT"
-        return spark.createDataFrame([], _parse_datatype_string(ddl))
+        return spark.createDataFrame([], schema_of(ddl))
     return spark.read.parquet(target).where(~F.col("_marker")).select(*cols)

@@ -18,9 +18,9 @@ from pyspark.sql.utils import CapturedException
 
 from stratum import paths
 from stratum.operators.drift import inferred_types
-from stratum.sources.schemas import TICK_DDL, TRIP_COLUMNS, ddl_fields
+from stratum.sources.schemas import TICK_DDL, ddl_fields
 from stratum.streaming.feeds import (
-    _ddl,
+    quoted_ddl,
     stored_schema,
     trip_stream_ddl,
     typed_by_ddl,
@@ -78,7 +78,7 @@ def ingest_ticks_evolving(
             types = {r["column_name"]: r["data_type"] for r in inferred_types(batch, "value").collect()}
             widen_schema(s, schema_location, current, [(k, types.get(k, "STRING")) for k in new])
             raise SchemaChanged(f"{MARKER}: new fields {', '.join(new)}; schema widened, restart to continue")
-        parsed = F.from_json(F.col("value"), _ddl(current), {"mode": "PERMISSIVE"})
+        parsed = F.from_json(F.col("value"), quoted_ddl(current), {"mode": "PERMISSIVE"})
         return batch.select(parsed.alias("_t")).select(*[F.col(f"_t.`{n}`").alias(n) for n, _ in current])
 
     append_batches(lines, target, checkpoint, handle)

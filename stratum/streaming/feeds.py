@@ -20,7 +20,7 @@ from stratum import paths
 from stratum.functions import strict_double, strict_int, strict_long, utc_timestamp
 from stratum.operators.quality import passes
 from stratum.plans.prices import TICK_RULES, parse_ticks
-from stratum.sources.schemas import RATE_DDL, TRIP_COLUMNS, VENDOR_DDL, ddl_fields, ddl_names
+from stratum.sources.schemas import RATE_DDL, TICK_DDL, TRIP_COLUMNS, VENDOR_DDL, ddl_fields, ddl_names
 from stratum.streaming.ingest import (
     append_batches,
     append_files,
@@ -140,13 +140,14 @@ def ingest_vendor_changes(spark, landing, target, checkpoint, max_files_per_trig
 
     stream = vendor_change_stream(spark, landing, max_files_per_trigger)
     append_batches(stream, target, checkpoint, handle)
-    return read_batches(spark, target, _schema(spark, VENDOR_DDL))
+    return read_batches(spark, target, schema_of(VENDOR_DDL))
 
 
-def _schema(spark: SparkSession, ddl: str):
-    from pyspark.sql.types import _parse_datatype_string
+def schema_of(ddl: str):
+    """The StructType of a DDL string."""
+    from pyspark.sql.types import DataType
 
-    return _parse_datatype_string(ddl)
+    return DataType.fromDDL(ddl)
 
 
 def ingest_ticks(
@@ -181,12 +182,12 @@ def ingest_ticks(
         return None
 
     append_batches(lines, target, checkpoint, handle)
-    return read_batches(spark, target, _schema(spark, "event_id INT, stock_id STRING, price DOUBLE, currency STRING, nok_id INT, timestamp TIMESTAMP"))
+    return read_batches(spark, target, schema_of(TICK_DDL))
 
 
 def rule_totals(spark: SparkSession, metrics_target: str) -> DataFrame:
     """Violations per rule summed over all ingested batches."""
-    m = read_batches(spark, metrics_target, _schema(spark, "batch_id long, rule string, failing long, total long"))
+    m = read_batches(spark, metrics_target, schema_of("batch_id long, rule string, failing long, total long"))
     return m.groupBy("rule").agg(F.sum("failing").alias("failing"), F.sum("total").alias("total"))
 
 
@@ -209,7 +210,8 @@ def widen_schema(spark, location, current, new_fields) -> list[tuple[str, str]]:
     return wider
 
 
-def _ddl(fields) -> str:
+def quoted_ddl(fields) -> str:
+    """DDL text of ``[(name, type)]`` with every name quoted."""
     return ", ".join(f"`{n}` {t}" for n, t in fields)
 
 
