@@ -136,6 +136,17 @@ def scd1_ignore_nulls(
     return g.where(~F.col("_last.d")).select(*keys, *outs)
 
 
+# A key with at most this many events is ordered by one task; busier keys are
+# split into sequence buckets.
+HOT_KEY_ROWS = 1_000_000
+
+
+def largest_key_rows(events: DataFrame, keys: Sequence[str]) -> int:
+    """Row count of the busiest key (one aggregation; a single number reaches the driver)."""
+    top = events.groupBy(*keys).count().agg(F.max("count").alias("m")).first()["m"]
+    return int(top or 0)
+
+
 def scd2(
     events: DataFrame,
     keys: Sequence[str],
@@ -145,14 +156,19 @@ def scd2(
     untracked: Sequence[str] = (),
     width: int | None = None,
     numeric_sequence: Column | None = None,
+    hot_key_rows: int | None = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Type 2 history from events that are already one per (key, sequence).
 
     Returns ``keys``, ``tracked``, ``untracked``, ``__START_AT`` and
     ``__END_AT`` (both of the sequence's type).  ``width`` buckets the
     sequence for :func:`with_neighbors`; ``numeric_sequence`` maps a
-    timestamp sequence to numbers for that bucketing.
+    timestamp sequence to numbers for that bucketing.  Bucketing is used only
+    when the busiest key has more than ``hot_key_rows`` events (``None``
+    always buckets); otherwise each key is ordered by one task.
     """
+    if width is not None and hot_key_rows is not None and largest_key_rows(events, keys) <= hot_key_rows:
+        width = None
     deleted = is_delete if is_delete is not None else F.lit(False)
     vals = [*tracked, *untracked]
     ev = events.withColumn("_del", deleted)
@@ -222,6 +238,7 @@ def apply_changes(
     stored_as_scd_type: int = 1,
     sequence_bucket: int | None = None,
     expectations=None,
+    hot_key_rows: int | None = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Apply a change feed to a type 1 or type 2 table in one call.
 
@@ -261,5 +278,14 @@ def apply_changes(
     ev = collapse_ties(ev, keys, sequence_by, ["_del", *payload], ["_del", *payload])
     untracked = [c for c in payload if c in set(track_history_except_column_list)]
     tracked = [c for c in payload if c not in set(untracked)]
-    hist = scd2(ev, keys, sequence_by, tracked, is_delete=F.col("_del"), untracked=untracked, width=sequence_bucket)
+    hist = scd2(
+        ev,
+        keys,
+        sequence_by,
+        tracked,
+        is_delete=F.col("_del"),
+        untracked=untracked,
+        width=sequence_bucket,
+        hot_key_rows=hot_key_rows,
+    )
     return hist.select(*keys, *payload, START, END)

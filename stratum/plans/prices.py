@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions import convert_amount
-from stratum.operators.cdc import END, START, collapse_ties, scd2
+from stratum.operators.cdc import END, HOT_KEY_ROWS, START, collapse_ties, scd2
 from stratum.operators.joins import interval_join
 from stratum.operators.quality import RulePolicy, apply_policy, keep_passing, violation_counts
 from stratum.plans.common import feed_table
@@ -55,7 +55,9 @@ def clean_ticks(raw: DataFrame) -> DataFrame:
     return raw.withColumn("date", F.to_date("timestamp"))
 
 
-def rate_history(rates: DataFrame, width: int | None = RATE_BUCKET_SECONDS) -> DataFrame:
+def rate_history(
+    rates: DataFrame, width: int | None = RATE_BUCKET_SECONDS, hot_key_rows: int | None = HOT_KEY_ROWS
+) -> DataFrame:
     """Type 2 rate history per ``currency_id`` sequenced by ``timestamp``.
 
     Events of one currency with equal timestamp collapse to the greatest
@@ -70,6 +72,7 @@ def rate_history(rates: DataFrame, width: int | None = RATE_BUCKET_SECONDS) -> D
         ["event_id", "currency", "value"],
         width=width,
         numeric_sequence=F.unix_seconds("timestamp"),
+        hot_key_rows=hot_key_rows,
     )
     return hist.select(
         "event_id", "currency_id", "currency", "value", F.col(START).alias("timestamp"), START, END

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stratum.functions import duration_seconds, file_stamp, month_label
 from stratum.operators.cdc import (
     END,
+    HOT_KEY_ROWS,
     START,
     collapse_ties,
     delete_flag,
@@ -55,21 +56,35 @@ def _collapsed(changes: DataFrame, sequence: str = SEQ) -> DataFrame:
     return collapse_ties(ev, [KEY], sequence, ["_is_del", *PAYLOAD], ["_is_del", *PAYLOAD])
 
 
-def vendor_history(changes: DataFrame, width: int | None = SEQ_BUCKET) -> DataFrame:
+def vendor_history(
+    changes: DataFrame, width: int | None = SEQ_BUCKET, hot_key_rows: int | None = HOT_KEY_ROWS
+) -> DataFrame:
     """Type 2 history: one row per vendor version, validity in sequence numbers."""
     ev = _collapsed(_upserts_and_deletes(changes))
-    hist = scd2(ev, [KEY], SEQ, PAYLOAD, is_delete=F.col("_is_del"), width=width)
+    hist = scd2(ev, [KEY], SEQ, PAYLOAD, is_delete=F.col("_is_del"), width=width, hot_key_rows=hot_key_rows)
     return hist.select(*HISTORY_COLUMNS)
 
 
 def vendor_history_untracked(
-    changes: DataFrame, untracked: tuple[str, ...] = ("email",), width: int | None = SEQ_BUCKET
+    changes: DataFrame,
+    untracked: tuple[str, ...] = ("email",),
+    width: int | None = SEQ_BUCKET,
+    hot_key_rows: int | None = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Type 2 history where changes to ``untracked`` columns open no version;
     a version shows their last value within it."""
     ev = _collapsed(_upserts_and_deletes(changes))
     tracked = [c for c in PAYLOAD if c not in untracked]
-    hist = scd2(ev, [KEY], SEQ, tracked, is_delete=F.col("_is_del"), untracked=list(untracked), width=width)
+    hist = scd2(
+        ev,
+        [KEY],
+        SEQ,
+        tracked,
+        is_delete=F.col("_is_del"),
+        untracked=list(untracked),
+        width=width,
+        hot_key_rows=hot_key_rows,
+    )
     return hist.select(*HISTORY_COLUMNS)
 
 
