@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stratum.functions import convert_amount
 from stratum.operators.cdc import END, HOT_KEY_ROWS, START, collapse_ties, scd2
 from stratum.operators.joins import interval_join
-from stratum.operators.quality import RulePolicy, apply_policy, keep_passing, violation_counts
+from stratum.operators.quality import RulePolicy, apply_policy, violation_counts
 from stratum.plans.common import feed_table
 from stratum.sources.schemas import TICK_DDL, ddl_names
 
@@ -148,8 +148,14 @@ def prices_quality_report_query(spark: SparkSession, tables_dir: str) -> DataFra
     return violation_counts(delivered_ticks(spark, tables_dir), TICK_RULES)
 
 
+def drop_invalid(ticks: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Ticks passing both rules, and the number of rows each rule drops."""
+    return apply_policy(ticks, RulePolicy(drop=TICK_RULES))
+
+
 def prices_drop_invalid_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return keep_passing(delivered_ticks(spark, tables_dir), TICK_RULES)
+    kept, _ = drop_invalid(delivered_ticks(spark, tables_dir))
+    return kept
 
 
 def prices_fail_invalid_query(spark: SparkSession, tables_dir: str) -> DataFrame:
