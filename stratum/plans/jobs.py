@@ -18,6 +18,8 @@ from stratum.session import use_pipeline_conf
 from stratum.sinks.tables import overwrite_table, read_table
 from stratum.streaming.cdc import maintain_vendor_table
 from stratum.streaming.feeds import ingest_rates, ingest_ticks, ingest_trips
+from stratum.streaming.feeds import schema_of
+from stratum.streaming.ingest import fold_new_rows, read_batches
 
 
 def _ck(state: str, name: str) -> str:
@@ -31,37 +33,48 @@ def _tb(state: str, name: str) -> str:
 def run_prices(spark: SparkSession, tick_landing: str, rate_landing: str, state: str) -> DataFrame:
     """One run of the prices job; returns the daily average table.
 
-    Ticks and rates are appended once each; the rate history, its cleansed
-    copy, the cleansed ticks and the daily average are recomputed from the
-    append-only raw tables, so late rates or ticks reshape them exactly as a
-    single run over all files would.
+    Ticks and rates are appended once each; every tick batch also appends its
+    cleansed ticks.  The rate history and its cleansed copy are rebuilt from
+    the append-only raw rates and the daily average is recomputed, so late
+    rates or ticks reshape them exactly as a single run over all files would.
     """
     use_pipeline_conf(spark)
     wh = paths.join(state, "warehouse")
-    ticks = ingest_ticks(
-        spark, tick_landing, _tb(state, P.RAW_TICKS), _ck(state, P.RAW_TICKS), _tb(state, "tick_rule_counts")
+    ingest_ticks(
+        spark,
+        tick_landing,
+        _tb(state, P.RAW_TICKS),
+        _ck(state, P.RAW_TICKS),
+        _tb(state, "tick_rule_counts"),
+        clean_target=_tb(state, P.CLEAN_TICKS),
     )
     rates = ingest_rates(spark, rate_landing, _tb(state, P.RAW_RATES), _ck(state, P.RAW_RATES))
     hist = overwrite_table(P.rate_history(rates), wh, f"prices.{P.RATE_HISTORY}")
     overwrite_table(hist, wh, f"prices.{P.CLEAN_RATES}")
-    clean = overwrite_table(P.clean_ticks(ticks), wh, f"prices.{P.CLEAN_TICKS}")
+    clean = read_batches(spark, _tb(state, P.CLEAN_TICKS), schema_of(P.CLEAN_TICK_DDL))
     return overwrite_table(P.daily_average(P.convert_ticks(clean, hist)), wh, f"prices.{P.DAILY_AVG}")
 
 
 def run_vendor_trips(spark: SparkSession, trip_landing: str, vendor_landing: str, state: str) -> DataFrame:
     """One run of the vendors job; returns the monthly KPI table per vendor and owner.
 
-    Trips are appended once each; vendor changes feed the incrementally
-    maintained history (only touched key buckets are rewritten); the silver
-    copy, the current vendors and the KPI table are then refreshed.
+    Trips are appended once each, and only the newly appended trips are folded
+    into additive per-(vendor, month) partials; vendor changes feed the
+    incrementally maintained history (only touched key buckets are rewritten);
+    the silver copy and current vendors are refreshed, and the KPI table is
+    rebuilt from the small partials table joined to the current owners.
     """
     use_pipeline_conf(spark)
     wh = paths.join(state, "warehouse")
-    trips = ingest_trips(spark, trip_landing, _tb(state, "bronze_taxi_trips"), _ck(state, "bronze_taxi_trips"))
+    bronze = _tb(state, "bronze_taxi_trips")
+    trips = ingest_trips(spark, trip_landing, bronze, _ck(state, "bronze_taxi_trips"))
+    partials = fold_new_rows(
+        spark, bronze, trips.schema, V.trip_partials, _tb(state, "trip_partials"), _ck(state, "trip_partials")
+    )
     hist = maintain_vendor_table(spark, vendor_landing, paths.join(state, "vendor_cdc"), "history")
     silver = overwrite_table(hist, wh, V.HISTORY_COPY)
     current = overwrite_table(V.current_vendors(silver), wh, V.CURRENT)
-    return overwrite_table(V.vendor_monthly_kpis(trips, current), wh, V.MONTHLY_KPIS)
+    return overwrite_table(V.monthly_kpis_from_partials(partials, current), wh, V.MONTHLY_KPIS)
 
 
 def read_vendor_kpis(spark: SparkSession, state: str) -> DataFrame:

@@ -19,6 +19,7 @@ from stratum.plans.common import feed_table
 from stratum.sources.schemas import TICK_DDL, ddl_names
 
 TICK_COLUMNS = ddl_names(TICK_DDL)
+CLEAN_TICK_DDL = TICK_DDL + ", date DATE"
 RATE_COLUMNS = ["event_id", "currency_id", "currency", "value", "timestamp"]
 
 RAW_TICKS = "raw_stock_price"

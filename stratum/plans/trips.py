@@ -106,9 +106,9 @@ def kpis_from_partials(partials: DataFrame, label, label_name: str) -> DataFrame
     return g.select(
         label_name,
         F.col("n").cast("bigint").alias("total_trips"),
-        (F.col("fare_sum") / F.col("fare_n")).alias("avg_fare"),
+        F.try_divide("fare_sum", "fare_n").alias("avg_fare"),
         F.col("revenue").alias("total_revenue"),
-        (F.col("dur_sum") / F.col("dur_n")).cast("double").alias("avg_trip_duration"),
+        F.try_divide(F.col("dur_sum").cast("double"), "dur_n").alias("avg_trip_duration"),
     )
 
 

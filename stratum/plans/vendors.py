@@ -147,6 +147,46 @@ def vendor_monthly_kpis(trips: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def trip_partials(trips: DataFrame) -> DataFrame:
+    """Additive per-(VendorID text, pickup month) sums and counts of streamed trips.
+
+    Partials of disjoint sets of trips add up, so new trips only ever add rows
+    here and the KPI table follows from the sum of all partials.
+    """
+    dur = duration_seconds("tpep_dropoff_datetime", "tpep_pickup_datetime")
+    return trips.groupBy(KEY, month_label("tpep_pickup_datetime").alias("trip_month")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("fare_amount").alias("fare_sum"),
+        F.count("fare_amount").alias("fare_n"),
+        F.sum("total_amount").alias("revenue"),
+        F.count("total_amount").alias("revenue_n"),
+        F.sum(dur).alias("dur_sum"),
+        F.count(dur).alias("dur_n"),
+    )
+
+
+def monthly_kpis_from_partials(partials: DataFrame, current: DataFrame) -> DataFrame:
+    """The monthly vendor KPI table from trip partials and the current vendors.
+
+    Partials are summed per (VendorID text, month) first; only those rows meet
+    the current owners, so the join input is vendors x months, not trips.
+    """
+    sums = partials.groupBy(KEY, "trip_month").agg(
+        *[F.sum(c).alias(c) for c in ("n", "fare_sum", "fare_n", "revenue", "revenue_n", "dur_sum", "dur_n")]
+    )
+    owners = current.select(KEY, "ownerID")
+    joined = keyed_left_join(sums, owners, KEY, KEY, key_as_int=True)
+    return joined.select(
+        KEY,
+        "ownerID",
+        "trip_month",
+        F.col("n").cast("bigint").alias("total_trips"),
+        F.try_divide("fare_sum", "fare_n").alias("avg_fare"),
+        F.when(F.col("revenue_n") > 0, F.col("revenue")).alias("total_revenue"),
+        F.try_divide(F.col("dur_sum").cast("double"), "dur_n").alias("avg_trip_duration"),
+    )
+
+
 def delivered_changes(spark: SparkSession, tables_dir: str, with_file: bool = False) -> DataFrame:
     df = feed_table(spark, tables_dir, "vendor_changes")
     return df.select(*CHANGE_COLUMNS, *(["file_name"] if with_file else []))

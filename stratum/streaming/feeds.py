@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stratum import paths
 from stratum.functions import strict_double, strict_int, strict_long, utc_timestamp
 from stratum.operators.quality import passes
-from stratum.plans.prices import TICK_RULES, parse_ticks
+from stratum.plans.prices import TICK_RULES, clean_ticks, parse_ticks
 from stratum.sources.schemas import RATE_DDL, TICK_DDL, TRIP_COLUMNS, VENDOR_DDL, ddl_fields, ddl_names
 from stratum.streaming.ingest import (
     append_batches,
@@ -158,11 +158,15 @@ def ingest_ticks(
     metrics_target: str,
     rules: dict[str, str] = TICK_RULES,
     max_files_per_trigger: int | None = None,
+    clean_target: str | None = None,
 ) -> DataFrame:
     """Tick JSON files -> raw tick table, counting warn-rule violations per batch.
 
     The counts are gathered by ``observe`` during the write itself (one pass)
     and stored per batch in ``metrics_target`` as ``rule, failing, total``.
+    With ``clean_target`` the same batch also appends its cleansed ticks (with
+    ``date``) there, so the cleansed table grows by the new ticks only and a
+    replayed batch replaces both of its folders together.
     """
     from pyspark.sql import Observation
 
@@ -173,8 +177,12 @@ def ingest_ticks(
         metrics = [F.count(F.lit(1)).alias("rows")]
         metrics += [F.count_if(~passes(p)).alias(f"r{i}") for i, p in enumerate(rules.values())]
         ticks = parse_ticks(batch, "value").observe(obs, *metrics)
-        ticks.write.mode("overwrite").parquet(paths.join(target, f"batch={batch_id}"))
+        raw_folder = paths.join(target, f"batch={batch_id}")
+        ticks.write.mode("overwrite").parquet(raw_folder)
         got = obs.get
+        if clean_target:
+            written = batch.sparkSession.read.parquet(raw_folder)
+            clean_ticks(written).write.mode("overwrite").parquet(paths.join(clean_target, f"batch={batch_id}"))
         rows = [(batch_id, name, int(got[f"r{i}"]), int(got["rows"])) for i, name in enumerate(rules)]
         batch.sparkSession.createDataFrame(rows, "batch_id long, rule string, failing long, total long").write.mode(
             "overwrite"

@@ -130,3 +130,24 @@ def read_batches(spark: SparkSession, target: str, schema=None) -> DataFrame:
     return df.drop("batch") if "batch" in df.columns else df
 
 
+
+
+def fold_new_rows(
+    spark: SparkSession,
+    table: str,
+    schema,
+    partial: Callable[[DataFrame], DataFrame],
+    target: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> DataFrame:
+    """Keep additive partial aggregates of an append-only table up to date.
+
+    The table is read as a stream, so each run sees only rows appended since
+    the last run; ``partial`` aggregates them and the result is written to the
+    batch's own folder.  Summing all folders gives the aggregate of the whole
+    table.  Returns all partials written so far.
+    """
+    stream = read_stream(spark, "parquet", table, schema)
+    append_batches(stream, target, checkpoint, lambda batch, _id: partial(batch), trigger)
+    return read_batches(spark, target)

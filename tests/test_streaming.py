@@ -145,3 +145,28 @@ def test_batch_failing_after_write_replays_cleanly(spark, scratch):
         append_batches(stream(), f"{scratch}/unused", f"{scratch}/ck", handle)
     append_batches(stream(), f"{scratch}/unused", f"{scratch}/ck", handle)
     assert sorted(r["value"] for r in read_batches(spark, f"{scratch}/out").collect()) == ["x", "y", "z"]
+
+
+def test_fold_new_rows_sums_each_row_once(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from stratum.streaming.ingest import append_files, fold_new_rows, read_stream
+
+    land = f"{scratch}/land"
+    schema = "k string, v long"
+
+    def ingest():
+        return append_files(read_stream(spark, "csv", land, schema, {"header": "true"}), f"{scratch}/t", f"{scratch}/ck")
+
+    def partial(df):
+        return df.groupBy("k").agg(F.sum("v").alias("s"), F.count(F.lit(1)).alias("n"))
+
+    write(land, "a.csv", ["k,v", "x,1", "y,2", "x,3"], 1_000)
+    t = ingest()
+    fold_new_rows(spark, f"{scratch}/t", t.schema, partial, f"{scratch}/p", f"{scratch}/ck2")
+    write(land, "b.csv", ["k,v", "x,10", "z,5"], 2_000)
+    t = ingest()
+    parts = fold_new_rows(spark, f"{scratch}/t", t.schema, partial, f"{scratch}/p", f"{scratch}/ck2")
+    parts = fold_new_rows(spark, f"{scratch}/t", t.schema, partial, f"{scratch}/p", f"{scratch}/ck2")
+    got = {r["k"]: (r["s"], r["n"]) for r in parts.groupBy("k").agg(F.sum("s").alias("s"), F.sum("n").alias("n")).collect()}
+    assert got == {"x": (14, 3), "y": (2, 1), "z": (5, 1)}
