@@ -147,6 +147,19 @@ def largest_key_rows(events: DataFrame, keys: Sequence[str]) -> int:
     return int(top or 0)
 
 
+def bucket_width_for(
+    raw_events: DataFrame, keys: Sequence[str], width: int | None, hot_key_rows: int | None = HOT_KEY_ROWS
+) -> int | None:
+    """``width`` when some key of the raw feed has more than ``hot_key_rows`` events, else ``None``.
+
+    Counting the raw feed (before ties collapse) bounds the collapsed counts
+    from above and avoids computing the collapse twice.
+    """
+    if width is None or hot_key_rows is None:
+        return width
+    return width if largest_key_rows(raw_events, keys) > hot_key_rows else None
+
+
 def scd2(
     events: DataFrame,
     keys: Sequence[str],
@@ -254,6 +267,8 @@ def apply_changes(
     """
     if stored_as_scd_type not in (1, 2):
         raise ValueError("stored_as_scd_type must be 1 or 2")
+    if stored_as_scd_type == 2:
+        sequence_bucket = bucket_width_for(events, keys, sequence_bucket, hot_key_rows)
     if expectations is not None:
         from stratum.operators.quality import apply_policy
 
@@ -286,6 +301,6 @@ def apply_changes(
         is_delete=F.col("_del"),
         untracked=untracked,
         width=sequence_bucket,
-        hot_key_rows=hot_key_rows,
+        hot_key_rows=None,
     )
     return hist.select(*keys, *payload, START, END)

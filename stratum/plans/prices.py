@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions import convert_amount
-from stratum.operators.cdc import END, HOT_KEY_ROWS, START, collapse_ties, scd2
+from stratum.operators.cdc import END, HOT_KEY_ROWS, START, bucket_width_for, collapse_ties, scd2
 from stratum.operators.joins import interval_join
 from stratum.operators.quality import RulePolicy, apply_policy, violation_counts
 from stratum.plans.common import feed_table
@@ -65,6 +65,7 @@ def rate_history(
     ``event_id``; every surviving event opens a version that the next one closes.
     """
     ev = rates.where(F.col("currency_id").isNotNull() & F.col("timestamp").isNotNull())
+    width = bucket_width_for(ev, ["currency_id"], width, hot_key_rows)
     ev = collapse_ties(ev, ["currency_id"], "timestamp", ["event_id", "currency", "value"], ["event_id", "currency", "value"])
     hist = scd2(
         ev,
@@ -73,7 +74,7 @@ def rate_history(
         ["event_id", "currency", "value"],
         width=width,
         numeric_sequence=F.unix_seconds("timestamp"),
-        hot_key_rows=hot_key_rows,
+        hot_key_rows=None,
     )
     return hist.select(
         "event_id", "currency_id", "currency", "value", F.col(START).alias("timestamp"), START, END

@@ -14,6 +14,7 @@ from stratum.functions import duration_seconds, file_stamp, month_label
 from stratum.operators.cdc import (
     END,
     HOT_KEY_ROWS,
+    bucket_width_for,
     START,
     collapse_ties,
     delete_flag,
@@ -60,8 +61,9 @@ def vendor_history(
     changes: DataFrame, width: int | None = SEQ_BUCKET, hot_key_rows: int | None = HOT_KEY_ROWS
 ) -> DataFrame:
     """Type 2 history: one row per vendor version, validity in sequence numbers."""
-    ev = _collapsed(_upserts_and_deletes(changes))
-    hist = scd2(ev, [KEY], SEQ, PAYLOAD, is_delete=F.col("_is_del"), width=width, hot_key_rows=hot_key_rows)
+    kept = _upserts_and_deletes(changes)
+    width = bucket_width_for(kept, [KEY], width, hot_key_rows)
+    hist = scd2(_collapsed(kept), [KEY], SEQ, PAYLOAD, is_delete=F.col("_is_del"), width=width, hot_key_rows=None)
     return hist.select(*HISTORY_COLUMNS)
 
 
@@ -73,7 +75,9 @@ def vendor_history_untracked(
 ) -> DataFrame:
     """Type 2 history where changes to ``untracked`` columns open no version;
     a version shows their last value within it."""
-    ev = _collapsed(_upserts_and_deletes(changes))
+    kept = _upserts_and_deletes(changes)
+    width = bucket_width_for(kept, [KEY], width, hot_key_rows)
+    ev = _collapsed(kept)
     tracked = [c for c in PAYLOAD if c not in untracked]
     hist = scd2(
         ev,
@@ -83,7 +87,7 @@ def vendor_history_untracked(
         is_delete=F.col("_is_del"),
         untracked=list(untracked),
         width=width,
-        hot_key_rows=hot_key_rows,
+        hot_key_rows=None,
     )
     return hist.select(*HISTORY_COLUMNS)
 
@@ -96,6 +100,7 @@ def vendor_history_by_arrival(changes: DataFrame) -> DataFrame:
     ev = _upserts_and_deletes(changes).withColumn(
         "_ord", F.struct(file_stamp("file_name").alias("ts"), F.col(SEQ).alias("seq"))
     )
+    width = bucket_width_for(ev, [KEY], 7 * 86400)
     ev = _collapsed(ev, "_ord")
     hist = scd2(
         ev,
@@ -103,8 +108,9 @@ def vendor_history_by_arrival(changes: DataFrame) -> DataFrame:
         "_ord",
         PAYLOAD,
         is_delete=F.col("_is_del"),
-        width=7 * 86400,
+        width=width,
         numeric_sequence=F.unix_seconds(F.col("_ord.ts")),
+        hot_key_rows=None,
     )
     return hist.select(
         KEY, *PAYLOAD, F.col(f"{START}.ts").alias(START), F.col(f"{END}.ts").alias(END)
