@@ -170,3 +170,35 @@ def test_fold_new_rows_sums_each_row_once(spark, scratch):
     parts = fold_new_rows(spark, f"{scratch}/t", t.schema, partial, f"{scratch}/p", f"{scratch}/ck2")
     got = {r["k"]: (r["s"], r["n"]) for r in parts.groupBy("k").agg(F.sum("s").alias("s"), F.sum("n").alias("n")).collect()}
     assert got == {"x": (14, 3), "y": (2, 1), "z": (5, 1)}
+
+
+def test_incremental_equals_rebuild_for_random_split_and_order(spark, scratch, small):
+    import random
+
+    rnd = random.Random(11)
+    rows = V.delivered_changes(spark, small).collect()
+    rnd.shuffle(rows)
+    parts = [rows[i::6] for i in range(6)]  # six files, each mixing old and new sequence numbers
+
+    def text(v):
+        return "" if v is None else str(v)
+
+    land = f"{scratch}/land"
+    state = f"{scratch}/state"
+    delivered = []
+    order = list(range(6))
+    rnd.shuffle(order)
+    for run, group in enumerate([order[:2], order[2:3], order[3:]]):
+        for i in group:
+            lines = [VENDOR_HEADER] + [";".join(text(v) for v in r) for r in parts[i]]
+            write(land, f"vendor_{i}_2024-01-0{i + 1}_000000.csv", lines, 1_000 * (run + 1) + i)
+            delivered += parts[i]
+        hist = cdc.maintain_vendor_table(spark, land, state, "history", buckets=5)
+        latest = cdc.maintain_vendor_table(spark, land, state + "-1", "latest", buckets=5)
+        so_far = spark.createDataFrame(delivered, V.delivered_changes(spark, small).schema)
+        assert sorted(map(tuple, hist.collect()), key=repr) == sorted(
+            map(tuple, V.vendor_history(so_far).collect()), key=repr
+        )
+        assert sorted(map(tuple, latest.collect()), key=repr) == sorted(
+            map(tuple, V.latest_vendors(so_far).collect()), key=repr
+        )
