@@ -9,7 +9,10 @@ duplicates.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratum import paths
 from stratum.plans import prices as P
@@ -30,29 +33,105 @@ def _tb(state: str, name: str) -> str:
     return paths.join(state, "tables", name)
 
 
+def _load_state(spark: SparkSession, path: str) -> dict:
+    text = paths.read_text(spark, path)
+    return json.loads(text) if text else {}
+
+
+def _new_tick_months(spark: SparkSession, clean_root: str, after_batch: int) -> tuple[set, int]:
+    """Months holding ticks of batches after ``after_batch`` (from folder names only)."""
+    months: set = set()
+    last = after_batch
+    for d in paths.list_dirs(spark, clean_root):
+        if not d.startswith("batch="):
+            continue
+        b = int(d.split("=", 1)[1])
+        if b <= after_batch:
+            continue
+        last = max(last, b)
+        for part in paths.list_dirs(spark, paths.join(clean_root, d)):
+            value = part.split("=", 1)[1]
+            months.add(None if value == "__HIVE_DEFAULT_PARTITION__" else value)
+    return months, last
+
+
+def _changed_version_months(new_hist: DataFrame, old_hist: DataFrame | None) -> set | None:
+    """Months covered by rate versions that differ between two histories (``None``: all)."""
+    if old_hist is None:
+        return None
+    cols = ["currency_id", "value", "__START_AT", "__END_AT"]
+    changed = new_hist.select(*cols).exceptAll(old_hist.select(*cols)).unionByName(
+        old_hist.select(*cols).exceptAll(new_hist.select(*cols))
+    )
+    # A closed-bound match needs an end, so versions without one cover no tick.
+    spans = changed.where(F.col("__END_AT").isNotNull()).select(
+        F.explode(F.sequence(F.to_date("__START_AT"), F.to_date("__END_AT"))).alias("d")
+    )
+    return {r["m"] for r in spans.select(F.date_format("d", "yyyy-MM").alias("m")).distinct().collect()}
+
+
 def run_prices(spark: SparkSession, tick_landing: str, rate_landing: str, state: str) -> DataFrame:
     """One run of the prices job; returns the daily average table.
 
     Ticks and rates are appended once each; every tick batch also appends its
-    cleansed ticks.  The rate history and its cleansed copy are rebuilt from
-    the append-only raw rates and the daily average is recomputed, so late
-    rates or ticks reshape them exactly as a single run over all files would.
+    cleansed ticks, partitioned by month.  The rate history is rebuilt from the
+    append-only raw rates into a new version folder.  The daily average is
+    then recomputed only for changed months: months of newly arrived ticks
+    and months covered by rate versions that differ from the last committed
+    history.  Only those month partitions are replaced, and the cleansed
+    ticks read for them are pruned by their month partitions.  Finally a
+    small state file records the history version and the last applied tick
+    batch; a run that stops before that point is redone in full by the next
+    run, so any sequence of runs gives the tables of one run over all files.
     """
     use_pipeline_conf(spark)
     wh = paths.join(state, "warehouse")
+    clean_root = _tb(state, P.CLEAN_TICKS)
+    state_file = paths.join(state, "prices_state.json")
     ingest_ticks(
         spark,
         tick_landing,
         _tb(state, P.RAW_TICKS),
         _ck(state, P.RAW_TICKS),
         _tb(state, "tick_rule_counts"),
-        clean_target=_tb(state, P.CLEAN_TICKS),
+        clean_target=clean_root,
     )
     rates = ingest_rates(spark, rate_landing, _tb(state, P.RAW_RATES), _ck(state, P.RAW_RATES))
-    hist = overwrite_table(P.rate_history(rates), wh, f"prices.{P.RATE_HISTORY}")
+    done = _load_state(spark, state_file)
+    version = int(done.get("history_version", 0)) + 1
+    hist_root = paths.join(wh, "prices", P.RATE_HISTORY)
+    hist = overwrite_table(P.rate_history(rates), wh, f"prices.{P.RATE_HISTORY}/v={version}")
     overwrite_table(hist, wh, f"prices.{P.CLEAN_RATES}")
-    clean = read_batches(spark, _tb(state, P.CLEAN_TICKS), schema_of(P.CLEAN_TICK_DDL))
-    return overwrite_table(P.daily_average(P.convert_ticks(clean, hist)), wh, f"prices.{P.DAILY_AVG}")
+    old = None
+    if done.get("history_version"):
+        old = spark.read.parquet(paths.join(hist_root, f"v={done['history_version']}"))
+    rate_months = _changed_version_months(hist, old)
+    tick_months, last_batch = _new_tick_months(spark, clean_root, int(done.get("last_batch", -1)))
+    daily_path = paths.join(wh, "prices", P.DAILY_AVG)
+    if paths.list_dirs(spark, clean_root):
+        ticks = read_batches(spark, clean_root, schema_of(P.CLEAN_TICK_DDL + ", batch INT, month STRING"))
+        if rate_months is not None and paths.exists(spark, daily_path):
+            months = sorted(m for m in rate_months | tick_months if m is not None)
+            keep = F.col("month").isin(months) if months else F.lit(False)
+            if None in tick_months:
+                keep = keep | F.col("month").isNull()
+            ticks = ticks.where(keep)
+        (
+            P.daily_average(P.convert_ticks(ticks.drop("month"), hist))
+            .withColumn("month", F.date_format("date", "yyyy-MM"))
+            .repartition("month")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month")
+            .parquet(daily_path)
+        )
+    paths.write_text(spark, state_file, json.dumps({"history_version": version, "last_batch": last_batch}))
+    return read_daily_average(spark, state)
+
+
+def read_daily_average(spark: SparkSession, state: str) -> DataFrame:
+    path = paths.join(state, "warehouse", "prices", P.DAILY_AVG)
+    return spark.read.parquet(path).select("date", "usd_nok", "avg_price_nok")
 
 
 def run_vendor_trips(spark: SparkSession, trip_landing: str, vendor_landing: str, state: str) -> DataFrame:

@@ -165,7 +165,8 @@ def ingest_ticks(
     The counts are gathered by ``observe`` during the write itself (one pass)
     and stored per batch in ``metrics_target`` as ``rule, failing, total``.
     With ``clean_target`` the same batch also appends its cleansed ticks (with
-    ``date``) there, so the cleansed table grows by the new ticks only and a
+    ``date``, as ``batch=<id>/month=<yyyy-MM>`` folders) there, so the cleansed
+    table grows by the new ticks only, readers can prune by month, and a
     replayed batch replaces both of its folders together.
     """
     from pyspark.sql import Observation
@@ -182,7 +183,8 @@ def ingest_ticks(
         got = obs.get
         if clean_target:
             written = batch.sparkSession.read.parquet(raw_folder)
-            clean_ticks(written).write.mode("overwrite").parquet(paths.join(clean_target, f"batch={batch_id}"))
+            cleansed = clean_ticks(written).withColumn("month", F.date_format("date", "yyyy-MM"))
+            cleansed.write.mode("overwrite").partitionBy("month").parquet(paths.join(clean_target, f"batch={batch_id}"))
         rows = [(batch_id, name, int(got[f"r{i}"]), int(got["rows"])) for i, name in enumerate(rules)]
         batch.sparkSession.createDataFrame(rows, "batch_id long, rule string, failing long, total long").write.mode(
             "overwrite"

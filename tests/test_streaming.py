@@ -1,6 +1,7 @@
 """Streams over landing files written here: exactly once, drift, incremental CDC, exports."""
 
 import gzip
+import json
 import os
 
 import pytest
@@ -202,3 +203,41 @@ def test_incremental_equals_rebuild_for_random_split_and_order(spark, scratch, s
         assert sorted(map(tuple, latest.collect()), key=repr) == sorted(
             map(tuple, V.latest_vendors(so_far).collect()), key=repr
         )
+
+
+def test_prices_job_refreshes_changed_months_only_yet_equals_full_recompute(spark, scratch):
+    from stratum.plans import jobs
+    from stratum.plans import prices as P
+
+    ticks, rates, state = f"{scratch}/ticks", f"{scratch}/rates", f"{scratch}/state"
+    head = "event_id;currency_id;currency;value;timestamp"
+
+    def tick(i, day, price=100.0, nok=1):
+        # made-up ticks for the test
+        return json.dumps({"event_id": i, "stock_id": "KRONECOIN", "price": price, "currency": "usd", "nok_id": nok,
+                           "timestamp": f"{day}T12:00:00Z"})
+
+    write(rates, "currency_1_2024-01-01-000000.csv",
+          [head, "1;1;NOK;10.0;2024-01-01 00:00:00", "2;1;NOK;11.0;2024-03-01 00:00:00", "3;1;NOK;12.0;2024-05-01 00:00:00"], 1_000)
+    write(ticks, "ticks_1_2024-01-01_000000.json",
+          [tick(1, "2024-01-15"), tick(2, "2024-02-15"), tick(3, "2024-03-15"), tick(4, "2024-04-15"), '{"event_id":5,'], 1_000)
+    all_ticks, all_rates = [], []
+
+    def full():
+        t = P.parse_ticks(spark.read.text(ticks), "value")
+        r = spark.read.option("sep", ";").option("header", True).schema(P_RATE_SCHEMA).csv(rates)
+        return sorted(map(tuple, P.daily_average(P.convert_ticks(P.clean_ticks(t), P.rate_history(r))).collect()), key=repr)
+
+    got = sorted(map(tuple, jobs.run_prices(spark, ticks, rates, state).collect()), key=repr)
+    assert got == full()
+    # a late rate changes February's matches; a late January tick and a new June tick arrive
+    write(rates, "currency_2_2024-02-01-000000.csv", [head, "4;1;NOK;20.0;2024-02-01 00:00:00"], 2_000)
+    write(ticks, "ticks_2_2024-06-01_000000.json", [tick(6, "2024-01-20", 50.0), tick(7, "2024-06-15")], 2_000)
+    got = sorted(map(tuple, jobs.run_prices(spark, ticks, rates, state).collect()), key=repr)
+    assert got == full()
+    assert any(r[1] == 20.0 for r in got)
+    # a run with nothing new changes nothing
+    assert sorted(map(tuple, jobs.run_prices(spark, ticks, rates, state).collect()), key=repr) == got
+
+
+P_RATE_SCHEMA = "event_id BIGINT, currency_id INT, currency STRING, value DOUBLE, timestamp TIMESTAMP"
