@@ -82,3 +82,23 @@ def test_plans_stay_in_the_jvm_without_pair_products(spark, small, query):
     plan = query(spark, small)._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
+
+
+def _formatted_plan(df) -> str:
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
+
+
+def test_scans_read_only_needed_columns(spark, small):
+    plan = _formatted_plan(T.trips_monthly_kpis_query(spark, small))
+    assert (
+        "ReadSchema: struct<tpep_pickup_datetime:string,tpep_dropoff_datetime:string,"
+        "fare_amount:string,total_amount:string>" in plan
+    )
+    plan = _formatted_plan(V.vendor_current_query(spark, small))
+    assert "PushedFilters: [Or(IsNull(operation),Not(EqualTo(operation,TRUNCATE)))]" in plan
