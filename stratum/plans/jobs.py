@@ -129,6 +129,14 @@ def run_prices(spark: SparkSession, tick_landing: str, rate_landing: str, state:
     return read_daily_average(spark, state)
 
 
+def read_rate_history(spark: SparkSession, state: str) -> DataFrame:
+    """The rate history committed by the last successful prices run."""
+    version = _load_state(spark, paths.join(state, "prices_state.json")).get("history_version")
+    if version is None:
+        raise FileNotFoundError(f"no committed prices run under {state}")
+    return spark.read.parquet(paths.join(state, "warehouse", "prices", P.RATE_HISTORY, f"v={version}"))
+
+
 def read_daily_average(spark: SparkSession, state: str) -> DataFrame:
     path = paths.join(state, "warehouse", "prices", P.DAILY_AVG)
     return spark.read.parquet(path).select("date", "usd_nok", "avg_price_nok")
