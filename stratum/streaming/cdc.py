@@ -44,7 +44,10 @@ def maintain_vendor_table(
     """One run: apply every new vendor change file to the ``kind`` table.
 
     ``kind`` is ``history`` (type 2) or ``latest`` (type 1).  ``state`` holds
-    the change log, the checkpoint and the target.  By default all files that
+    the change log, the checkpoint and the target.  ``buckets`` sets how
+    finely keys are grouped: a batch recomputes every key of the buckets it
+    touches, so many keys and small batches call for more buckets, while
+    each bucket adds one folder per batch to the log.  By default all files that
     arrived since the last run form one batch, so a run recomputes each
     touched bucket once.  Returns the target table.
     """
