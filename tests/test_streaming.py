@@ -241,3 +241,17 @@ def test_prices_job_refreshes_changed_months_only_yet_equals_full_recompute(spar
 
 
 P_RATE_SCHEMA = "event_id BIGINT, currency_id INT, currency STRING, value DOUBLE, timestamp TIMESTAMP"
+
+
+def test_csv_landing_binds_columns_by_header_name(spark, scratch):
+    from stratum.sources.landing import read_csv_landing, read_landing
+
+    land = f"{scratch}/land"
+    write(land, "a.csv", ["x;y", "1;2"])
+    write(land, "b.csv", ["y;x;z", "20;10;30"])
+    write(land, "c.csv", ["x;y", " 5 ;"])  # blanks kept, empty field is NULL
+    df = read_csv_landing(spark, land)
+    got = sorted((r["x"], r["y"], r["z"]) for r in df.collect())
+    assert got == [(" 5 ", None, None), ("1", "2", None), ("10", "20", "30")]
+    with pytest.raises(ValueError):
+        read_landing(spark, "xml", land)
