@@ -255,3 +255,14 @@ def test_csv_landing_binds_columns_by_header_name(spark, scratch):
     assert got == [(" 5 ", None, None), ("1", "2", None), ("10", "20", "30")]
     with pytest.raises(ValueError):
         read_landing(spark, "xml", land)
+
+
+def test_widened_field_keeps_its_type(spark, scratch):
+    land = f"{scratch}/land"
+    write(land, "ticks_1_2024-01-01_000000.json", ['{"event_id":1,"lot":5}'], 1_000)
+    write(land, "ticks_2_2024-01-02_000000.json", ['{"event_id":2,"lot":"five"}'], 2_000)
+    target, ck, loc = f"{scratch}/t", f"{scratch}/ck", f"{scratch}/schema"
+    assert evolve.run_until_complete(lambda: evolve.ingest_ticks_evolving(spark, land, target, ck, loc)) == 1
+    df = evolve.evolving_result(spark, target)
+    assert dict(df.dtypes)["lot"] == "bigint"
+    assert sorted((r["event_id"], r["lot"]) for r in df.collect()) == [(1, 5), (2, None)]
