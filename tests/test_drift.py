@@ -39,3 +39,19 @@ def test_inferred_types_and_undeclared_fields(spark):
     assert types["timestamp"] == "STRING" and types["nested"] == "STRING"
     extra = sorted(map(tuple, undeclared_fields(df, ddl_names(TICK_DDL)).collect()))
     assert extra == [("a.json", "exchange"), ("a.json", "volume"), ("b.json", "nested"), ("b.json", "volume")]
+
+
+def test_inference_sample_of_first_files_and_reuse(spark, scratch):
+    from stratum.plans.landing import store_inferred_schema
+
+    lines = spark.createDataFrame(
+        [
+            ("t_1_2024-01-01_000000.json", '{"a":1}'),
+            ("t_2_2024-01-02_000000.json", '{"a":2,"b":"x"}'),
+        ],
+        "file_name string, line string",
+    )
+    first = store_inferred_schema(spark, lines, f"{scratch}/s", all_strings=False, max_files=1)
+    assert sorted(map(tuple, first.collect())) == [("a", "BIGINT")]
+    again = store_inferred_schema(spark, lines, f"{scratch}/s", all_strings=False)
+    assert sorted(map(tuple, again.collect())) == [("a", "BIGINT")]
