@@ -266,3 +266,15 @@ def test_widened_field_keeps_its_type(spark, scratch):
     df = evolve.evolving_result(spark, target)
     assert dict(df.dtypes)["lot"] == "bigint"
     assert sorted((r["event_id"], r["lot"]) for r in df.collect()) == [(1, 5), (2, None)]
+
+
+def test_command_line_runs_the_trips_job(spark, scratch):
+    from stratum.__main__ import main
+
+    land = f"{scratch}/land"
+    head = ",".join(TRIP_COLUMNS)
+    # made-up trips for the test
+    write(land, "yellow_1_2024-02-01_030000.csv", [head, "7,2024-01-01 10:00:00,2024-01-01 10:10:00,1,1.5,1,N,1,2,1,9.0,0,0.5,0,0,1,12.5,2.5"])
+    assert main(["trips-batch", "--landing", land, "--warehouse", f"{scratch}/wh"]) == 0
+    monthly = spark.read.parquet(f"{scratch}/wh/gold/monthly_taxi_kpis").collect()
+    assert [(r["trip_month"], r["total_trips"], r["avg_trip_duration"]) for r in monthly] == [("2024-01", 1, 600.0)]
