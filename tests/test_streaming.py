@@ -278,3 +278,16 @@ def test_command_line_runs_the_trips_job(spark, scratch):
     assert main(["trips-batch", "--landing", land, "--warehouse", f"{scratch}/wh"]) == 0
     monthly = spark.read.parquet(f"{scratch}/wh/gold/monthly_taxi_kpis").collect()
     assert [(r["trip_month"], r["total_trips"], r["avg_trip_duration"]) for r in monthly] == [("2024-01", 1, 600.0)]
+
+
+def test_export_queries_read_back_the_report(spark, small):
+    from stratum.plans import exports, trips
+
+    want = sorted(map(tuple, trips.trips_monthly_kpis_query(spark, small).collect()), key=repr)
+    for query in (exports.export_csv_query, exports.export_json_query, exports.export_parquet_query):
+        got = sorted(map(tuple, query(spark, small).collect()), key=repr)
+        assert [g[:2] for g in got] == [w[:2] for w in want]
+        assert all(g[2:] == pytest.approx(w[2:]) if None not in g + w else g == w for g, w in zip(got, want))
+    named = exports.export_named_query(spark, small).collect()
+    assert len(named) == 1 and named[0]["file_name"].startswith("vendors_")
+    assert named[0]["rows"] == V.vendor_current_query(spark, small).count()
