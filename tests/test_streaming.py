@@ -291,3 +291,16 @@ def test_export_queries_read_back_the_report(spark, small):
     named = exports.export_named_query(spark, small).collect()
     assert len(named) == 1 and named[0]["file_name"].startswith("vendors_")
     assert named[0]["rows"] == V.vendor_current_query(spark, small).count()
+
+
+def test_concurrent_exports_to_one_folder(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    df = spark.createDataFrame([(i, f"v{i}") for i in range(50)], "k int, v string").repartition(4)
+    folder = f"{scratch}/out"
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        done = list(pool.map(lambda n: export_file(df, folder, f"part{n}", "csv"), range(3)))
+    assert sorted(os.listdir(folder)) == ["part0.csv", "part1.csv", "part2.csv"]
+    for path in done:
+        back = spark.read.option("sep", ";").option("header", True).csv(path)
+        assert back.count() == 50
