@@ -92,7 +92,9 @@ def vendor_history_untracked(
     return hist.select(*HISTORY_COLUMNS)
 
 
-def vendor_history_by_arrival(changes: DataFrame) -> DataFrame:
+def vendor_history_by_arrival(
+    changes: DataFrame, width: int | None = 7 * 86400, hot_key_rows: int | None = HOT_KEY_ROWS
+) -> DataFrame:
     """Type 2 history ordered by the file's delivery stamp, then ``sequenceNum``.
 
     Needs ``file_name``; validity bounds are delivery stamps (TIMESTAMP).
@@ -100,7 +102,7 @@ def vendor_history_by_arrival(changes: DataFrame) -> DataFrame:
     ev = _upserts_and_deletes(changes).withColumn(
         "_ord", F.struct(file_stamp("file_name").alias("ts"), F.col(SEQ).alias("seq"))
     )
-    width = bucket_width_for(ev, [KEY], 7 * 86400)
+    width = bucket_width_for(ev, [KEY], width, hot_key_rows)
     ev = _collapsed(ev, "_ord")
     hist = scd2(
         ev,

@@ -145,3 +145,9 @@ def test_bucketed_and_plain_ordering_agree_on_delivered_feeds(spark, data_root):
     )
     rates = P.delivered_rates(spark, tables)
     assert rows_of(P.rate_history(rates, width=3600, hot_key_rows=0)) == rows_of(P.rate_history(rates, width=None))
+
+
+def test_history_by_arrival_bucketed_equals_plain(spark, data_root):
+    changes = V.delivered_changes(spark, f"{data_root}/sf0.01", with_file=True)
+    plain = rows_of(V.vendor_history_by_arrival(changes, width=None))
+    assert rows_of(V.vendor_history_by_arrival(changes, width=3 * 86400, hot_key_rows=0)) == plain

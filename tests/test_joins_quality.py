@@ -22,9 +22,9 @@ def test_interval_join_bounds(spark):
         [(1, 10.0, ts(1, 6), ts(3)), (1, 11.0, ts(3), ts(5)), (1, 12.0, ts(5), None)],
         "k2 int, v double, s timestamp, e timestamp",
     )
-    for bucket in (3600, 86400, 10 * 86400):
-        closed = interval_join(ticks, versions, "k", "k2", "t", "s", "e", "closed", bucket)
-        half = interval_join(ticks, versions, "k", "k2", "t", "s", "e", "half_open", bucket)
+    for bucket, bmax in ((3600, None), (86400, 10), (10 * 86400, None), (10 * 86400, 10)):
+        closed = interval_join(ticks, versions, "k", "k2", "t", "s", "e", "closed", bucket, bmax)
+        half = interval_join(ticks, versions, "k", "k2", "t", "s", "e", "half_open", bucket, bmax)
         c = sorted((r["id"], r["v"]) for r in closed.collect())
         h = sorted((r["id"], r["v"]) for r in half.collect())
         # the boundary tick meets both closed versions; the open version never matches closed
