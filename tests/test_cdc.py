@@ -151,3 +151,21 @@ def test_history_by_arrival_bucketed_equals_plain(spark, data_root):
     changes = V.delivered_changes(spark, f"{data_root}/sf0.01", with_file=True)
     plain = rows_of(V.vendor_history_by_arrival(changes, width=None))
     assert rows_of(V.vendor_history_by_arrival(changes, width=3 * 86400, hot_key_rows=0)) == plain
+
+
+def test_with_neighbors_bucketed_equals_plain_window(spark):
+    from stratum.operators.sequence import with_neighbors
+
+    rnd = random.Random(3)
+    for trial in range(4):
+        # one hot key, a few cold ones and a NULL key; sequence numbers unique per key
+        rows = []
+        for key, n in ((1, 200), (2, 7), (None, 5), (3, 1)):
+            for s in rnd.sample(range(10_000), n):
+                rows.append((key, s, rnd.choice(["a", "b", None])))
+        df = spark.createDataFrame(rows, "k int, s int, v string")
+        plain = with_neighbors(df, ["k"], "s", ["v"], width=None)
+        bucketed = with_neighbors(df, ["k"], "s", ["v"], width=rnd.choice([1, 50, 700, 20_000]))
+        assert rows_of(bucketed.select("k", "s", "v", "_prev", "_next")) == rows_of(
+            plain.select("k", "s", "v", "_prev", "_next")
+        ), f"trial {trial}"
