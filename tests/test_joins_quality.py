@@ -55,3 +55,11 @@ def test_policy_counts_on_unfiltered_rows(spark):
     assert c == {"id": 1, "pos": 2}
     with pytest.raises(ExpectationFailed, match="pos"):
         apply_policy(df, RulePolicy(fail={"pos": rules["pos"]}))
+
+
+def test_null_passes_gives_check_semantics(spark):
+    df = spark.createDataFrame([(1, 5.0), (None, None), (3, -1.0)], "event_id int, price double")
+    kept, counts = apply_policy(df, RulePolicy(drop={"pos": "price > 0"}, null_passes=True))
+    assert counts == {"pos": 1} and kept.count() == 2
+    kept, counts = apply_policy(df, RulePolicy(drop={"pos": "price > 0"}))
+    assert counts == {"pos": 2} and kept.count() == 1
