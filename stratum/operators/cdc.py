@@ -252,9 +252,14 @@ def apply_changes(
     sequence_bucket: int | None = None,
     expectations=None,
     hot_key_rows: int | None = HOT_KEY_ROWS,
+    tie_break: Sequence[str] = (),
 ) -> DataFrame:
     """Apply a change feed to a type 1 or type 2 table in one call.
 
+    Of several events of one key with equal sequence one survives: the
+    greatest by ``tie_break`` columns (if any), then a delete over an upsert,
+    then the greatest payload (NULL lowest).
+
     ``apply_as_deletes`` and ``apply_as_truncates`` are SQL predicates over the
     events.  Columns in ``except_column_list`` are left out of the target; the
     sequence column is always left out of a type 2 target, whose validity
@@ -284,13 +289,15 @@ def apply_changes(
             ev = ev.where(~F.col("_trunc"))
             if last is not None:
                 ev = ev.where(F.col(sequence_by) > F.lit(last))
+        if tie_break:
+            ev = collapse_ties(ev, keys, sequence_by, [*tie_break, "_del", *payload], ["_del", *payload])
         if ignore_null_updates:
             out = scd1_ignore_nulls(ev, keys, sequence_by, payload, F.col("_del"))
         else:
             out = scd1(ev, keys, sequence_by, payload, F.col("_del"))
         return out.select(*keys, *payload)
     ev = ev.where(~F.col("_trunc"))
-    ev = collapse_ties(ev, keys, sequence_by, ["_del", *payload], ["_del", *payload])
+    ev = collapse_ties(ev, keys, sequence_by, [*tie_break, "_del", *payload], ["_del", *payload])
     untracked = [c for c in payload if c in set(track_history_except_column_list)]
     tracked = [c for c in payload if c not in set(untracked)]
     hist = scd2(

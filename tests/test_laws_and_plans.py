@@ -102,3 +102,17 @@ def test_scans_read_only_needed_columns(spark, small):
     )
     plan = _formatted_plan(V.vendor_current_query(spark, small))
     assert "PushedFilters: [Or(IsNull(operation),Not(EqualTo(operation,TRUNCATE)))]" in plan
+
+
+def test_apply_changes_tie_break_column(spark):
+    rows = [
+        (1, "A", 5, "INSERT", 1, 10),
+        (1, "B", 5, "UPDATE", 1, 20),  # same sequence, later arrival wins by the tie-break column
+        (2, "C", 5, "INSERT", 1, 30),
+        (2, None, None, "DELETE", 1, 5),  # without a tie-break a delete would win this tie
+    ]
+    df = spark.createDataFrame(rows, "k int, name string, owner int, operation string, seq int, arrival int")
+    out = apply_changes(df, ["k"], "seq", except_column_list=["operation", "seq", "arrival"], tie_break=["arrival"])
+    assert sorted(map(tuple, out.collect())) == [(1, "B", 5), (2, "C", 5)]
+    plain = apply_changes(df, ["k"], "seq", except_column_list=["operation", "seq", "arrival"])
+    assert sorted(map(tuple, plain.collect())) == [(1, "B", 5)]
