@@ -253,6 +253,7 @@ def apply_changes(
     expectations=None,
     hot_key_rows: int | None = HOT_KEY_ROWS,
     tie_break: Sequence[str] = (),
+    require_valid: bool = False,
 ) -> DataFrame:
     """Apply a change feed to a type 1 or type 2 table in one call.
 
@@ -268,7 +269,9 @@ def apply_changes(
     version.  ``ignore_null_updates`` (type 1) keeps earlier values for NULLs.
     ``expectations`` (a :class:`stratum.operators.quality.RulePolicy`) is
     applied to the events first: every rule counted, fail rules raising,
-    drop rules removing events.
+    drop rules removing events.  With ``require_valid`` a NULL sequence, or a
+    NULL key outside a truncate, raises ``ValueError`` (one aggregation);
+    otherwise NULL keys form one group, as in SQL windows.
     """
     if stored_as_scd_type not in (1, 2):
         raise ValueError("stored_as_scd_type must be 1 or 2")
@@ -283,6 +286,19 @@ def apply_changes(
     skip = set(except_column_list) | set(keys) | {sequence_by}
     payload = [c for c in events.columns if c not in skip]
     ev = events.withColumns({"_del": is_del, "_trunc": is_trunc})
+    if require_valid:
+        key_null = F.lit(False)
+        for k in keys:
+            key_null = key_null | F.col(k).isNull()
+        bad = ev.agg(
+            F.count_if(F.col(sequence_by).isNull()).alias("seq"),
+            F.count_if(key_null & ~F.col("_trunc")).alias("key"),
+        ).first()
+        if bad["seq"] or bad["key"]:
+            raise ValueError(
+                f"change feed has {bad['seq']} events without a sequence and "
+                f"{bad['key']} events without a key outside a truncate"
+            )
     if stored_as_scd_type == 1:
         if apply_as_truncates:
             last = ev.where("_trunc").agg(F.max(sequence_by).alias("m")).first()["m"]

@@ -116,3 +116,13 @@ def test_apply_changes_tie_break_column(spark):
     assert sorted(map(tuple, out.collect())) == [(1, "B", 5), (2, "C", 5)]
     plain = apply_changes(df, ["k"], "seq", except_column_list=["operation", "seq", "arrival"])
     assert sorted(map(tuple, plain.collect())) == [(1, "B", 5)]
+
+
+def test_apply_changes_can_require_keys_and_sequences(spark):
+    df = spark.createDataFrame(
+        [(1, "A", "INSERT", 1), (None, None, "TRUNCATE", 2), (None, "B", "INSERT", 3)],
+        "k int, name string, operation string, sequenceNum int",
+    )
+    assert apply_changes(df, ["k"], "sequenceNum").count() == 1
+    with pytest.raises(ValueError, match="1 events without a key"):
+        apply_changes(df, ["k"], "sequenceNum", require_valid=True)
