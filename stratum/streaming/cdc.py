@@ -1,4 +1,4 @@
-"""Keep type 1 or type 2 vendor tables up to date as change files arrive.
+"""Keep type 1 or type 2 tables up to date as change files arrive.
 
 Each micro-batch of change events is appended to a change log (Parquet,
 partitioned by batch and key bucket ``pmod(xxhash64(key), buckets)``).  Then
@@ -8,14 +8,18 @@ the log, late events, ties and replays give exactly what a full rebuild over
 the same files gives, and a failed run is replayed safely: the batch rewrites
 its own log folder and recomputes the same buckets.
 
-Type 1 targets carry one marker row per touched bucket (hidden on read) so a
-bucket whose keys were all deleted is still replaced.  A truncate touches
+Targets carry one marker row per touched bucket (hidden on read) so a bucket
+whose keys were all deleted is still replaced.  For type 1 a truncate touches
 every bucket.  Only the touched bucket numbers reach the driver.
+``maintain_keyed_table`` is the general form; ``maintain_vendor_table``
+applies it to the vendor change feed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum import paths
@@ -27,60 +31,60 @@ from stratum.streaming.ingest import append_batches
 TRUNCATE_BUCKET = -1
 
 
-def _bucket(buckets: int):
-    return F.when(F.col("operation") == "TRUNCATE", F.lit(TRUNCATE_BUCKET)).otherwise(
-        F.pmod(F.xxhash64(F.col(V.KEY)), F.lit(buckets))
-    )
+def key_bucket(keys: Sequence[str], buckets: int, is_truncate: Column | None = None) -> Column:
+    """Bucket of each event's key; truncates go to their own bucket."""
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
+    if is_truncate is None:
+        return bucket
+    return F.when(F.coalesce(is_truncate, F.lit(False)), F.lit(TRUNCATE_BUCKET)).otherwise(bucket)
 
 
-def maintain_vendor_table(
-    spark: SparkSession,
-    landing: str,
+def maintain_keyed_table(
+    stream: DataFrame,
     state: str,
-    kind: str = "history",
+    keys: Sequence[str],
+    prepare: Callable[[DataFrame], DataFrame],
+    build: Callable[[DataFrame], DataFrame],
+    target_name: str,
     buckets: int = 16,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """One run: apply every new vendor change file to the ``kind`` table.
-
-    ``kind`` is ``history`` (type 2) or ``latest`` (type 1).  ``state`` holds
-    the change log, the checkpoint and the target.  ``buckets`` sets how
-    finely keys are grouped: a batch recomputes every key of the buckets it
-    touches, so many keys and small batches call for more buckets, while
-    each bucket adds one folder per batch to the log.  By default all files that
-    arrived since the last run form one batch, so a run recomputes each
-    touched bucket once.  Returns the target table.
+    is_truncate: Column | None = None,
+    truncate_resets_all: bool = False,
+) -> None:
+    """One run of an incrementally maintained table over a stream of change events.
+
+    ``prepare`` checks and types each micro-batch (it may raise to stop the
+    run before anything is written); ``build`` turns all logged events of a
+    set of key buckets into the target rows of those keys.  Events are logged
+    per batch and key bucket; the buckets a batch touches are rebuilt from the
+    whole log and replaced by dynamic partition overwrite, with one hidden
+    marker row per bucket so a bucket that became empty is replaced too.
+    With ``truncate_resets_all`` a truncate touches every bucket and every
+    rebuild also reads the logged truncates.
     """
-    if kind not in ("history", "latest"):
-        raise ValueError("kind must be 'history' or 'latest'")
     log = paths.join(state, "change_log")
-    target = paths.join(state, kind)
-    names = ddl_names(VENDOR_DDL)
+    target = paths.join(state, target_name)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        check_headers(s, batch, names, ";")
-        events = typed_by_ddl(batch, VENDOR_DDL).withColumn("key_bucket", _bucket(buckets))
+        events = prepare(batch)
+        columns = events.columns
+        events = events.withColumn("key_bucket", key_bucket(keys, buckets, is_truncate))
         events.write.mode("overwrite").partitionBy("key_bucket").parquet(paths.join(log, f"batch={batch_id}"))
         touched = {r[0] for r in events.select("key_bucket").distinct().collect()}
-        if not touched:
-            return None
-        if TRUNCATE_BUCKET in touched and kind == "latest":
+        if TRUNCATE_BUCKET in touched and truncate_resets_all:
             touched = set(range(buckets))
         touched.discard(TRUNCATE_BUCKET)
         if not touched:
             return None
-        all_events = s.read.parquet(log)
-        wanted = list(touched) + ([TRUNCATE_BUCKET] if kind == "latest" else [])
-        scope = all_events.where(F.col("key_bucket").isin(wanted)).select(*V.CHANGE_COLUMNS)
-        if kind == "history":
-            table = V.vendor_history(scope).withColumn("key_bucket", _bucket_of_key(buckets))
-            table = table.withColumn("_marker", F.lit(False))
-        else:
-            table = V.latest_vendors(scope).withColumn("key_bucket", _bucket_of_key(buckets))
-            table = table.withColumn("_marker", F.lit(False))
+        wanted = sorted(touched) + ([TRUNCATE_BUCKET] if truncate_resets_all else [])
+        scope = s.read.parquet(log).where(F.col("key_bucket").isin(wanted)).select(*columns)
+        table = build(scope).withColumns({"key_bucket": key_bucket(keys, buckets), "_marker": F.lit(False)})
         markers = s.createDataFrame([(b,) for b in sorted(touched)], "key_bucket int").select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema.fields if f.name not in ("key_bucket", "_marker")],
+            *[
+                F.lit(None).cast(f.dataType).alias(f.name)
+                for f in table.schema.fields
+                if f.name not in ("key_bucket", "_marker")
+            ],
             F.col("key_bucket").cast(table.schema["key_bucket"].dataType),
             F.lit(True).alias("_marker"),
         )
@@ -93,13 +97,53 @@ def maintain_vendor_table(
         )
         return None
 
-    stream = vendor_change_stream(spark, landing, max_files_per_trigger)
     append_batches(stream, paths.join(state, "unused"), paths.join(state, "checkpoint"), handle)
-    return read_vendor_table(spark, state, kind)
 
 
-def _bucket_of_key(buckets: int):
-    return F.pmod(F.xxhash64(F.col(V.KEY)), F.lit(buckets))
+def read_keyed_table(spark: SparkSession, state: str, target_name: str, columns: Sequence[str]) -> DataFrame:
+    """A maintained table without its bucket and marker columns."""
+    return spark.read.parquet(paths.join(state, target_name)).where(~F.col("_marker")).select(*columns)
+
+
+def maintain_vendor_table(
+    spark: SparkSession,
+    landing: str,
+    state: str,
+    kind: str = "history",
+    buckets: int = 16,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """One run: apply every new vendor change file to the ``kind`` table.
+
+    ``kind`` is ``history`` (type 2) or ``latest`` (type 1).  ``state`` holds
+    the change log, the checkpoint and the target.  ``buckets`` sets how
+    finely keys are grouped: a batch recomputes every key of the buckets it
+    touches, so many keys and small batches call for more buckets, while
+    each bucket adds one folder per batch to the log.  By default all files that
+    arrived since the last run form one batch, so a run recomputes each
+    touched bucket once.  A file with columns outside the declared schema
+    stops the run before anything of it is logged.  Returns the target table.
+    """
+    if kind not in ("history", "latest"):
+        raise ValueError("kind must be 'history' or 'latest'")
+    names = ddl_names(VENDOR_DDL)
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        check_headers(batch.sparkSession, batch, names, ";")
+        return typed_by_ddl(batch, VENDOR_DDL)
+
+    maintain_keyed_table(
+        vendor_change_stream(spark, landing, max_files_per_trigger),
+        state,
+        [V.KEY],
+        prepare,
+        V.vendor_history if kind == "history" else V.latest_vendors,
+        kind,
+        buckets,
+        is_truncate=F.col("operation") == "TRUNCATE",
+        truncate_resets_all=kind == "latest",
+    )
+    return read_vendor_table(spark, state, kind)
 
 
 def read_vendor_table(spark: SparkSession, state: str, kind: str) -> DataFrame:
