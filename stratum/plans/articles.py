@@ -85,6 +85,31 @@ MULTIMEDIA_FIELDS = [
 ]
 
 
+# The flat table's documented column order: response fields level by level
+# (top level, docs and meta, then nested objects and exploded arrays).
+FLAT_COLUMNS = [
+    "copyright_0", "status_0",
+    f"{DOC}_id_2", f"{DOC}abstract_2", f"{DOC}document_type_2", f"{DOC}lead_paragraph_2",
+    f"{DOC}news_desk_2", f"{DOC}print_page_2", f"{DOC}print_section_2", f"{DOC}pub_date_2",
+    f"{DOC}section_name_2", f"{DOC}snippet_2", f"{DOC}source_2", f"{DOC}type_of_material_2",
+    f"{DOC}uri_2", f"{DOC}web_url_2", f"{DOC}word_count_2",
+    "response_0_meta_1_hits_2", "response_0_meta_1_offset_2", "response_0_meta_1_time_2",
+    f"{DOC}byline_2_original_3", f"{DOC}byline_2_organization_3",
+    f"{DOC}headline_2_content_kicker_3", f"{DOC}headline_2_kicker_3", f"{DOC}headline_2_main_3",
+    f"{DOC}headline_2_name_3", f"{DOC}headline_2_print_headline_3", f"{DOC}headline_2_seo_3",
+    f"{DOC}headline_2_sub_3",
+    f"{DOC}multimedia_2_caption_3", f"{DOC}multimedia_2_credit_3", f"{DOC}multimedia_2_crop_name_3",
+    f"{DOC}multimedia_2_height_3", f"{DOC}multimedia_2_rank_3", f"{DOC}multimedia_2_subType_3",
+    f"{DOC}multimedia_2_subtype_3_2", f"{DOC}multimedia_2_type_3", f"{DOC}multimedia_2_url_3",
+    f"{DOC}multimedia_2_width_3",
+    f"{DOC}byline_2_person_3_firstname_4", f"{DOC}byline_2_person_3_lastname_4",
+    f"{DOC}byline_2_person_3_middlename_4", f"{DOC}byline_2_person_3_organization_4",
+    f"{DOC}byline_2_person_3_qualifier_4", f"{DOC}byline_2_person_3_rank_4",
+    f"{DOC}byline_2_person_3_role_4", f"{DOC}byline_2_person_3_title_4",
+    f"{DOC}multimedia_2_legacy_3_xlarge_4",
+]
+
+
 def iso_instant(c: Column) -> Column:
     """ISO-8601 text with '+0000', '+00:00' or 'Z' as an instant."""
     colon = F.regexp_replace(c, r"([+-][0-9]{2})([0-9]{2})$", "$1:$2")
@@ -92,7 +117,11 @@ def iso_instant(c: Column) -> Column:
 
 
 def flatten_articles(raw: DataFrame) -> DataFrame:
-    return flatten_nested(raw)
+    """Flatten the responses; documented columns come first in their order, then any others."""
+    flat = flatten_nested(raw)
+    known = [c for c in FLAT_COLUMNS if c in flat.columns]
+    rest = [c for c in flat.columns if c not in set(known)]
+    return flat.select(*[F.col(f"`{c}`") for c in known + rest])
 
 
 def fact_articles(flat: DataFrame) -> DataFrame:

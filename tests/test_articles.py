@@ -42,6 +42,8 @@ def test_articles_job_matches_joined_rows(spark, scratch):
     write_feed(land)
     out = A.run_batch(spark, land, f"{scratch}/wh")
     flat = out[A.FLAT]
+    assert flat.columns[:2] == ["copyright_0", "status_0"]
+    assert [c for c in A.FLAT_COLUMNS if c in flat.columns] == flat.columns[: len(set(A.FLAT_COLUMNS) & set(flat.columns))]
     assert "response_0_docs_1_multimedia_2_subtype_3_2" in flat.columns
     assert "response_0_docs_1_byline_2_person_3_firstname_4" in flat.columns
     # article 1: 2 persons x 3 images = 6 flat rows, delivered twice
