@@ -56,3 +56,28 @@ def test_flatten_breadth_first_order(spark, scratch):
     docs = [{"a": {"b": {"c": 1}, "d": 2}, "e": 3}]
     _, cols = _json_df(spark, docs, scratch)
     assert cols == ["e_0", "a_0_d_1", "a_0_b_1_c_2"]
+
+
+def test_unique_names_properties():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.lists(st.sampled_from(["a", "A", "a_2", "A_2", "b", "B_3", "x"]), max_size=12))
+    def check(names):
+        out = unique_names(names)
+        assert len(out) == len(names)
+        assert len({n.lower() for n in out}) == len(out)
+        seen = set()
+        for before, after in zip(names, out):
+            if before.lower() not in seen:
+                assert after == before
+            seen.add(before.lower())
+
+    check()
+
+
+def test_flatten_sanitizes_top_level_struct_names(spark, scratch):
+    docs = [{"a b": {"c-d": 1, "e.f": {"g": "x"}}, "h/i": 2}]
+    _, cols = _json_df(spark, docs, scratch)
+    assert cols == ["h_i_0", "a_b_0_cd_1", "a_b_0_e_f_1_g_2"]
