@@ -23,6 +23,9 @@ from stratum import paths
 from stratum.sources.landing import all_string_schema
 
 
+STREAM_FORMATS = ("csv", "json", "text", "parquet", "orc", "binaryFile")
+
+
 def read_stream(
     spark: SparkSession,
     fmt: str,
@@ -33,10 +36,12 @@ def read_stream(
 ) -> DataFrame:
     """A streaming DataFrame over new files of ``folder``.
 
-    ``fmt`` is ``csv``, ``json``, ``text``, ``parquet`` or ``orc``; any other
-    name raises ``ValueError``.  Avro and XML need connectors outside Spark's core.
+    ``fmt`` is ``csv``, ``json``, ``text``, ``parquet``, ``orc`` or
+    ``binaryFile`` (path, modificationTime, length, content per file); any
+    other name raises ``ValueError``.  Avro and XML need connectors outside
+    Spark's core.
     """
-    if fmt not in ("csv", "json", "text", "parquet", "orc"):
+    if fmt not in STREAM_FORMATS:
         raise ValueError(f"unsupported stream format {fmt!r}")
     r = spark.readStream.format(fmt)
     if schema is not None:

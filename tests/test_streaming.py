@@ -304,3 +304,20 @@ def test_concurrent_exports_to_one_folder(spark, scratch):
     for path in done:
         back = spark.read.option("sep", ";").option("header", True).csv(path)
         assert back.count() == 50
+
+
+def test_streams_of_columnar_and_binary_files(spark, scratch):
+    from stratum.streaming.ingest import append_files, read_stream
+
+    df = spark.createDataFrame([(1, "a"), (2, None)], "k int, v string")
+    for fmt in ("parquet", "orc"):
+        df.write.format(fmt).save(f"{scratch}/in-{fmt}")
+        out = append_files(read_stream(spark, fmt, f"{scratch}/in-{fmt}", df.schema), f"{scratch}/out-{fmt}", f"{scratch}/ck-{fmt}")
+        assert sorted(map(tuple, out.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+    write(f"{scratch}/bin", "a.bin", ["æøå"])
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    files = append_files(read_stream(spark, "binaryFile", f"{scratch}/bin", schema), f"{scratch}/out-bin", f"{scratch}/ck-bin")
+    row = files.collect()[0]
+    assert bytes(row["content"]).decode("utf-8") == "æøå\n" and row["length"] == len(row["content"])
+    with pytest.raises(ValueError):
+        read_stream(spark, "avro", f"{scratch}/bin")
