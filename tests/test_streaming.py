@@ -321,3 +321,11 @@ def test_streams_of_columnar_and_binary_files(spark, scratch):
     assert bytes(row["content"]).decode("utf-8") == "æøå\n" and row["length"] == len(row["content"])
     with pytest.raises(ValueError):
         read_stream(spark, "avro", f"{scratch}/bin")
+
+
+def test_export_in_parallel_parts(spark, scratch):
+    df = spark.createDataFrame([(i,) for i in range(100)], "k int").repartition(3)
+    done = export_file(df, f"{scratch}/parts", "big", "json", compress=True, single_file=False)
+    names = sorted(os.listdir(f"{scratch}/parts"))
+    assert names == ["big_part00000.json.gz", "big_part00001.json.gz", "big_part00002.json.gz"] and len(done) == 3
+    assert spark.read.json(f"{scratch}/parts").count() == 100
