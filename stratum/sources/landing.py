@@ -116,3 +116,20 @@ def with_file_columns(df: DataFrame) -> DataFrame:
 
 def all_string_schema(names: list[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
+
+
+def landing_schema(spark: SparkSession, fmt: str, folder: str, all_strings: bool = True, delimiter: str = ";"):
+    """The schema a landing folder implies.
+
+    Text formats give text leaves (JSON leaves are typed with
+    ``all_strings=False``); Parquet and ORC merge the schemas of their files.
+    """
+    if fmt == "csv":
+        return read_csv_landing(spark, folder, delimiter, True).schema
+    if fmt == "json":
+        return spark.read.option("primitivesAsString", all_strings).json(folder).schema
+    if fmt == "text":
+        return read_text_landing(spark, folder).schema
+    if fmt in ("parquet", "orc"):
+        return spark.read.option("mergeSchema", True).format(fmt).load(folder).schema
+    raise ValueError(f"unknown landing format {fmt!r}")

@@ -329,3 +329,16 @@ def test_export_in_parallel_parts(spark, scratch):
     names = sorted(os.listdir(f"{scratch}/parts"))
     assert names == ["big_part00000.json.gz", "big_part00001.json.gz", "big_part00002.json.gz"] and len(done) == 3
     assert spark.read.json(f"{scratch}/parts").count() == 100
+
+
+def test_landing_schema_by_format(spark, scratch):
+    from stratum.sources.landing import landing_schema
+
+    write(f"{scratch}/j", "a.json", ['{"a":1,"b":{"c":2.5}}'])
+    assert landing_schema(spark, "json", f"{scratch}/j").simpleString() == "struct<a:string,b:struct<c:string>>"
+    assert landing_schema(spark, "json", f"{scratch}/j", all_strings=False).simpleString() == (
+        "struct<a:bigint,b:struct<c:double>>"
+    )
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{scratch}/p/part=1")
+    spark.createDataFrame([("y",)], "y string").write.parquet(f"{scratch}/p/part=2")
+    assert sorted(landing_schema(spark, "parquet", f"{scratch}/p").fieldNames()) == ["part", "x", "y"]
