@@ -63,3 +63,24 @@ def test_null_passes_gives_check_semantics(spark):
     assert counts == {"pos": 1} and kept.count() == 2
     kept, counts = apply_policy(df, RulePolicy(drop={"pos": "price > 0"}))
     assert counts == {"pos": 2} and kept.count() == 1
+
+
+def test_observe_rules_counts_during_an_action(spark):
+    from stratum.operators.quality import observe_rules
+
+    df = spark.createDataFrame([(1, 5.0), (None, 2.0), (3, None)], "event_id int, price double")
+    observed, obs = observe_rules(df, "ticks", {"id": "event_id IS NOT NULL", "pos": "price > 0"})
+    assert observed.count() == 3
+    assert obs.get == {"rows": 3, "id": 1, "pos": 1}
+
+
+def test_share_view_and_keyed_join(spark):
+    from stratum.operators.joins import keyed_left_join
+    from stratum.sinks.tables import share_view
+
+    facts = spark.createDataFrame([("12",), ("12.0",), ("x",), (None,)], "VendorID string")
+    dim = share_view(spark.createDataFrame([(12, 7)], "VendorID int, ownerID int"), "current_owners")
+    assert spark.table("current_owners").count() == 1
+    for bmax in (None, 10):
+        got = sorted(keyed_left_join(facts, dim, "VendorID", "VendorID", key_as_int=True, broadcast_max_rows=bmax).collect(), key=repr)
+        assert [tuple(r) for r in got] == sorted([("12", 7), ("12.0", 7), ("x", None), (None, None)], key=repr)
