@@ -342,3 +342,15 @@ def test_landing_schema_by_format(spark, scratch):
     spark.createDataFrame([(1,)], "x int").write.parquet(f"{scratch}/p/part=1")
     spark.createDataFrame([("y",)], "y string").write.parquet(f"{scratch}/p/part=2")
     assert sorted(landing_schema(spark, "parquet", f"{scratch}/p").fieldNames()) == ["part", "x", "y"]
+
+
+def test_rows_carry_their_file_and_delivery_stamp(spark, scratch):
+    import datetime as dt
+
+    from stratum.sources.landing import read_text_landing, with_file_columns
+
+    write(f"{scratch}/t", "feed_1_2024-03-05_061500.txt", ["one", "two"])
+    rows = with_file_columns(read_text_landing(spark, f"{scratch}/t")).collect()
+    assert {(r["file_name"], r["file_ts"]) for r in rows} == {
+        ("feed_1_2024-03-05_061500.txt", dt.datetime(2024, 3, 5, 6, 15))
+    }
