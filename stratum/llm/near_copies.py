@@ -73,9 +73,11 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     return joined.mapInArrow(compare, "a long, b long")
 
 
-def likely_pairs(members: DataFrame, least: float) -> DataFrame:
+def likely_pairs(members: DataFrame, least: float, best: bool) -> DataFrame:
     """Pairs ``a, b`` of one band but different groups whose signatures agree in at least ``least`` of the slots.
 
+    With ``best``, only the likeliest partner in each other group.
+
     ``members`` has ``band, n`` (members of the band), ``id, group, slots``.  Large bands
     are cut into chunks, and every pair of chunks is a task's work of bounded size.
     """
@@ -93,8 +95,12 @@ def likely_pairs(members: DataFrame, least: float) -> DataFrame:
         table_ = np.frombuffer(b"".join(slots), np.uint8).reshape(len(ids), -1)
         # All but the largest group are compared with every row.
         for i in np.flatnonzero(place != size.argmax()):
-            alike = (table_ == table_[i]).mean(1) >= least
-            found = ids[alike & (groups != groups[i])]
+            share = (table_ == table_[i]).mean(1)
+            alike = np.flatnonzero((share >= least) & (place != place[i]))
+            if best:
+                alike = alike[np.lexsort((-share[alike], place[alike]))]
+                alike = alike[np.unique(place[alike], return_index=True)[1]]
+            found = ids[alike]
             yield np.minimum(found, ids[i]), np.maximum(found, ids[i])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,14 +158,18 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
     links = stored(verified(pairs, texts, width, percent))
     groups = components(links)
 
-    # Compare what is still apart in the bands that hold several groups.
-    grouped = shared.filter("n > 2").join(groups, "id", "left").select(
-        "band", "n", "id", F.coalesce("component_id", "id").alias("group")
-    )
-    mixed = grouped.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).filter("least < most")
-    apart = grouped.join(mixed, "band", "left_semi").join(first.select(F.col("doc_id").alias("id"), "slots"), "id")
-    more = likely_pairs(apart, percent / 100 - MARGIN).join(pairs, ["a", "b"], "left_anti")
-    groups = components(links.union(verified(more, texts, width, percent)))
+    # Compare what is still apart in the bands that hold several groups: first the likeliest
+    # partners, which joins most groups that belong together, then all that are left.
+    slots = first.select(F.col("doc_id").alias("id"), "slots")
+    for best in (True, False):
+        grouped = shared.filter("n > 2").join(groups, "id", "left").select(
+            "band", "n", "id", F.coalesce("component_id", "id").alias("group")
+        )
+        ends = grouped.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+        apart = grouped.join(ends.filter("least < most"), "band", "left_semi").join(slots, "id")
+        more = likely_pairs(apart, percent / 100 - MARGIN, best).join(pairs, ["a", "b"], "left_anti")
+        links = stored(links.union(verified(more, texts, width, percent)))
+        groups = components(links)
 
     nodes = equal.join(groups, "id", "left").select("digest", F.coalesce("component_id", "id").alias("component_id"))
     return sketched.join(nodes, "digest", "left").select(
