@@ -25,6 +25,8 @@ from stratum.llm.superminhash import band_keys, shingle_set, signature, similari
 SLOTS, BAND = 128, 4
 # A signature's estimate is below the true similarity by more than this once in 100,000 times.
 MARGIN = 0.16
+# Pairs of different groups that pass this are estimated again with so many more slots.
+WIDE, WIDE_MARGIN = 1024, 0.06
 # Members of one band that one task compares with each other.
 CHUNK = 2048
 
@@ -73,53 +75,64 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     return joined.mapInArrow(compare, "a long, b long")
 
 
-def likely_pairs(members: DataFrame, least: float, best: bool) -> DataFrame:
-    """Pairs ``a, b`` of one band but different groups whose signatures agree in at least ``least`` of the slots.
+def wide_signatures(texts: DataFrame, width: int) -> DataFrame:
+    """``id`` and a signature of :data:`WIDE` slots at a byte a slot."""
 
-    With ``best``, only the likeliest partner in each other group.
+    def sketch(found: list[str]) -> dict:
+        return {"wide": [signature(shingle_set(t, width), WIDE).astype(np.uint8).tobytes() for t in found]}
 
-    ``members`` has ``band, n`` (members of the band), ``id, group, slots``.  Large bands
-    are cut into chunks, and every pair of chunks is a task's work of bounded size.
+    return by_batch(texts, sketch, "wide binary", ["text"], ["id"])
+
+
+def likely_pairs(members: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a, b`` of one band but different groups that may reach the similarity ``least``.
+
+    ``members`` has ``band``, its ``number`` and size ``n``, and ``id, group, slots, wide``.
+    Large bands are cut into chunks, and every pair of chunks is a task's work of bounded size.
     """
     chunks = F.ceil(F.col("n") / CHUNK).cast("int")
     dealt = (
         members.withColumn("own", F.pmod(F.xxhash64("id"), chunks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
-        .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "group", "slots")
+        .select(
+            "band",
+            F.least("own", "other").alias("low"),
+            F.greatest("own", "other").alias("high"),
+            *("number", "id", "group", "slots", "wide"),
+        )
     )
 
-    def pairs_of(ids: np.ndarray, groups: np.ndarray, slots: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def pairs_of(number: int, ids: np.ndarray, groups: np.ndarray, slots: np.ndarray, wide: np.ndarray):
         names, place, size = np.unique(groups, return_inverse=True, return_counts=True)
-        if len(names) < 2:
-            return
-        table_ = np.frombuffer(b"".join(slots), np.uint8).reshape(len(ids), -1)
-        # All but the largest group are compared with every row.
-        for i in np.flatnonzero(place != size.argmax()):
-            share = (table_ == table_[i]).mean(1)
-            alike = np.flatnonzero((share >= least) & (place != place[i]))
-            if best:
-                alike = alike[np.lexsort((-share[alike], place[alike]))]
-                alike = alike[np.unique(place[alike], return_index=True)[1]]
-            found = ids[alike]
-            yield np.minimum(found, ids[i]), np.maximum(found, ids[i])
+        bands = slots.view(np.uint32)  # BAND slots of a byte each
+        done = np.zeros(len(ids), bool)
+        # All but the largest group are compared with every row that is not done.
+        for i in np.flatnonzero(place != size.argmax()) if len(names) > 1 else []:
+            done[i] = True
+            alike = np.flatnonzero(~done & (place != place[i]) & ((slots == slots[i]).mean(1) >= least - MARGIN))
+            # A pair belongs to the first band that it shares.
+            alike = alike[(bands[alike] == bands[i]).argmax(1) == number]
+            alike = alike[(wide[alike] == wide[i]).mean(1) >= least - WIDE_MARGIN]
+            yield np.minimum(ids[alike], ids[i]), np.maximum(ids[alike], ids[i])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, rows = None, []  # rows come sorted by band and chunks
 
         def batch_of(rows: list) -> Iterator[pa.RecordBatch]:
-            ids, groups, slots = zip(*rows, strict=True)
-            found = list(pairs_of(np.array(ids), np.array(groups), list(slots)))
+            number, ids, groups, slots, wide = zip(*rows, strict=True)
+            tables = (np.frombuffer(b"".join(x), np.uint8).reshape(len(ids), -1) for x in (slots, wide))
+            found = list(pairs_of(number[0], np.array(ids), np.array(groups), *tables))
             if found:
                 columns = [pa.array(np.concatenate(c)) for c in zip(*found, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, ["a", "b"])
 
         for batch in batches:
-            for *now, id_, group, slots in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if now != key:
+            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (now := row[:3]) != key:
                     if len(rows) > 2:  # pairs alone in their band have been compared
                         yield from batch_of(rows)
                     key, rows = now, []
-                rows.append((id_, group, slots))
+                rows.append(row[3:])
         if len(rows) > 2:
             yield from batch_of(rows)
 
@@ -147,7 +160,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
     linkable = sketched.filter("doc_id is not null and digest is not null")
     equal = stored(linkable.groupBy("digest").agg(F.min("doc_id").alias("id")))
     first = linkable.join(equal, (linkable.doc_id == equal.id) & (linkable.digest == equal.digest), "left_semi")
-    members = first.select(F.col("doc_id").alias("id"), F.explode("bands").alias("band"))
+    members = first.select(F.col("doc_id").alias("id"), F.posexplode("bands").alias("number", "band"))
     bands = members.groupBy("band").agg(F.min("id").alias("low"), F.count("*").alias("n")).filter("n > 1")
     shared = stored(members.join(bands, "band"))
 
@@ -158,18 +171,17 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
     links = stored(verified(pairs, texts, width, percent))
     groups = components(links)
 
-    # Compare what is still apart in the bands that hold several groups: first the likeliest
-    # partners, which joins most groups that belong together, then all that are left.
+    # Compare what is still apart in the bands that hold several groups.
+    grouped = shared.filter("n > 2").join(groups, "id", "left").select(
+        "band", "number", "n", "id", F.coalesce("component_id", "id").alias("group")
+    )
+    ends = grouped.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+    apart = stored(grouped.join(ends.filter("least < most"), "band", "left_semi"))
     slots = first.select(F.col("doc_id").alias("id"), "slots")
-    for best in (True, False):
-        grouped = shared.filter("n > 2").join(groups, "id", "left").select(
-            "band", "n", "id", F.coalesce("component_id", "id").alias("group")
-        )
-        ends = grouped.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most"))
-        apart = grouped.join(ends.filter("least < most"), "band", "left_semi").join(slots, "id")
-        more = likely_pairs(apart, percent / 100 - MARGIN, best).join(pairs, ["a", "b"], "left_anti")
-        links = stored(links.union(verified(more, texts, width, percent)))
-        groups = components(links)
+    wide = wide_signatures(texts.join(apart.select("id").distinct(), "id", "left_semi"), width)
+    likely = likely_pairs(apart.join(slots, "id").join(wide, "id"), percent / 100)
+    more = stored(likely.join(pairs, ["a", "b"], "left_anti"))
+    groups = components(links.union(verified(more, texts, width, percent)))
 
     nodes = equal.join(groups, "id", "left").select("digest", F.coalesce("component_id", "id").alias("component_id"))
     return sketched.join(nodes, "digest", "left").select(
