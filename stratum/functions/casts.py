@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 _INT_TEXT = r"^[+-]?[0-9]+$"
 _DECIMAL_INT_PART = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
-# A timestamp written 'YYYY-MM-DD HH:MM:SS' with optional fraction.
+# A timestamp written 'YYYY-MM-DD HH:MM:SS' with optional fraction, and with a time zone.
 _TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+_ZONED_TEXT = _TS_TEXT[:-1] + r"(Z|[+-][0-9]{2}:?[0-9]{2})?$"
 
 
 def _col(c) -> Column:
@@ -32,6 +33,11 @@ def lenient_int(c) -> Column:
     return _try_cast(part, "int")
 
 
+def whole_number(c) -> Column:
+    """INT from text that is a whole number, with or without a zero fraction; anything else NULL."""
+    return _try_cast(F.regexp_extract(F.trim(_col(c)), r"^([+-]?[0-9]+)(\.0*)?$", 1), "int")
+
+
 def lenient_float(c) -> Column:
     """32-bit float from text; text that is not a number gives NULL."""
     return _try_cast(_col(c), "float")
@@ -57,15 +63,17 @@ def strict_double(c) -> Column:
 
 
 def utc_timestamp(c) -> Column:
-    """'YYYY-MM-DD HH:MM:SS' text as a UTC instant; impossible dates give NULL.
+    """'YYYY-MM-DD HH:MM:SS' text as a UTC instant, a zone suffix allowed.
 
+    Impossible dates and partial texts such as '10:30' or '2024' give NULL.
     The session time zone must be UTC (see ``stratum.session``).
     """
-    return _try_cast(_col(c), "timestamp")
+    c = _col(c)
+    return F.when(c.rlike(_ZONED_TEXT), _try_cast(c, "timestamp"))
 
 
 def strict_timestamp(c) -> Column:
-    """As :func:`utc_timestamp`, but only for text shaped like a timestamp."""
+    """As :func:`utc_timestamp`, but without a zone suffix."""
     c = _col(c)
     return F.when(c.rlike(_TS_TEXT), _try_cast(c, "timestamp"))
 

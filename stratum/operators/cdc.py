@@ -136,30 +136,6 @@ def scd1_ignore_nulls(
     return g.where(~F.col("_last.d")).select(*keys, *outs)
 
 
-# A key with at most this many events is ordered by one task; busier keys are
-# split into sequence buckets.
-HOT_KEY_ROWS = 1_000_000
-
-
-def largest_key_rows(events: DataFrame, keys: Sequence[str]) -> int:
-    """Row count of the busiest key (one aggregation; a single number reaches the driver)."""
-    top = events.groupBy(*keys).count().agg(F.max("count").alias("m")).first()["m"]
-    return int(top or 0)
-
-
-def bucket_width_for(
-    raw_events: DataFrame, keys: Sequence[str], width: int | None, hot_key_rows: int | None = HOT_KEY_ROWS
-) -> int | None:
-    """``width`` when some key of the raw feed has more than ``hot_key_rows`` events, else ``None``.
-
-    Counting the raw feed (before ties collapse) bounds the collapsed counts
-    from above and avoids computing the collapse twice.
-    """
-    if width is None or hot_key_rows is None:
-        return width
-    return width if largest_key_rows(raw_events, keys) > hot_key_rows else None
-
-
 def scd2(
     events: DataFrame,
     keys: Sequence[str],
@@ -169,19 +145,15 @@ def scd2(
     untracked: Sequence[str] = (),
     width: int | None = None,
     numeric_sequence: Column | None = None,
-    hot_key_rows: int | None = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Type 2 history from events that are already one per (key, sequence).
 
     Returns ``keys``, ``tracked``, ``untracked``, ``__START_AT`` and
     ``__END_AT`` (both of the sequence's type).  ``width`` buckets the
     sequence for :func:`with_neighbors`; ``numeric_sequence`` maps a
-    timestamp sequence to numbers for that bucketing.  Bucketing is used only
-    when the busiest key has more than ``hot_key_rows`` events (``None``
-    always buckets); otherwise each key is ordered by one task.
+    timestamp sequence to numbers for that bucketing.  Without ``width``
+    each key is ordered by one task.
     """
-    if width is not None and hot_key_rows is not None and largest_key_rows(events, keys) <= hot_key_rows:
-        width = None
     deleted = is_delete if is_delete is not None else F.lit(False)
     vals = [*tracked, *untracked]
     ev = events.withColumn("_del", deleted)
@@ -251,7 +223,6 @@ def apply_changes(
     stored_as_scd_type: int = 1,
     sequence_bucket: int | None = None,
     expectations=None,
-    hot_key_rows: int | None = HOT_KEY_ROWS,
     tie_break: Sequence[str] = (),
     require_valid: bool = False,
 ) -> DataFrame:
@@ -275,8 +246,6 @@ def apply_changes(
     """
     if stored_as_scd_type not in (1, 2):
         raise ValueError("stored_as_scd_type must be 1 or 2")
-    if stored_as_scd_type == 2:
-        sequence_bucket = bucket_width_for(events, keys, sequence_bucket, hot_key_rows)
     if expectations is not None:
         from stratum.operators.quality import apply_policy
 
@@ -324,6 +293,5 @@ def apply_changes(
         is_delete=F.col("_del"),
         untracked=untracked,
         width=sequence_bucket,
-        hot_key_rows=None,
     )
     return hist.select(*keys, *payload, START, END)

@@ -9,23 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratum.functions.casts import lenient_int
-
-# Largest row count of a side that is broadcast; beyond it the join shuffles.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it has at most ``max_rows`` rows.
-
-    The count runs one small job; a side over the bound (or ``max_rows=None``)
-    is left to a shuffle join, where adaptive execution still splits skew.
-    """
-    if max_rows is None:
-        return df
-    probe = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if probe <= max_rows else df
-
+from stratum.functions.casts import whole_number
 
 def interval_join(
     left: DataFrame,
@@ -37,7 +21,6 @@ def interval_join(
     end: str = "__END_AT",
     bounds: str = "closed",
     bucket_seconds: int = 86400,
-    broadcast_max_rows: int | None = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left outer join of rows to the versions valid at their time.
 
@@ -52,8 +35,8 @@ def interval_join(
     exactly one bucket, so no match is duplicated, and a popular key spreads
     over its buckets.  Open-ended versions are clipped at the last bucket that
     holds a row.  The exploded side grows with versions and the covered time
-    span, not with the rows; it is broadcast only when a count shows at most
-    ``broadcast_max_rows`` rows, else both sides shuffle on ``(key, bucket)``.
+    span, not with the rows; Spark broadcasts it below its size limit, else both
+    sides shuffle on ``(key, bucket)``.
     """
     if bounds not in ("closed", "half_open"):
         raise ValueError(f"bounds must be 'closed' or 'half_open', not {bounds!r}")
@@ -73,7 +56,6 @@ def interval_join(
     ver = ver.withColumn("_ib", F.explode(F.sequence(s_b, F.greatest(s_b, e_b)))).withColumnRenamed(
         right_key, "_ik"
     )
-    ver = broadcast_if_small(ver, broadcast_max_rows)
     cond = (F.col(left_key) == F.col("_ik")) & (lb["_ib"] == ver["_ib"]) & (F.col(start) <= t)
     if bounds == "closed":
         cond = cond & (F.col(end) >= t)
@@ -89,19 +71,18 @@ def keyed_left_join(
     fact_key: str,
     dim_key: str,
     key_as_int: bool = False,
-    broadcast_max_rows: int | None = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left join on one key; with ``key_as_int`` the fact's text key is read as a
-    number first (``'12'`` and ``'12.0'`` both meet 12; other text meets nothing).
+    whole number first (``'12'`` and ``'12.0'`` both meet 12; ``'12.5'`` and other
+    text meet nothing).
 
-    The fact keeps its own key column.  The dimension is broadcast when a
-    count proves it small, so the fact is not shuffled and a busy key costs
-    nothing extra; otherwise both sides shuffle and adaptive execution splits
+    The fact keeps its own key column.  Spark broadcasts a dimension below its
+    size limit; otherwise both sides shuffle and adaptive execution splits
     skewed keys.
     """
-    k = lenient_int(F.col(fact_key)) if key_as_int else F.col(fact_key)
+    k = whole_number(F.col(fact_key)) if key_as_int else F.col(fact_key)
     f = facts.withColumn("_jk", k)
-    d = broadcast_if_small(dim.withColumnRenamed(dim_key, "_dk"), broadcast_max_rows)
+    d = dim.withColumnRenamed(dim_key, "_dk")
     return f.join(d, F.col("_jk") == F.col("_dk"), "left").drop("_jk", "_dk")
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratum.functions import day_label, month_label
 from stratum.operators.joins import fanout_weights, weighted_star_aggregate
@@ -94,7 +95,7 @@ FLAT_COLUMNS = [
     f"{DOC}section_name_2", f"{DOC}snippet_2", f"{DOC}source_2", f"{DOC}type_of_material_2",
     f"{DOC}uri_2", f"{DOC}web_url_2", f"{DOC}word_count_2",
     "response_0_meta_1_hits_2", "response_0_meta_1_offset_2", "response_0_meta_1_time_2",
-    f"{DOC}byline_2_original_3", f"{DOC}byline_2_organization_3",
+    f"{DOC}byline_2_organization_3", f"{DOC}byline_2_original_3",
     f"{DOC}headline_2_content_kicker_3", f"{DOC}headline_2_kicker_3", f"{DOC}headline_2_main_3",
     f"{DOC}headline_2_name_3", f"{DOC}headline_2_print_headline_3", f"{DOC}headline_2_seo_3",
     f"{DOC}headline_2_sub_3",
@@ -110,6 +111,26 @@ FLAT_COLUMNS = [
 ]
 
 
+def response_type() -> T.StructType:
+    """The documented structure of one response."""
+    text = lambda names: [T.StructField(n, T.StringType()) for n in names.split()]
+    whole = lambda names: [T.StructField(n, T.LongType()) for n in names.split()]
+    part = lambda name, fields: T.StructField(name, T.StructType(fields))
+    many = lambda name, fields: T.StructField(name, T.ArrayType(T.StructType(fields)))
+    person = text("firstname lastname middlename organization qualifier role title") + whole("rank")
+    image = text("caption credit crop_name subType subtype type url") + whole("height rank width")
+    doc = [
+        *text("_id abstract document_type lead_paragraph news_desk print_page print_section pub_date"),
+        *text("section_name snippet source type_of_material uri web_url"),
+        *whole("word_count"),
+        part("byline", [*text("organization original"), many("person", person)]),
+        part("headline", text("content_kicker kicker main name print_headline seo sub")),
+        many("multimedia", [*image, part("legacy", text("xlarge"))]),
+    ]
+    response = [many("docs", doc), part("meta", whole("hits offset time"))]
+    return T.StructType([*text("copyright status"), part("response", response)])
+
+
 def iso_instant(c: Column) -> Column:
     """ISO-8601 text with '+0000', '+00:00' or 'Z' as an instant."""
     colon = F.regexp_replace(c, r"([+-][0-9]{2})([0-9]{2})$", "$1:$2")
@@ -227,8 +248,11 @@ def daily_kpis_by_article(fact: DataFrame) -> DataFrame:
 
 
 def read_articles(spark: SparkSession, landing: str, schema_location: str | None = None) -> DataFrame:
-    """Article JSON files with case-sensitive field names, flattened."""
-    return flatten_articles(read_json_landing(spark, landing, True, schema_location))
+    """Article JSON files with case-sensitive field names, flattened.
+
+    The documented columns are always there, even if a delivery has no authors or images.
+    """
+    return flatten_articles(read_json_landing(spark, landing, True, schema_location, response_type()))
 
 
 def run_batch(

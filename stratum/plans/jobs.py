@@ -125,6 +125,8 @@ def run_prices(spark: SparkSession, tick_landing: str, rate_landing: str, state:
             .partitionBy("month")
             .parquet(daily_path)
         )
+    elif not paths.exists(spark, daily_path):  # rates came first
+        spark.createDataFrame([], P.DAILY_AVG_DDL + ", month STRING").write.parquet(daily_path)
     paths.write_text(spark, state_file, json.dumps({"history_version": version, "last_batch": last_batch}))
     return read_daily_average(spark, state)
 
@@ -154,7 +156,9 @@ def run_vendor_trips(spark: SparkSession, trip_landing: str, vendor_landing: str
     use_pipeline_conf(spark)
     wh = paths.join(state, "warehouse")
     bronze = _tb(state, "bronze_taxi_trips")
-    trips = ingest_trips(spark, trip_landing, bronze, _ck(state, "bronze_taxi_trips"))
+    trips = ingest_trips(
+        spark, trip_landing, bronze, _ck(state, "bronze_taxi_trips"), copy_target=_tb(state, "silver_taxi_trips")
+    )
     partials = fold_new_rows(
         spark, bronze, trips.schema, V.trip_partials, _tb(state, "trip_partials"), _ck(state, "trip_partials")
     )

@@ -30,40 +30,21 @@ def filename_timestamp_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery_stamps(names)
 
 
-def first_files(lines: DataFrame, max_files: int, file_col: str = "file_name") -> DataFrame:
-    """Lines of the first ``max_files`` files in delivery order (stamp, then name).
-
-    Only the chosen file names (at most ``max_files``) reach the driver.
-    """
-    names = (
-        lines.select(file_col)
-        .distinct()
-        .orderBy(file_stamp(file_col).asc_nulls_last(), file_col)
-        .limit(max_files)
-        .collect()
-    )
-    return lines.where(lines[file_col].isin([r[0] for r in names]))
-
-
 def store_inferred_schema(
     spark: SparkSession,
     lines: DataFrame,
     location: str,
     all_strings: bool,
     line_col: str = "line",
-    max_files: int | None = None,
 ) -> DataFrame:
     """Infer the schema of JSON lines once and keep it at ``location``.
 
-    With ``max_files`` only the first files in delivery order are sampled,
-    which bounds the cost of inference over a large landing folder.  A
+    All lines count, so a field that only later files carry is found.  A
     schema already stored there is reused unchanged.  Returns
     ``column_name``, ``data_type`` rows of the stored schema.
     """
     path = paths.join(location, "schema.json")
     text = paths.read_text(spark, path)
-    if max_files is not None:
-        lines = first_files(lines, max_files)
     if text is None:
         if all_strings:
             rows = [(r[0], "STRING") for r in field_names(lines, line_col).collect()]

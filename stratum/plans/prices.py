@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions import convert_amount
-from stratum.operators.cdc import END, HOT_KEY_ROWS, START, bucket_width_for, collapse_ties, scd2
+from stratum.operators.cdc import END, START, collapse_ties, scd2
 from stratum.operators.joins import interval_join
 from stratum.operators.quality import RulePolicy, apply_policy, violation_counts
 from stratum.plans.common import feed_table
+from stratum.sinks.tables import save_table
 from stratum.sources.schemas import TICK_DDL, ddl_names
 
 TICK_COLUMNS = ddl_names(TICK_DDL)
@@ -28,6 +29,8 @@ RAW_RATES = "raw_currency"
 RATE_HISTORY = "raw_currency_scd2"
 CLEAN_RATES = "cleansed_currency"
 DAILY_AVG = "stock_price_nok_daily_avg"
+DROPPED = "dropped_ticks_by_rule"
+DAILY_AVG_DDL = "date DATE, usd_nok DOUBLE, avg_price_nok DOUBLE"
 
 # The two warn rules on raw ticks: name -> SQL predicate.
 TICK_RULES = {
@@ -57,7 +60,7 @@ def clean_ticks(raw: DataFrame) -> DataFrame:
 
 
 def rate_history(
-    rates: DataFrame, width: int | None = RATE_BUCKET_SECONDS, hot_key_rows: int | None = HOT_KEY_ROWS
+    rates: DataFrame, width: int | None = RATE_BUCKET_SECONDS
 ) -> DataFrame:
     """Type 2 rate history per ``currency_id`` sequenced by ``timestamp``.
 
@@ -65,7 +68,6 @@ def rate_history(
     ``event_id``; every surviving event opens a version that the next one closes.
     """
     ev = rates.where(F.col("currency_id").isNotNull() & F.col("timestamp").isNotNull())
-    width = bucket_width_for(ev, ["currency_id"], width, hot_key_rows)
     ev = collapse_ties(ev, ["currency_id"], "timestamp", ["event_id", "currency", "value"], ["event_id", "currency", "value"])
     hist = scd2(
         ev,
@@ -74,7 +76,6 @@ def rate_history(
         ["event_id", "currency", "value"],
         width=width,
         numeric_sequence=F.unix_seconds("timestamp"),
-        hot_key_rows=None,
     )
     return hist.select(
         "event_id", "currency_id", "currency", "value", F.col(START).alias("timestamp"), START, END
@@ -123,19 +124,23 @@ def delivered_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prices_clean_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_ticks(delivered_ticks(spark, tables_dir))
+    """The cleansed ticks, stored as a table."""
+    return save_table(clean_ticks(delivered_ticks(spark, tables_dir)), f"prices.{CLEAN_TICKS}")
 
 
 def rate_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rate_history(delivered_rates(spark, tables_dir))
+    """The rate history, stored as a table with an unchanged copy for reports."""
+    history = save_table(rate_history(delivered_rates(spark, tables_dir)), f"prices.{RATE_HISTORY}")
+    return save_table(history, f"prices.{CLEAN_RATES}")
 
 
 def _converted(spark: SparkSession, tables_dir: str, bounds: str) -> DataFrame:
-    return convert_ticks(prices_clean_query(spark, tables_dir), rate_history_query(spark, tables_dir), bounds)
+    ticks = clean_ticks(delivered_ticks(spark, tables_dir))
+    return convert_ticks(ticks, rate_history_query(spark, tables_dir), bounds)
 
 
 def prices_daily_avg_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_average(_converted(spark, tables_dir, "closed"))
+    return save_table(daily_average(_converted(spark, tables_dir, "closed")), f"prices.{DAILY_AVG}")
 
 
 def prices_daily_avg_half_open_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +161,9 @@ def drop_invalid(ticks: DataFrame) -> tuple[DataFrame, dict[str, int]]:
 
 
 def prices_drop_invalid_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kept, _ = drop_invalid(delivered_ticks(spark, tables_dir))
+    """The passing ticks; the number of rows each rule drops is stored as a table."""
+    kept, dropped = drop_invalid(delivered_ticks(spark, tables_dir))
+    save_table(spark.createDataFrame(list(dropped.items()), "rule string, dropped long"), f"prices.{DROPPED}")
     return kept
 
 

@@ -17,12 +17,12 @@ from stratum.functions import (
     lenient_int,
     month_label,
     to_day,
-    utc_timestamp,
+    strict_timestamp,
 )
 from stratum.operators.columns import cast_columns
 from stratum.plans.common import feed_table
 from stratum.session import checkpointed, use_pipeline_conf
-from stratum.sinks.tables import overwrite_table
+from stratum.sinks.tables import overwrite_table, save_table
 from stratum.sources.landing import read_csv_landing
 from stratum.sources.schemas import TRIP_COLUMNS, TRIP_LATE_COLUMNS
 
@@ -39,8 +39,8 @@ MONEY = [
 # How each raw text column is typed; unlisted columns stay text.
 TRIP_CASTS = {
     "VendorID": lenient_int,
-    "tpep_pickup_datetime": utc_timestamp,
-    "tpep_dropoff_datetime": utc_timestamp,
+    "tpep_pickup_datetime": strict_timestamp,
+    "tpep_dropoff_datetime": strict_timestamp,
     "passenger_count": lenient_int,
     "trip_distance": lenient_float,
     "RatecodeID": lenient_int,
@@ -151,19 +151,20 @@ def delivered_raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trips_clean_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_trips(delivered_raw_trips(spark, tables_dir))
+    """The typed trips, stored as a table."""
+    return save_table(clean_trips(delivered_raw_trips(spark, tables_dir)), TYPED)
 
 
 def trips_daily_kpis_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_kpis(trips_clean_query(spark, tables_dir))
+    return save_table(daily_kpis(trips_clean_query(spark, tables_dir)), DAILY)
 
 
 def trips_monthly_kpis_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return monthly_kpis(trips_clean_query(spark, tables_dir))
+    return save_table(monthly_kpis(trips_clean_query(spark, tables_dir)), MONTHLY)
 
 
 def trips_quality_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality_report(trips_clean_query(spark, tables_dir))
+    return quality_report(clean_trips(delivered_raw_trips(spark, tables_dir)))
 
 
 # Expected-result SQL (DuckDB) over the delivered ``trip_records`` feed.

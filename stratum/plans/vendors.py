@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from stratum.functions import duration_seconds, file_stamp, month_label
 from stratum.operators.cdc import (
     END,
-    HOT_KEY_ROWS,
-    bucket_width_for,
     START,
     collapse_ties,
     delete_flag,
@@ -24,6 +22,7 @@ from stratum.operators.cdc import (
     scd2,
 )
 from stratum.operators.joins import keyed_left_join
+from stratum.sinks.tables import save_table
 from stratum.plans.common import feed_table
 
 KEY = "VendorID"
@@ -36,6 +35,7 @@ RAW_CHANGES = "bronze.vendor"
 HISTORY = "bronze.vendor_cdc"
 HISTORY_COPY = "silver.vendor"
 CURRENT = "gold.vendor"
+LATEST = "silver.vendor_latest"
 MONTHLY_KPIS = "gold.taxi_trips_monthly_kpi"
 
 # Sequence numbers per bucket when ordering one vendor's changes (see
@@ -58,12 +58,11 @@ def _collapsed(changes: DataFrame, sequence: str = SEQ) -> DataFrame:
 
 
 def vendor_history(
-    changes: DataFrame, width: int | None = SEQ_BUCKET, hot_key_rows: int | None = HOT_KEY_ROWS
+    changes: DataFrame, width: int | None = SEQ_BUCKET
 ) -> DataFrame:
     """Type 2 history: one row per vendor version, validity in sequence numbers."""
     kept = _upserts_and_deletes(changes)
-    width = bucket_width_for(kept, [KEY], width, hot_key_rows)
-    hist = scd2(_collapsed(kept), [KEY], SEQ, PAYLOAD, is_delete=F.col("_is_del"), width=width, hot_key_rows=None)
+    hist = scd2(_collapsed(kept), [KEY], SEQ, PAYLOAD, is_delete=F.col("_is_del"), width=width)
     return hist.select(*HISTORY_COLUMNS)
 
 
@@ -71,12 +70,10 @@ def vendor_history_untracked(
     changes: DataFrame,
     untracked: tuple[str, ...] = ("email",),
     width: int | None = SEQ_BUCKET,
-    hot_key_rows: int | None = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Type 2 history where changes to ``untracked`` columns open no version;
     a version shows their last value within it."""
     kept = _upserts_and_deletes(changes)
-    width = bucket_width_for(kept, [KEY], width, hot_key_rows)
     ev = _collapsed(kept)
     tracked = [c for c in PAYLOAD if c not in untracked]
     hist = scd2(
@@ -87,13 +84,12 @@ def vendor_history_untracked(
         is_delete=F.col("_is_del"),
         untracked=list(untracked),
         width=width,
-        hot_key_rows=None,
     )
     return hist.select(*HISTORY_COLUMNS)
 
 
 def vendor_history_by_arrival(
-    changes: DataFrame, width: int | None = 7 * 86400, hot_key_rows: int | None = HOT_KEY_ROWS
+    changes: DataFrame, width: int | None = 7 * 86400
 ) -> DataFrame:
     """Type 2 history ordered by the file's delivery stamp, then ``sequenceNum``.
 
@@ -102,7 +98,6 @@ def vendor_history_by_arrival(
     ev = _upserts_and_deletes(changes).withColumn(
         "_ord", F.struct(file_stamp("file_name").alias("ts"), F.col(SEQ).alias("seq"))
     )
-    width = bucket_width_for(ev, [KEY], width, hot_key_rows)
     ev = _collapsed(ev, "_ord")
     hist = scd2(
         ev,
@@ -112,7 +107,6 @@ def vendor_history_by_arrival(
         is_delete=F.col("_is_del"),
         width=width,
         numeric_sequence=F.unix_seconds(F.col("_ord.ts")),
-        hot_key_rows=None,
     )
     return hist.select(
         KEY, *PAYLOAD, F.col(f"{START}.ts").alias(START), F.col(f"{END}.ts").alias(END)
@@ -143,16 +137,7 @@ def vendor_monthly_kpis(trips: DataFrame, current: DataFrame) -> DataFrame:
     The vendor key is read as a number ('12.0' meets 12); all of a vendor's
     trips go to its current owner.
     """
-    owners = current.select(KEY, "ownerID")
-    joined = keyed_left_join(trips, owners, KEY, KEY, key_as_int=True)
-    return joined.groupBy(
-        KEY, "ownerID", month_label("tpep_pickup_datetime").alias("trip_month")
-    ).agg(
-        F.count(F.lit(1)).alias("total_trips"),
-        F.avg("fare_amount").alias("avg_fare"),
-        F.sum("total_amount").alias("total_revenue"),
-        F.avg(duration_seconds("tpep_dropoff_datetime", "tpep_pickup_datetime")).alias("avg_trip_duration"),
-    )
+    return monthly_kpis_from_partials(trip_partials(trips), current)
 
 
 def trip_partials(trips: DataFrame) -> DataFrame:
@@ -201,15 +186,16 @@ def delivered_changes(spark: SparkSession, tables_dir: str, with_file: bool = Fa
 
 
 def vendor_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vendor_history(delivered_changes(spark, tables_dir))
+    """The vendor history, stored as a table with an unchanged copy for reports."""
+    return save_table(save_table(vendor_history(delivered_changes(spark, tables_dir)), HISTORY), HISTORY_COPY)
 
 
 def vendor_current_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_vendors(vendor_history_query(spark, tables_dir))
+    return save_table(current_vendors(vendor_history_query(spark, tables_dir)), CURRENT)
 
 
 def scd1_latest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_vendors(delivered_changes(spark, tables_dir))
+    return save_table(latest_vendors(delivered_changes(spark, tables_dir)), LATEST)
 
 
 def cdc_ignore_nulls_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,11 +7,13 @@ the input); every pipeline reads its inputs from upstream tables only.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stratum import paths
+from stratum.session import shared_folder
 
 
 def table_path(warehouse: str, name: str) -> str:
@@ -36,6 +38,26 @@ def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(warehouse, name))
 
 
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace the catalog table ``layer.table`` and return it; ``spark.table(name)`` finds it by name.
+
+    The rows go to a new folder below the shared one, and the name moves there once
+    they are complete.  Until then, and if the write fails, it keeps the old rows;
+    old folders stay until someone removes them.
+    """
+    spark = df.sparkSession
+    layer, _, table = name.rpartition(".")
+    layer = layer or "default"
+    root = paths.join(shared_folder(spark), "catalog", layer)
+    folder = paths.join(root, f"{table}-{uuid.uuid4().hex}")
+    df.write.parquet(folder)
+    if not spark.catalog.databaseExists(layer):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{root}'")
+    spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{table}`")
+    spark.catalog.createTable(f"`{layer}`.`{table}`", folder, "parquet")
+    return spark.table(f"`{layer}`.`{table}`")
+
+
 def share_view(df: DataFrame, name: str) -> DataFrame:
     """Publish an intermediate result to later steps of the same session only."""
     df.createOrReplaceTempView(name)

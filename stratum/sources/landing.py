@@ -59,8 +59,24 @@ def _data_files(spark: SparkSession, folder: str) -> list[str]:
     return [f.path for f in paths.list_files(spark, folder)]
 
 
+def with_declared(declared: T.DataType, found: T.DataType | None) -> T.DataType:
+    """The declared type, with any further fields that the data has behind its own, at every level."""
+    if isinstance(declared, T.ArrayType):
+        inner = found.elementType if isinstance(found, T.ArrayType) else None
+        return T.ArrayType(with_declared(declared.elementType, inner))
+    if not isinstance(declared, T.StructType):
+        return declared
+    own = {f.name: f.dataType for f in found} if isinstance(found, T.StructType) else {}
+    fields = [T.StructField(f.name, with_declared(f.dataType, own.get(f.name))) for f in declared]
+    return T.StructType(fields + [T.StructField(n, t) for n, t in own.items() if n not in declared.names])
+
+
 def read_json_landing(
-    spark: SparkSession, folder: str, case_sensitive: bool = True, schema_location: str | None = None
+    spark: SparkSession,
+    folder: str,
+    case_sensitive: bool = True,
+    schema_location: str | None = None,
+    declared: T.StructType | None = None,
 ) -> DataFrame:
     """JSON lines with the nested schema inferred from the data.
 
@@ -70,7 +86,8 @@ def read_json_landing(
 
     Inference reads every line once more; with ``schema_location`` the
     inferred schema is stored there on the first run and reused afterwards,
-    so later runs read the data only once.
+    so later runs read the data only once.  Fields of ``declared`` are always
+    there and have its types, whatever the data holds.
     """
     import json
 
@@ -82,6 +99,8 @@ def read_json_landing(
     if stored is not None:
         return spark.read.schema(StructType.fromJson(json.loads(stored))).json(folder)
     df = spark.read.json(folder)
+    if declared is not None:
+        df = spark.read.schema(with_declared(declared, df.schema)).json(folder)
     if schema_location:
         paths.write_text(spark, paths.join(schema_location, "schema.json"), df.schema.json())
     return df
@@ -102,7 +121,11 @@ def read_landing(
     if fmt == "csv":
         return read_csv_landing(spark, folder, delimiter, header)
     if fmt == "json":
-        return read_json_landing(spark, folder)
+        before = spark.conf.get("spark.sql.caseSensitive")
+        try:
+            return read_json_landing(spark, folder)
+        finally:
+            spark.conf.set("spark.sql.caseSensitive", before)
     if fmt == "text":
         return read_text_landing(spark, folder)
     raise ValueError(f"unknown landing format {fmt!r}; expected one of {FORMATS}")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from stratum import paths
 from stratum.plans import vendors as V
 from stratum.sources.schemas import VENDOR_DDL, ddl_names
-from stratum.streaming.feeds import check_headers, schema_of, typed_by_ddl, vendor_change_stream
+from stratum.streaming.feeds import bind_by_header, schema_of, typed_by_ddl, vendor_change_stream
 from stratum.streaming.ingest import append_batches
 
 TRUNCATE_BUCKET = -1
@@ -129,7 +129,7 @@ def maintain_vendor_table(
     names = ddl_names(VENDOR_DDL)
 
     def prepare(batch: DataFrame) -> DataFrame:
-        check_headers(batch.sparkSession, batch, names, ";")
+        batch = bind_by_header(batch.sparkSession, batch, names, ";")
         return typed_by_ddl(batch, VENDOR_DDL)
 
     maintain_keyed_table(

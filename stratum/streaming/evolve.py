@@ -10,6 +10,7 @@ restarts such a stream the way a scheduler would.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import CapturedException
 
 from stratum import paths
+from stratum.functions import file_stamp
 from stratum.operators.drift import inferred_types
 from stratum.sources.schemas import TICK_DDL, ddl_fields
 from stratum.streaming.feeds import (
@@ -29,6 +31,9 @@ from stratum.streaming.feeds import (
 from stratum.streaming.ingest import append_batches, csv_stream, read_batches, read_stream
 
 MARKER = "SCHEMA_CHANGED"
+# Columns that later deliveries are known to add, with their types.
+EXPECTED_TICK_FIELDS = {"exchange": "STRING", "volume": "BIGINT"}
+EXPECTED_TRIP_COLUMNS = {"airport_fee": "DOUBLE"}
 
 
 class SchemaChanged(Exception):
@@ -39,7 +44,7 @@ class DriftRefused(Exception):
     """A file carries fields outside a fixed schema and is not ingested."""
 
 
-def run_until_complete(run: Callable[[], object], max_restarts: int = 20) -> int:
+def run_until_complete(run: Callable[[], object]) -> int:
     """Call ``run`` until it finishes without a schema change; returns the stop count."""
     stops = 0
     while True:
@@ -50,8 +55,6 @@ def run_until_complete(run: Callable[[], object], max_restarts: int = 20) -> int
             if MARKER not in str(e):
                 raise
             stops += 1
-            if stops > max_restarts:
-                raise
 
 
 def ingest_ticks_evolving(
@@ -61,22 +64,35 @@ def ingest_ticks_evolving(
     checkpoint: str,
     schema_location: str,
     base_ddl: str = TICK_DDL,
-    max_files_per_trigger: int | None = 1,
+    expected: dict[str, str] = EXPECTED_TICK_FIELDS,
+    max_files_per_trigger: int | None = None,
 ) -> None:
-    """One run of the tick stream in add-new-columns mode (see module docstring)."""
+    """One run of the tick stream in add-new-columns mode (see module docstring).
+
+    A new field named in ``expected`` takes its type from there, another one from its values.
+    """
     initial = ddl_fields(base_ddl)
-    lines = read_stream(spark, "text", landing, max_files_per_trigger=max_files_per_trigger)
+    lines = read_stream(spark, "text", landing, max_files_per_trigger=max_files_per_trigger).withColumn(
+        "_file", F.col("_metadata.file_name")
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> DataFrame:
         s = batch.sparkSession
         current = stored_schema(s, schema_location, initial)
-        known = {n for n, _ in current}
+        known = [n for n, _ in current]
         entries = F.from_json(F.col("value"), "map<string,variant>")
-        keys = [r[0] for r in batch.select(F.explode(F.map_keys(entries))).distinct().collect()]
-        new = sorted(k for k in keys if k not in known)
-        if new:
+        fields = batch.select("_file", F.explode(F.map_keys(entries)).alias("field"))
+        # One row per new field: the first file that has it.
+        arrival = F.struct(file_stamp("_file").alias("stamp"), F.col("_file").alias("file"))
+        seen = fields.where(~F.col("field").isin(known)).groupBy("field").agg(F.min(arrival).alias("at")).collect()
+        if seen:
+            first = min((r["at"] for r in seen), key=lambda at: (str(at["stamp"] or ""), at["file"]))
+            new = sorted(r["field"] for r in seen if r["at"] == first)
+            # The first file decides, unless it has no value that is more than text or null.
             types = {r["column_name"]: r["data_type"] for r in inferred_types(batch, "value").collect()}
-            widen_schema(s, schema_location, current, [(k, types.get(k, "STRING")) for k in new])
+            own = batch.where(F.col("_file") == first["file"])
+            types |= {r["column_name"]: r["data_type"] for r in inferred_types(own, "value").collect() if r["data_type"] != "STRING"}
+            widen_schema(s, schema_location, current, [(k, expected.get(k) or types.get(k, "STRING")) for k in new])
             raise SchemaChanged(f"{MARKER}: new fields {', '.join(new)}; schema widened, restart to continue")
         parsed = F.from_json(F.col("value"), quoted_ddl(current), {"mode": "PERMISSIVE"})
         return batch.select(parsed.alias("_t")).select(*[F.col(f"_t.`{n}`").alias(n) for n, _ in current])
@@ -90,13 +106,15 @@ def ingest_trips_evolving(
     target: str,
     checkpoint: str,
     schema_location: str,
-    max_files_per_trigger: int | None = 1,
+    expected: dict[str, str] = EXPECTED_TRIP_COLUMNS,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """One run of the trip stream in add-new-columns mode.
 
     Columns bind by position; files without a later column have fewer fields,
-    which read as NULL.  A new header column is typed DOUBLE when all its
-    values in the batch are numbers, else STRING.
+    which read as NULL.  A new header column takes its type from
+    ``expected``; another one is DOUBLE when all its values in the batch are numbers,
+    else STRING.
     """
     initial = ddl_fields(trip_stream_ddl())
     current = stored_schema(spark, schema_location, initial)
@@ -111,15 +129,15 @@ def ingest_trips_evolving(
         known = [n for n, _ in now]
         files = [r[0] for r in batch.select("_file").distinct().collect()]
         new: list[str] = []
-        for f in sorted(files):
-            for c in paths.first_line(s, f).split(","):
-                if c not in known and c not in new:
-                    new.append(c)
+        for f in sorted(files, key=lambda path: (path[-21:], path)):  # by the stamp that ends the name
+            new = [c for c in next(csv.reader([paths.first_line(s, f)])) if c not in known]
+            if new:
+                break
         if new or known != names:
             if new:
                 typed = []
                 for c in new:
-                    typed.append((c, _guess_csv_type(s, files, c)))
+                    typed.append((c, expected.get(c) or _guess_csv_type(s, [f], c)))
                 widen_schema(s, schema_location, now, typed)
             raise SchemaChanged(f"{MARKER}: new columns {', '.join(new) or 'in stored schema'}; restart to continue")
         return typed_by_ddl(batch, _ddl_plain(now))

@@ -11,13 +11,15 @@ All runs use ``availableNow`` and a checkpoint, so each file is taken once.
 
 from __future__ import annotations
 
+import csv
 import json
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum import paths
-from stratum.functions import strict_double, strict_int, strict_long, utc_timestamp
+from stratum.functions import file_stamp, strict_double, strict_int, strict_long, utc_timestamp
 from stratum.operators.quality import passes
 from stratum.plans.prices import TICK_RULES, clean_ticks, parse_ticks
 from stratum.sources.schemas import RATE_DDL, TICK_DDL, TRIP_COLUMNS, VENDOR_DDL, ddl_fields, ddl_names
@@ -80,21 +82,22 @@ def ingest_trips(
     checkpoint: str,
     copy_target: str | None = None,
     copy_checkpoint: str | None = None,
-    start_after_ms: int | None = None,
+    start_after: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Trip CSV files -> append-only typed table (and its unchanged copy).
 
-    ``start_after_ms`` skips files modified at or before that instant, so a
-    stream started later ignores the files already present.
+    ``start_after`` ('YYYY-MM-DD HH:MM:SS') skips files whose names are stamped at
+    or before that instant, so a stream started later ignores earlier deliveries,
+    whenever they were copied.
     """
     ddl = trip_stream_ddl()
     raw = csv_stream(spark, landing, TRIP_COLUMNS, ",", max_files_per_trigger)
-    if start_after_ms is not None:
-        cutoff = F.timestamp_millis(F.lit(start_after_ms))
-        raw = raw.where(F.col("_metadata.file_modification_time") > cutoff)
+    if start_after is not None:
+        raw = raw.where(file_stamp(F.col("_metadata.file_name")) > F.lit(start_after).cast("timestamp"))
     out = append_files(typed_by_ddl(raw, ddl), target, checkpoint)
     if copy_target:
+        paths.mkdirs(spark, target)  # the table may still be without rows
         copy = read_stream(spark, "parquet", target, out.schema)
         out = append_files(copy, copy_target, copy_checkpoint or checkpoint + "-copy")
         return out
@@ -112,17 +115,27 @@ def ingest_text(spark, landing, target, checkpoint, max_files_per_trigger=None)
     return append_files(lines, target, checkpoint)
 
 
-def check_headers(spark: SparkSession, batch: DataFrame, allowed: list[str], sep: str) -> None:
-    """Raise :class:`SchemaDriftError` if a file of the batch has an unexpected column.
+def bind_by_header(spark: SparkSession, batch: DataFrame, allowed: list[str], sep: str) -> DataFrame:
+    """The batch with each file's columns under the names in its header, which may be quoted or in any order.
+
+    Raises :class:`SchemaDriftError` if a file has an unexpected column.
 
     Only the distinct file paths of the batch and their header lines reach the driver.
     """
     files = [r[0] for r in batch.select("_file").distinct().collect()]
+    groups: dict[tuple[str, ...], list[str]] = {}
     for f in sorted(files):
-        cols = paths.first_line(spark, f).split(sep)
+        cols = next(csv.reader([paths.first_line(spark, f)], delimiter=sep))
         extra = [c for c in cols if c not in allowed]
         if extra:
             raise SchemaDriftError(f"{f} has columns outside the schema: {', '.join(extra)}")
+        groups.setdefault(tuple(cols), []).append(f)
+    parts = []
+    for cols, members in groups.items():
+        own = batch if len(groups) == 1 else batch.where(F.col("_file").isin(members))
+        place = {c: allowed[i] for i, c in enumerate(cols)}
+        parts.append(own.select(*(F.col(place[c]).alias(c) if c in place else F.lit(None).cast("string").alias(c) for c in allowed)))
+    return reduce(DataFrame.unionByName, parts) if parts else batch.select(*allowed)
 
 
 def vendor_change_stream(spark, landing, max_files_per_trigger=None) -> DataFrame:
@@ -135,8 +148,7 @@ def ingest_vendor_changes(spark, landing, target, checkpoint, max_files_per_trig
     names = ddl_names(VENDOR_DDL)
 
     def handle(batch: DataFrame, _batch_id: int) -> DataFrame:
-        check_headers(batch.sparkSession, batch, names, ";")
-        return typed_by_ddl(batch, VENDOR_DDL)
+        return typed_by_ddl(bind_by_header(batch.sparkSession, batch, names, ";"), VENDOR_DDL)
 
     stream = vendor_change_stream(spark, landing, max_files_per_trigger)
     append_batches(stream, target, checkpoint, handle)

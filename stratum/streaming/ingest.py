@@ -23,7 +23,9 @@ from stratum import paths
 from stratum.sources.landing import all_string_schema
 
 
-STREAM_FORMATS = ("csv", "json", "text", "parquet", "orc", "binaryFile")
+STREAM_FORMATS = ("csv", "json", "text", "parquet", "orc", "xml", "binaryFile")
+# Spark skips files much older than the newest one seen; a late delivery must never be lost.
+MAX_FILE_AGE = "36500d"
 
 
 def read_stream(
@@ -36,14 +38,14 @@ def read_stream(
 ) -> DataFrame:
     """A streaming DataFrame over new files of ``folder``.
 
-    ``fmt`` is ``csv``, ``json``, ``text``, ``parquet``, ``orc`` or
-    ``binaryFile`` (path, modificationTime, length, content per file); any
-    other name raises ``ValueError``.  Avro and XML need connectors outside
-    Spark's core.
+    ``fmt`` is ``csv``, ``json``, ``text``, ``parquet``, ``orc``, ``xml`` (with
+    the option ``rowTag``) or ``binaryFile`` (path, modificationTime, length,
+    content per file); any other name raises ``ValueError``.  Files are taken
+    however old they are.
     """
     if fmt not in STREAM_FORMATS:
         raise ValueError(f"unsupported stream format {fmt!r}")
-    r = spark.readStream.format(fmt)
+    r = spark.readStream.format(fmt).option("maxFileAge", MAX_FILE_AGE)
     if schema is not None:
         r = r.schema(schema)
     for k, v in (options or {}).items():
@@ -97,7 +99,9 @@ def append_files(
         df.writeStream.format(fmt).option("checkpointLocation", checkpoint).option("path", target).outputMode("append")
     )
     start(writer, trigger)
-    return df.sparkSession.read.format(fmt).load(target)
+    if not paths.exists(df.sparkSession, target):  # nothing has arrived yet
+        return df.sparkSession.createDataFrame([], df.schema)
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(target)
 
 
 def batch_folder(target: str, batch_id: int) -> str:
@@ -153,6 +157,7 @@ def fold_new_rows(
     batch's own folder.  Summing all folders gives the aggregate of the whole
     table.  Returns all partials written so far.
     """
+    paths.mkdirs(spark, table)  # the table may still be without rows
     stream = read_stream(spark, "parquet", table, schema)
     append_batches(stream, target, checkpoint, lambda batch, _id: partial(batch), trigger)
-    return read_batches(spark, target)
+    return read_batches(spark, target, partial(spark.createDataFrame([], schema)).schema)

@@ -35,7 +35,7 @@ def test_history_ties_deletes_and_reinsert(spark):
         ],
     )
     for width in (None, 2):
-        assert rows_of(V.vendor_history(ev, width=width, hot_key_rows=0)) == [
+        assert rows_of(V.vendor_history(ev, width=width)) == [
             (1, "A", "x", None, 1, 1, 3),
             (1, "C", "x", None, 1, 3, 5),
             (1, "D", "y", None, 2, 7, None),
@@ -69,7 +69,7 @@ def test_untracked_email_keeps_last_value(spark):
             (1, "B", "x", "e4", 1, "UPDATE", 4),
         ],
     )
-    assert rows_of(V.vendor_history_untracked(ev, width=2, hot_key_rows=0)) == [
+    assert rows_of(V.vendor_history_untracked(ev, width=2)) == [
         (1, "A", "x", None, 1, 1, 4),
         (1, "B", "x", "e4", 1, 4, None),
     ]
@@ -118,7 +118,7 @@ def test_history_matches_brute_force_on_random_feeds(spark):
             if op == "DELETE":
                 payload = (None, None, None, None)
             rows.append((rnd.choice([1, 2, 3]), *payload, op, rnd.randint(1, 40)))
-        got = sorted((tuple(r) for r in V.vendor_history(feed(spark, rows), width=rnd.choice([None, 3, 10]), hot_key_rows=0).collect()),
+        got = sorted((tuple(r) for r in V.vendor_history(feed(spark, rows), width=rnd.choice([None, 3, 10])).collect()),
                      key=lambda r: (r[0], r[5]))
         assert got == brute_history(rows), f"trial {trial}"
 
@@ -139,18 +139,18 @@ def test_bucketed_and_plain_ordering_agree_on_delivered_feeds(spark, data_root):
     tables = f"{data_root}/sf0.01"
     changes = V.delivered_changes(spark, tables)
     plain = rows_of(V.vendor_history(changes, width=None))
-    assert rows_of(V.vendor_history(changes, width=40, hot_key_rows=0)) == plain
-    assert rows_of(V.vendor_history_untracked(changes, width=40, hot_key_rows=0)) == rows_of(
+    assert rows_of(V.vendor_history(changes, width=40)) == plain
+    assert rows_of(V.vendor_history_untracked(changes, width=40)) == rows_of(
         V.vendor_history_untracked(changes, width=None)
     )
     rates = P.delivered_rates(spark, tables)
-    assert rows_of(P.rate_history(rates, width=3600, hot_key_rows=0)) == rows_of(P.rate_history(rates, width=None))
+    assert rows_of(P.rate_history(rates, width=3600)) == rows_of(P.rate_history(rates, width=None))
 
 
 def test_history_by_arrival_bucketed_equals_plain(spark, data_root):
     changes = V.delivered_changes(spark, f"{data_root}/sf0.01", with_file=True)
     plain = rows_of(V.vendor_history_by_arrival(changes, width=None))
-    assert rows_of(V.vendor_history_by_arrival(changes, width=3 * 86400, hot_key_rows=0)) == plain
+    assert rows_of(V.vendor_history_by_arrival(changes, width=3 * 86400)) == plain
 
 
 def test_with_neighbors_bucketed_equals_plain_window(spark):

@@ -22,9 +22,9 @@ def test_interval_join_bounds(spark):
         [(1, 10.0, ts(1, 6), ts(3)), (1, 11.0, ts(3), ts(5)), (1, 12.0, ts(5), None)],
         "k2 int, v double, s timestamp, e timestamp",
     )
-    for bucket, bmax in ((3600, None), (86400, 10), (10 * 86400, None), (10 * 86400, 10)):
-        closed = interval_join(ticks, versions, "k", "k2", "t", "s", "e", "closed", bucket, bmax)
-        half = interval_join(ticks, versions, "k", "k2", "t", "s", "e", "half_open", bucket, bmax)
+    for bucket in (3600, 86400, 10 * 86400):
+        closed = interval_join(ticks, versions, "k", "k2", "t", "s", "e", "closed", bucket)
+        half = interval_join(ticks, versions, "k", "k2", "t", "s", "e", "half_open", bucket)
         c = sorted((r["id"], r["v"]) for r in closed.collect())
         h = sorted((r["id"], r["v"]) for r in half.collect())
         # the boundary tick meets both closed versions; the open version never matches closed
@@ -78,9 +78,9 @@ def test_share_view_and_keyed_join(spark):
     from stratum.operators.joins import keyed_left_join
     from stratum.sinks.tables import share_view
 
-    facts = spark.createDataFrame([("12",), ("12.0",), ("x",), (None,)], "VendorID string")
+    facts = spark.createDataFrame([("12",), ("12.0",), ("12.5",), ("x",), (None,)], "VendorID string")
     dim = share_view(spark.createDataFrame([(12, 7)], "VendorID int, ownerID int"), "current_owners")
     assert spark.table("current_owners").count() == 1
-    for bmax in (None, 10):
-        got = sorted(keyed_left_join(facts, dim, "VendorID", "VendorID", key_as_int=True, broadcast_max_rows=bmax).collect(), key=repr)
-        assert [tuple(r) for r in got] == sorted([("12", 7), ("12.0", 7), ("x", None), (None, None)], key=repr)
+    got = sorted(keyed_left_join(facts, dim, "VendorID", "VendorID", key_as_int=True).collect(), key=repr)
+    expected = [("12", 7), ("12.0", 7), ("12.5", None), ("x", None), (None, None)]
+    assert [tuple(r) for r in got] == sorted(expected, key=repr)

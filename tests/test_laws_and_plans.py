@@ -51,7 +51,7 @@ def test_apply_changes_matches_vendor_tables(spark, small):
     changes = V.delivered_changes(spark, small)
     t1 = apply_changes(changes, ["VendorID"], "sequenceNum", stored_as_scd_type=1)
     assert sorted(map(tuple, t1.collect())) == sorted(map(tuple, V.scd1_latest_query(spark, small).collect()))
-    t2 = apply_changes(changes, ["VendorID"], "sequenceNum", stored_as_scd_type=2, sequence_bucket=64, hot_key_rows=0)
+    t2 = apply_changes(changes, ["VendorID"], "sequenceNum", stored_as_scd_type=2, sequence_bucket=64)
     assert t2.columns == V.HISTORY_COLUMNS
     assert sorted(map(tuple, t2.collect()), key=str) == sorted(map(tuple, V.vendor_history_query(spark, small).collect()), key=str)
     assert current_rows(t2).count() == V.vendor_current_query(spark, small).count()
@@ -95,12 +95,12 @@ def _formatted_plan(df) -> str:
 
 
 def test_scans_read_only_needed_columns(spark, small):
-    plan = _formatted_plan(T.trips_monthly_kpis_query(spark, small))
+    plan = _formatted_plan(T.monthly_kpis(T.clean_trips(T.delivered_raw_trips(spark, small))))
     assert (
         "ReadSchema: struct<tpep_pickup_datetime:string,tpep_dropoff_datetime:string,"
         "fare_amount:string,total_amount:string>" in plan
     )
-    plan = _formatted_plan(V.vendor_current_query(spark, small))
+    plan = _formatted_plan(V.vendor_history(V.delivered_changes(spark, small), width=None))
     assert "PushedFilters: [Or(IsNull(operation),Not(EqualTo(operation,TRUNCATE)))]" in plan
 
 
