@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.casts import whole_number
 
+
 def interval_join(
     left: DataFrame,
     versions: DataFrame,

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.functions import duration_seconds, file_stamp, month_label
+from stratum.functions import duration_seconds, file_stamp, month_label, strict_double, utc_timestamp
+from stratum.functions.casts import whole_number
 from stratum.operators.cdc import (
     END,
     START,
@@ -21,7 +22,7 @@ from stratum.operators.cdc import (
     scd1_ignore_nulls,
     scd2,
 )
-from stratum.operators.joins import keyed_left_join
+from stratum.operators.joins import interval_join, keyed_left_join
 from stratum.sinks.tables import save_table
 from stratum.plans.common import feed_table
 
@@ -37,6 +38,7 @@ HISTORY_COPY = "silver.vendor"
 CURRENT = "gold.vendor"
 LATEST = "silver.vendor_latest"
 MONTHLY_KPIS = "gold.taxi_trips_monthly_kpi"
+OWNER_REVENUE = "gold.owner_monthly_revenue"
 
 # Sequence numbers per bucket when ordering one vendor's changes (see
 # stratum.operators.sequence); a busy vendor is spread over many buckets.
@@ -180,6 +182,31 @@ def monthly_kpis_from_partials(partials: DataFrame, current: DataFrame) -> DataF
     )
 
 
+def owner_monthly_revenue(trips: DataFrame, history: DataFrame) -> DataFrame:
+    """Trip figures per owning company and pickup month, by the owner at pickup time.
+
+    ``history`` has delivery times as validity bounds (:func:`vendor_history_by_arrival`).
+    Trips of unknown vendors, without a pickup time, or from a time when the vendor had no
+    version are counted under a NULL owner.  Vendors change owners over years, so versions
+    and trips meet in buckets of 30 days.
+    """
+    rides = trips.select(
+        whole_number(F.col(KEY)).alias("_vendor"),
+        F.col("tpep_pickup_datetime").alias("_pickup"),
+        duration_seconds("tpep_dropoff_datetime", "tpep_pickup_datetime").alias("_duration"),
+        "fare_amount",
+        "total_amount",
+    )
+    owned = history.select(KEY, "ownerID", START, END)
+    met = interval_join(rides, owned, "_vendor", KEY, "_pickup", bounds="half_open", bucket_seconds=30 * 86400)
+    return met.groupBy("ownerID", month_label("_pickup").alias("trip_month")).agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        F.avg("fare_amount").alias("avg_fare"),
+        F.sum("total_amount").alias("total_revenue"),
+        F.avg("_duration").alias("avg_trip_duration"),
+    )
+
+
 def delivered_changes(spark: SparkSession, tables_dir: str, with_file: bool = False) -> DataFrame:
     df = feed_table(spark, tables_dir, "vendor_changes")
     return df.select(*CHANGE_COLUMNS, *(["file_name"] if with_file else []))
@@ -210,6 +237,12 @@ def vendor_history_by_arrival_query(spark: SparkSession, tables_dir: str) -> Dat
     return vendor_history_by_arrival(delivered_changes(spark, tables_dir, with_file=True))
 
 
+def owner_monthly_revenue_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly figures per owner over all delivered trips, stored as a table."""
+    times = [utc_timestamp(F.col(c)).alias(c) for c in ("tpep_pickup_datetime", "tpep_dropoff_datetime")]
+    money = [strict_double(F.col(c)).alias(c) for c in ("fare_amount", "total_amount")]
+    trips = feed_table(spark, tables_dir, "trip_records").select(KEY, *times, *money)
+    return save_table(owner_monthly_revenue(trips, vendor_history_by_arrival_query(spark, tables_dir)), OWNER_REVENUE)
 
 
 # Expected-result SQL (DuckDB) over the delivered ``vendor_changes`` feed.
@@ -322,3 +355,17 @@ b AS (
 )
 SELECT VendorID, name, city, email, ownerID, stamp AS __START_AT, nxt AS __END_AT FROM b WHERE opens
 """
+
+OWNER_MONTHLY_REVENUE_SQL = f"""
+SELECT h.ownerID, strftime(pickup, '%Y-%m') AS trip_month, CAST(count(*) AS BIGINT) AS total_trips,
+       avg(fare) AS avg_fare, sum(total) AS total_revenue, avg(epoch(dropoff) - epoch(pickup)) AS avg_trip_duration
+FROM (
+  SELECT TRY_CAST(regexp_extract(trim(VendorID), '^([+-]?[0-9]+)(\\.0*)?$', 1) AS INTEGER) AS vendor,
+         TRY_CAST(tpep_pickup_datetime AS TIMESTAMP) AS pickup, TRY_CAST(tpep_dropoff_datetime AS TIMESTAMP) AS dropoff,
+         TRY_CAST(fare_amount AS DOUBLE) AS fare, TRY_CAST(total_amount AS DOUBLE) AS total
+  FROM trip_records
+) t
+LEFT JOIN ({VENDOR_HISTORY_BY_ARRIVAL_SQL}) h
+  ON h.VendorID = t.vendor AND h.__START_AT <= t.pickup AND (t.pickup < h.__END_AT OR h.__END_AT IS NULL)
+GROUP BY 1, 2
+"""
