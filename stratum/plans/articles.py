@@ -19,7 +19,7 @@ from stratum.operators.joins import fanout_weights, weighted_star_aggregate
 from stratum.operators.nested import flatten_nested
 from stratum.plans.common import pick
 from stratum.session import checkpointed, use_pipeline_conf
-from stratum.sinks.tables import overwrite_table
+from stratum.sinks.tables import table_writer
 from stratum.sources.landing import read_json_landing
 
 FLAT = "bronze.articles"
@@ -256,30 +256,33 @@ def read_articles(spark: SparkSession, landing: str, schema_location: str | None
 
 
 def run_batch(
-    spark: SparkSession, landing: str, warehouse: str, schema_location: str | None = None
+    spark: SparkSession, landing: str, warehouse: str | None = None, schema_location: str | None = None
 ) -> dict[str, DataFrame]:
     """The whole batch articles job: flat, fact, three dimensions, five reports.
 
+    Tables are folders under ``warehouse``, or named tables of the catalog without one.
+
     Field names are read case-sensitively; the flat table's names are unique
     ignoring case, so later steps run with the session's usual setting.  With
     ``schema_location`` the inferred response schema is kept and reused.
     """
     use_pipeline_conf(spark)
+    save = table_writer(warehouse)
     before = spark.conf.get("spark.sql.caseSensitive", "false")
     try:
-        flat = overwrite_table(read_articles(spark, landing, schema_location), warehouse, FLAT)
+        flat = save(read_articles(spark, landing, schema_location), FLAT)
     finally:
         spark.conf.set("spark.sql.caseSensitive", before)
-    fact = overwrite_table(fact_articles(flat), warehouse, FACT)
-    head = overwrite_table(headline_dim(flat), warehouse, HEADLINE)
-    byl = overwrite_table(byline_dim(flat), warehouse, BYLINE)
-    media = overwrite_table(multimedia_dim(flat), warehouse, MULTIMEDIA)
+    fact = save(fact_articles(flat), FACT)
+    head = save(headline_dim(flat), HEADLINE)
+    byl = save(byline_dim(flat), BYLINE)
+    media = save(multimedia_dim(flat), MULTIMEDIA)
     base = checkpointed(report_base(fact, [head, byl, media]))
     day = F.col("date")
     out = {FLAT: flat, FACT: fact, HEADLINE: head, BYLINE: byl, MULTIMEDIA: media}
-    out[DAILY] = overwrite_table(rollup(base, day, "date"), warehouse, DAILY)
-    out[MONTHLY] = overwrite_table(rollup(base, F.substring(day, 1, 7), "month"), warehouse, MONTHLY)
-    out[BY_SECTION] = overwrite_table(rollup(base, day, "date", "section_name", False), warehouse, BY_SECTION)
-    out[BY_SOURCE] = overwrite_table(rollup(base, day, "date", "source", False), warehouse, BY_SOURCE)
-    out[BY_TYPE] = overwrite_table(rollup(base, day, "date", "document_type", False), warehouse, BY_TYPE)
+    out[DAILY] = save(rollup(base, day, "date"), DAILY)
+    out[MONTHLY] = save(rollup(base, F.substring(day, 1, 7), "month"), MONTHLY)
+    out[BY_SECTION] = save(rollup(base, day, "date", "section_name", False), BY_SECTION)
+    out[BY_SOURCE] = save(rollup(base, day, "date", "source", False), BY_SOURCE)
+    out[BY_TYPE] = save(rollup(base, day, "date", "document_type", False), BY_TYPE)
     return out

@@ -8,6 +8,8 @@ meets the rate versions valid at its time (an interval join) and the product
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ RATE_HISTORY = "raw_currency_scd2"
 CLEAN_RATES = "cleansed_currency"
 DAILY_AVG = "stock_price_nok_daily_avg"
 DROPPED = "dropped_ticks_by_rule"
+LATEST_BOARD = "prices.latest_nok"
 DAILY_AVG_DDL = "date DATE, usd_nok DOUBLE, avg_price_nok DOUBLE"
 
 # The two warn rules on raw ticks: name -> SQL predicate.
@@ -43,15 +46,15 @@ RATE_BUCKET_SECONDS = 7 * 86400
 JOIN_BUCKET_SECONDS = 86400
 
 
-def parse_ticks(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """One row per JSON line under the declared tick schema.
+def parse_ticks(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
+    """One row per JSON line under the declared tick schema, after the columns to ``keep``.
 
     Fields outside the schema are dropped; a field of the wrong type is NULL
     while the other fields stay; a line that is not a JSON object gives a row
     of NULLs.
     """
     parsed = F.from_json(F.col(line_col), TICK_DDL, {"mode": "PERMISSIVE"})
-    return lines.select(parsed.alias("_t")).select(*[F.col(f"_t.{c}").alias(c) for c in TICK_COLUMNS])
+    return lines.select(*keep, parsed.alias("_t")).select(*keep, *[F.col(f"_t.{c}").alias(c) for c in TICK_COLUMNS])
 
 
 def clean_ticks(raw: DataFrame) -> DataFrame:
@@ -108,6 +111,39 @@ def daily_average_by_stock(converted: DataFrame) -> DataFrame:
     )
 
 
+STANDING_DDL = "feed STRING, name STRING, at STRUCT<timestamp: TIMESTAMP, event_id: BIGINT, value: DOUBLE, nok_id: INT>"
+
+
+def latest_standing(ticks: DataFrame, rates: DataFrame) -> DataFrame:
+    """Valid ticks and rates as one feed of ``feed, name, at``: the greatest ``at`` of a name is its latest state.
+
+    ``at`` compares by time, then event, then value and rate id, NULLs lowest.  Works on
+    streams and tables alike.
+    """
+    prices = ticks.where("stock_id IS NOT NULL AND timestamp IS NOT NULL AND price > 0").selectExpr(
+        "'tick' AS feed", "stock_id AS name",
+        "named_struct('timestamp', timestamp, 'event_id', CAST(event_id AS BIGINT), 'value', price, 'nok_id', nok_id) AS at",
+    )
+    factors = rates.where("currency_id IS NOT NULL AND timestamp IS NOT NULL").selectExpr(
+        "'rate' AS feed", "CAST(currency_id AS STRING) AS name",
+        "named_struct('timestamp', timestamp, 'event_id', event_id, 'value', value, 'nok_id', CAST(NULL AS INT)) AS at",
+    )
+    return prices.union(factors)
+
+
+def price_board(standing: DataFrame) -> DataFrame:
+    """Each stock's latest price in dollars and NOK, from the latest state of every stock and currency."""
+    rates = standing.where("feed = 'rate'").select(F.col("name").cast("int").alias("_id"), F.col("at.value").alias("usd_nok"))
+    ticks = standing.where("feed = 'tick'").select(
+        F.col("name").alias("stock_id"), "at.timestamp", F.col("at.value").alias("price"), "at.nok_id"
+    )
+    return (
+        ticks.join(rates, F.col("nok_id") == F.col("_id"), "left")
+        .drop("_id")
+        .withColumn("price_nok", convert_amount("price", "usd_nok"))
+    )
+
+
 def delivered_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_ticks(feed_table(spark, tables_dir, "tick_feed"))
 
@@ -248,3 +284,27 @@ FROM ({TICKS_SQL}) b
 PRICES_DROP_INVALID_SQL = f"SELECT * FROM ({TICKS_SQL}) t WHERE event_id IS NOT NULL AND price > 0"
 
 PRICES_POLICY_SQL = f"SELECT * FROM ({TICKS_SQL}) t WHERE coalesce(price > 0, false)"
+
+TICKS_QUARANTINE_SQL = """
+SELECT file_name, line,
+       concat_ws(', ', CASE WHEN event_id IS NULL THEN 'event_id is not null' END,
+                 CASE WHEN NOT coalesce(price > 0, false) THEN 'price greater than 0' END) AS failed_rules
+FROM (
+  SELECT file_name, line,
+    CASE WHEN json_type(j, '$.event_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.event_id') AS INTEGER) END AS event_id,
+    CASE WHEN json_type(j, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.price') AS DOUBLE) END AS price
+  FROM (SELECT *, CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS j FROM tick_feed) f
+) t
+WHERE event_id IS NULL OR NOT coalesce(price > 0, false)
+"""
+
+LATEST_PRICES_NOK_SQL = f"""
+SELECT t.stock_id, t."timestamp", t.price, t.nok_id, h.value AS usd_nok, t.price * h.value AS price_nok
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY stock_id ORDER BY "timestamp" DESC, event_id DESC NULLS LAST,
+                                 price DESC NULLS LAST, nok_id DESC NULLS LAST) AS rn
+  FROM ({TICKS_SQL}) x WHERE stock_id IS NOT NULL AND "timestamp" IS NOT NULL AND price > 0
+) t
+LEFT JOIN ({RATE_HISTORY_SQL}) h ON h.currency_id = t.nok_id AND h.__END_AT IS NULL
+WHERE t.rn = 1
+"""

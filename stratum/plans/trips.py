@@ -22,7 +22,7 @@ from stratum.functions import (
 from stratum.operators.columns import cast_columns
 from stratum.plans.common import feed_table
 from stratum.session import checkpointed, use_pipeline_conf
-from stratum.sinks.tables import overwrite_table, save_table
+from stratum.sinks.tables import save_table, table_writer
 from stratum.sources.landing import read_csv_landing
 from stratum.sources.schemas import TRIP_COLUMNS, TRIP_LATE_COLUMNS
 
@@ -112,20 +112,21 @@ def kpis_from_partials(partials: DataFrame, label, label_name: str) -> DataFrame
     )
 
 
-def run_batch(spark: SparkSession, landing: str, warehouse: str) -> dict[str, DataFrame]:
+def run_batch(spark: SparkSession, landing: str, warehouse: str | None = None) -> dict[str, DataFrame]:
     """The whole batch trips job; each table is replaced, never appended.
 
+    Tables are folders under ``warehouse``, or named tables of the catalog without one.
+
     The typed table is scanned once: the daily table and the monthly table are
     both rolled up from one per-day partial aggregate.
     """
     use_pipeline_conf(spark)
-    raw = overwrite_table(raw_trips(spark, landing), warehouse, RAW)
-    typed = overwrite_table(clean_trips(raw), warehouse, TYPED)
+    save = table_writer(warehouse)
+    raw = save(raw_trips(spark, landing), RAW)
+    typed = save(clean_trips(raw), TYPED)
     partials = checkpointed(daily_partials(typed))
-    daily = overwrite_table(kpis_from_partials(partials, F.col("trip_date"), "trip_date"), warehouse, DAILY)
-    monthly = overwrite_table(
-        kpis_from_partials(partials, F.date_format("trip_date", "yyyy-MM"), "trip_month"), warehouse, MONTHLY
-    )
+    daily = save(kpis_from_partials(partials, F.col("trip_date"), "trip_date"), DAILY)
+    monthly = save(kpis_from_partials(partials, F.date_format("trip_date", "yyyy-MM"), "trip_month"), MONTHLY)
     return {RAW: raw, TYPED: typed, DAILY: daily, MONTHLY: monthly}
 
 

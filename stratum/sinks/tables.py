@@ -8,9 +8,11 @@ the input); every pipeline reads its inputs from upstream tables only.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratum import paths
 from stratum.session import shared_folder
@@ -58,6 +60,20 @@ def save_table(df: DataFrame, name: str) -> DataFrame:
     return spark.table(f"`{layer}`.`{table}`")
 
 
+def table_writer(warehouse: str | None) -> Callable[[DataFrame, str], DataFrame]:
+    """:func:`overwrite_table` below a warehouse folder, or :func:`save_table` without one."""
+    return save_table if warehouse is None else lambda df, name: overwrite_table(df, warehouse, name)
+
+
+def table_sizes(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """``table_name, rows, columns`` of catalog tables, read by name."""
+    sizes = [
+        spark.table(n).agg(F.lit(n).alias("table_name"), F.count("*").alias("rows"), F.lit(len(spark.table(n).columns)).cast("long").alias("columns"))
+        for n in names
+    ]
+    return reduce(DataFrame.union, sizes)
+
+
 def share_view(df: DataFrame, name: str) -> DataFrame:
     """Publish an intermediate result to later steps of the same session only."""
     df.createOrReplaceTempView(name)

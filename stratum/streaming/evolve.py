@@ -31,6 +31,7 @@ from stratum.streaming.feeds import (
 from stratum.streaming.ingest import append_batches, csv_stream, read_batches, read_stream
 
 MARKER = "SCHEMA_CHANGED"
+REFUSED = "DRIFT_REFUSED"
 # Columns that later deliveries are known to add, with their types.
 EXPECTED_TICK_FIELDS = {"exchange": "STRING", "volume": "BIGINT"}
 EXPECTED_TRIP_COLUMNS = {"airport_fee": "DOUBLE"}
@@ -182,17 +183,11 @@ def fail_on_new_fields(
 
     def handle(batch: DataFrame, batch_id: int) -> DataFrame:
         entries = F.from_json(F.col("value"), "map<string,variant>")
-        extra = (
-            batch.select("_file", F.explode(F.map_keys(entries)).alias("k"))
-            .where(~F.col("k").isin(declared))
-            .distinct()
-            .orderBy("_file", "k")
-            .collect()
-        )
-        if extra:
-            first = extra[0]["_file"]
-            names = sorted({r["k"] for r in extra if r["_file"] == first})
-            raise DriftRefused(f"DRIFT_REFUSED: {first} has fields outside the schema: {', '.join(names)}")
+        extra = batch.select("_file", F.explode(F.map_keys(entries)).alias("k")).where(~F.col("k").isin(declared))
+        first = extra.orderBy(file_stamp("_file"), "_file").select("_file").first()
+        if first:
+            names = sorted(r["k"] for r in extra.where(F.col("_file") == first[0]).select("k").distinct().collect())
+            raise DriftRefused(f"{REFUSED}: {first[0]} has fields outside the schema: {', '.join(names)}")
         parsed = F.from_json(F.col("value"), declared_ddl, {"mode": "PERMISSIVE"})
         return batch.select(parsed.alias("_t")).select("_t.*")
 

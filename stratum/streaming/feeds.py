@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from stratum import paths
 from stratum.functions import file_stamp, strict_double, strict_int, strict_long, utc_timestamp
-from stratum.operators.quality import passes
-from stratum.plans.prices import TICK_RULES, clean_ticks, parse_ticks
+from stratum.operators.quality import RulePolicy, check_fail_rules, passes
+from stratum.plans.prices import TICK_COLUMNS, TICK_RULES, clean_ticks, parse_ticks
+from stratum.sources.landing import all_string_schema
 from stratum.sources.schemas import RATE_DDL, TICK_DDL, TRIP_COLUMNS, VENDOR_DDL, ddl_fields, ddl_names
 from stratum.streaming.ingest import (
     append_batches,
     append_files,
+    batch_folder,
     csv_stream,
     read_batches,
     read_stream,
@@ -155,6 +157,17 @@ def ingest_vendor_changes(spark, landing, target, checkpoint, max_files_per_trig
     return read_batches(spark, target, schema_of(VENDOR_DDL))
 
 
+def ingest_vendor_changes_xml(spark, landing, target, checkpoint, max_files_per_trigger=None) -> DataFrame:
+    """Vendor changes as XML files (one ``change`` element per row) -> append-only raw change table.
+
+    Text keeps its blanks; an absent or empty element is NULL.
+    """
+    options = {"rowTag": "change", "ignoreSurroundingSpaces": "false", "nullValue": "", "mode": "PERMISSIVE"}
+    schema = all_string_schema(ddl_names(VENDOR_DDL))
+    raw = read_stream(spark, "xml", landing, schema, options, max_files_per_trigger)
+    return append_files(typed_by_ddl(raw, VENDOR_DDL), target, checkpoint)
+
+
 def schema_of(ddl: str):
     """The StructType of a DDL string."""
     from pyspark.sql.types import DataType
@@ -207,6 +220,48 @@ def ingest_ticks(
     return read_batches(spark, target, schema_of(TICK_DDL))
 
 
+# Invalid ticks are set aside; a rate id that is no id means a broken feed.
+QUARANTINE_POLICY = RulePolicy(drop=TICK_RULES, fail={"rate id positive": "nok_id IS NULL OR nok_id > 0"})
+QUARANTINE_DDL = "file_name STRING, line STRING, failed_rules STRING"
+
+
+def ingest_ticks_guarded(
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    quarantine: str,
+    checkpoint: str,
+    policy: RulePolicy = QUARANTINE_POLICY,
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+) -> DataFrame:
+    """Tick JSON files -> tick table and quarantine; returns the quarantine.
+
+    A line that breaks drop rules goes to ``quarantine`` as delivered, with the names of
+    those rules; all others go to ``target``.  A broken fail rule stops the stream with
+    ``ExpectationFailed`` before either table gets a row of the batch.  A replayed batch
+    replaces its own folders in both tables.
+    """
+    lines = read_stream(spark, "text", landing, None, {"lineSep": "\n"}, max_files_per_trigger).select(
+        F.col("value").alias("line"), F.col("_metadata.file_name").alias("file_name")
+    )
+    broken = F.concat_ws(", ", *(F.when(~passes(rule), name) for name, rule in policy.drop.items()))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        judged = parse_ticks(batch, "line", keep=["file_name", "line"]).withColumn("failed_rules", broken).persist()
+        try:
+            check_fail_rules(judged, policy)
+            refused = judged.where("failed_rules != ''").select("file_name", "line", "failed_rules")
+            refused.write.mode("overwrite").parquet(batch_folder(quarantine, batch_id))
+            accepted = judged.where("failed_rules = ''").select(*TICK_COLUMNS)
+            accepted.write.mode("overwrite").parquet(batch_folder(target, batch_id))
+        finally:
+            judged.unpersist()
+
+    append_batches(lines, target, checkpoint, handle, trigger)
+    return read_batches(spark, quarantine, schema_of(QUARANTINE_DDL))
+
+
 def rule_totals(spark: SparkSession, metrics_target: str) -> DataFrame:
     """Violations per rule summed over all ingested batches."""
     m = read_batches(spark, metrics_target, schema_of("batch_id long, rule string, failing long, total long"))
@@ -243,8 +298,6 @@ def read_csv_enforced(spark: SparkSession, folder: str, ddl: str, names: list[st
     ``malformed`` is TRUE when a non-empty field among the declared ones does
     not parse as its type; extra trailing fields are dropped and never count.
     """
-    from stratum.sources.landing import all_string_schema
-
     strings = (
         spark.read.schema(all_string_schema(names))
         .option("sep", sep)

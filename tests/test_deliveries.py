@@ -4,9 +4,12 @@ import os
 
 import pytest
 
+from stratum.operators.quality import ExpectationFailed
 from stratum.plans import jobs
+from stratum.plans.vendors import owner_monthly_revenue
 from stratum.sinks.tables import save_table
 from stratum.streaming import feeds
+from stratum.streaming.board import keep_price_board
 from stratum.streaming.evolve import evolving_result, ingest_ticks_evolving, run_until_complete
 from stratum.streaming.ingest import append_files, read_stream
 
@@ -97,3 +100,53 @@ def test_articles_without_authors_and_images_have_all_columns(spark, scratch):
         assert dict(flat.dtypes)["response_0_docs_1_word_count_2"] == "bigint" and flat.count() == 1
     finally:
         spark.conf.set("spark.sql.caseSensitive", before)
+
+
+def test_board_follows_new_rates_and_ignores_late_ticks(spark, scratch):
+    os.makedirs(f"{scratch}/ticks"), os.makedirs(f"{scratch}/rates")
+    show = lambda: [tuple(r)[2:] for r in keep_price_board(spark, f"{scratch}/ticks", f"{scratch}/rates", scratch, table="gold.board").collect()]
+    assert show() == []
+    deliver(f"{scratch}/ticks", "ticks_1.json", TICK % "")
+    assert show() == [(2.0, 1, None, None)]
+    deliver(f"{scratch}/rates", "rates_1.csv", "\n".join(RATES[:2]))
+    assert show() == [(2.0, 1, 10.0, 20.0)]
+    deliver(f"{scratch}/rates", "rates_2.csv", "\n".join([RATES[0], RATES[2]]))
+    deliver(f"{scratch}/ticks", "ticks_2.json", (TICK % "").replace("03-02", "03-01").replace("2.0", "9.0"))
+    assert show() == [(2.0, 1, 11.0, 22.0)]
+
+
+def test_refused_ticks_are_kept_and_broken_feeds_stop(spark, scratch):
+    odd = [" not json ", '{"price":-1}', (TICK % "").replace('"event_id":1,', "")]
+    deliver(f"{scratch}/in", "ticks_1.json", "\n".join([TICK % "", *odd]))
+    run = lambda: feeds.ingest_ticks_guarded(spark, f"{scratch}/in", f"{scratch}/ticks", f"{scratch}/refused", f"{scratch}/ck")
+    both = "event_id is not null, price greater than 0"
+    expected = {("ticks_1.json", odd[0], both), ("ticks_1.json", odd[1], both), ("ticks_1.json", odd[2], "event_id is not null")}
+    assert {tuple(r) for r in run().collect()} == expected
+    assert spark.read.parquet(f"{scratch}/ticks").count() == 1
+    deliver(f"{scratch}/in", "ticks_2.json", (TICK % "").replace('"nok_id":1', '"nok_id":-1'))
+    for _ in range(2):
+        with pytest.raises(Exception, match=ExpectationFailed.__name__):
+            run()
+    assert spark.read.parquet(f"{scratch}/ticks").count() == 1
+
+
+def test_xml_changes_keep_their_text(spark, scratch):
+    rows = "<change><VendorID>1</VendorID><name> Ås &amp; Co </name><city></city><sequenceNum>4</sequenceNum></change>" * 2
+    deliver(f"{scratch}/in", "vendor_1.xml", f"<changes>{rows}</changes>")
+    for _ in range(2):
+        out = feeds.ingest_vendor_changes_xml(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck")
+        assert [tuple(r) for r in out.collect()] == [(1, " Ås & Co ", None, None, None, None, 4)] * 2
+
+
+def test_trips_count_for_the_owner_at_pickup(spark):
+    history = spark.sql(
+        "SELECT 1 AS VendorID, stack(2, 7, timestamp'2024-01-01', timestamp'2024-03-01', 8, timestamp'2024-03-01', NULL) AS (ownerID, __START_AT, __END_AT)"
+    )
+    trip = "tpep_pickup_datetime timestamp, tpep_dropoff_datetime timestamp, fare_amount double, total_amount double"
+    times = ["2023-12-31 23:00:00", "2024-02-29 23:59:59", "2024-03-01 00:00:00", "2024-12-01 00:00:00", None]
+    trips = spark.createDataFrame([("1.0", t, t, 1.0, 2.0) for t in times] + [("9", times[1], None, None, None)], "VendorID string, a string, b string, c double, d double")
+    typed = trips.toDF("VendorID", *(f.split()[0] for f in trip.split(", "))).selectExpr(
+        "VendorID", *(f"CAST({f.split()[0]} AS {f.split()[1]}) AS {f.split()[0]}" for f in trip.split(", "))
+    )
+    found = {(r.ownerID, r.trip_month): r.total_trips for r in owner_monthly_revenue(typed, history).collect()}
+    assert found == {(None, "2023-12"): 1, (7, "2024-02"): 1, (8, "2024-03"): 1, (8, "2024-12"): 1, (None, None): 1, (None, "2024-02"): 1}

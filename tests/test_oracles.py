@@ -21,6 +21,7 @@ CASES = [
     (V.cdc_ignore_nulls_query, V.CDC_IGNORE_NULLS_SQL),
     (V.scd2_untracked_query, V.SCD2_UNTRACKED_SQL),
     (V.vendor_history_by_arrival_query, V.VENDOR_HISTORY_BY_ARRIVAL_SQL),
+    (V.owner_monthly_revenue_query, V.OWNER_MONTHLY_REVENUE_SQL),
     (P.rate_history_query, P.RATE_HISTORY_SQL),
     (P.prices_clean_query, P.PRICES_CLEAN_SQL),
     (P.prices_daily_avg_query, P.PRICES_DAILY_AVG_SQL),
