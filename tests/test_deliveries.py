@@ -142,11 +142,11 @@ def test_trips_count_for_the_owner_at_pickup(spark):
     history = spark.sql(
         "SELECT 1 AS VendorID, stack(2, 7, timestamp'2024-01-01', timestamp'2024-03-01', 8, timestamp'2024-03-01', NULL) AS (ownerID, __START_AT, __END_AT)"
     )
-    trip = "tpep_pickup_datetime timestamp, tpep_dropoff_datetime timestamp, fare_amount double, total_amount double"
     times = ["2023-12-31 23:00:00", "2024-02-29 23:59:59", "2024-03-01 00:00:00", "2024-12-01 00:00:00", None]
-    trips = spark.createDataFrame([("1.0", t, t, 1.0, 2.0) for t in times] + [("9", times[1], None, None, None)], "VendorID string, a string, b string, c double, d double")
-    typed = trips.toDF("VendorID", *(f.split()[0] for f in trip.split(", "))).selectExpr(
-        "VendorID", *(f"CAST({f.split()[0]} AS {f.split()[1]}) AS {f.split()[0]}" for f in trip.split(", "))
+    rows = [("1.0", t) for t in times] + [("9", times[1])]
+    trips = spark.createDataFrame(rows, "VendorID string, at string").selectExpr(
+        "VendorID", "CAST(at AS timestamp) AS tpep_pickup_datetime", "CAST(at AS timestamp) AS tpep_dropoff_datetime",
+        "1.0D AS fare_amount", "2.0D AS total_amount",
     )
-    found = {(r.ownerID, r.trip_month): r.total_trips for r in owner_monthly_revenue(typed, history).collect()}
+    found = {(r.ownerID, r.trip_month): r.total_trips for r in owner_monthly_revenue(trips, history).collect()}
     assert found == {(None, "2023-12"): 1, (7, "2024-02"): 1, (8, "2024-03"): 1, (8, "2024-12"): 1, (None, None): 1, (None, "2024-02"): 1}
