@@ -19,7 +19,7 @@ from stratum.plans import prices as P
 from stratum.plans import vendors as V
 from stratum.session import use_pipeline_conf
 from stratum.sinks.tables import overwrite_table, read_table
-from stratum.streaming.cdc import maintain_vendor_table
+from stratum.streaming import cdc
 from stratum.streaming.feeds import ingest_rates, ingest_ticks, ingest_trips
 from stratum.streaming.feeds import schema_of
 from stratum.streaming.ingest import fold_new_rows, read_batches
@@ -55,14 +55,11 @@ def _new_tick_months(spark: SparkSession, clean_root: str, after_batch: int) ->
     return months, last
 
 
-def _changed_version_months(new_hist: DataFrame, old_hist: DataFrame | None) -> set | None:
-    """Months covered by rate versions that differ between two histories (``None``: all)."""
-    if old_hist is None:
-        return None
+def _changed_version_months(before: DataFrame, after: DataFrame) -> set:
+    """Months covered by rate versions that are not in both tables."""
     cols = ["currency_id", "value", "__START_AT", "__END_AT"]
-    changed = new_hist.select(*cols).exceptAll(old_hist.select(*cols)).unionByName(
-        old_hist.select(*cols).exceptAll(new_hist.select(*cols))
-    )
+    before, after = before.select(*cols), after.select(*cols)
+    changed = after.exceptAll(before).unionByName(before.exceptAll(after))
     # A closed-bound match needs an end, so versions without one cover no tick.
     spans = changed.where(F.col("__END_AT").isNotNull()).select(
         F.explode(F.sequence(F.to_date("__START_AT"), F.to_date("__END_AT"))).alias("d")
@@ -74,14 +71,13 @@ def run_prices(spark: SparkSession, tick_landing: str, rate_landing: str, state:
     """One run of the prices job; returns the daily average table.
 
     Ticks and rates are appended once each; every tick batch also appends its
-    cleansed ticks, partitioned by month.  The rate history is rebuilt from the
-    append-only raw rates into a new version folder.  The daily average is
-    then recomputed only for changed months: months of newly arrived ticks
-    and months covered by rate versions that differ from the last committed
-    history.  Only those month partitions are replaced, and the cleansed
-    ticks read for them are pruned by their month partitions.  Finally a
-    small state file records the history version and the last applied tick
-    batch; a run that stops before that point is redone in full by the next
+    cleansed ticks, partitioned by month.  New rates update the history of their
+    own currencies.  The daily average is then recomputed only for changed
+    months: months of newly arrived ticks and months covered by rate versions
+    that changed since the last finished run.  Only those month partitions are
+    replaced, and the cleansed ticks read for them are pruned by their month
+    partitions.  Finally a small state file records the last applied tick and
+    rate batches; a run that stops before that point is made up for by the next
     run, so any sequence of runs gives the tables of one run over all files.
     """
     use_pipeline_conf(spark)
@@ -96,21 +92,21 @@ def run_prices(spark: SparkSession, tick_landing: str, rate_landing: str, state:
         _tb(state, "tick_rule_counts"),
         clean_target=clean_root,
     )
-    rates = ingest_rates(spark, rate_landing, _tb(state, P.RAW_RATES), _ck(state, P.RAW_RATES))
+    raw_rates = _tb(state, P.RAW_RATES)
+    ingest_rates(spark, rate_landing, raw_rates, _ck(state, P.RAW_RATES))
+    rate_state = paths.join(state, P.RATE_HISTORY)
+    hist = cdc.maintain_rate_history(spark, raw_rates, rate_state)
     done = _load_state(spark, state_file)
-    version = int(done.get("history_version", 0)) + 1
-    hist_root = paths.join(wh, "prices", P.RATE_HISTORY)
-    hist = overwrite_table(P.rate_history(rates), wh, f"prices.{P.RATE_HISTORY}/v={version}")
-    overwrite_table(hist, wh, f"prices.{P.CLEAN_RATES}")
-    old = None
-    if done.get("history_version"):
-        old = spark.read.parquet(paths.join(hist_root, f"v={done['history_version']}"))
-    rate_months = _changed_version_months(hist, old)
+    rate_batch = cdc.last_batch(spark, rate_state, "rates")
+    rate_months: set = set()
+    if rate_batch > done.get("rate_batch", -1) or not done:
+        overwrite_table(hist, wh, f"prices.{P.CLEAN_RATES}")
+        rate_months = _changed_version_months(*cdc.before_and_after(spark, rate_state, "rates", done.get("rate_batch", -1)))
     tick_months, last_batch = _new_tick_months(spark, clean_root, int(done.get("last_batch", -1)))
     daily_path = paths.join(wh, "prices", P.DAILY_AVG)
     if paths.list_dirs(spark, clean_root):
         ticks = read_batches(spark, clean_root, schema_of(P.CLEAN_TICK_DDL + ", batch INT, month STRING"))
-        if rate_months is not None and paths.exists(spark, daily_path):
+        if paths.exists(spark, daily_path):
             months = sorted(m for m in rate_months | tick_months if m is not None)
             keep = F.col("month").isin(months) if months else F.lit(False)
             if None in tick_months:
@@ -127,16 +123,16 @@ def run_prices(spark: SparkSession, tick_landing: str, rate_landing: str, state:
         )
     elif not paths.exists(spark, daily_path):  # rates came first
         spark.createDataFrame([], P.DAILY_AVG_DDL + ", month STRING").write.parquet(daily_path)
-    paths.write_text(spark, state_file, json.dumps({"history_version": version, "last_batch": last_batch}))
+    paths.write_text(spark, state_file, json.dumps({"rate_batch": rate_batch, "last_batch": last_batch}))
     return read_daily_average(spark, state)
 
 
 def read_rate_history(spark: SparkSession, state: str) -> DataFrame:
-    """The rate history committed by the last successful prices run."""
-    version = _load_state(spark, paths.join(state, "prices_state.json")).get("history_version")
-    if version is None:
-        raise FileNotFoundError(f"no committed prices run under {state}")
-    return spark.read.parquet(paths.join(state, "warehouse", "prices", P.RATE_HISTORY, f"v={version}"))
+    """The rate history as the last finished prices run left it."""
+    done = _load_state(spark, paths.join(state, "prices_state.json"))
+    if not done:
+        raise FileNotFoundError(f"no finished prices run under {state}")
+    return cdc.read_table_of(spark, paths.join(state, P.RATE_HISTORY), "rates", done["rate_batch"])
 
 
 def read_daily_average(spark: SparkSession, state: str) -> DataFrame:
@@ -149,7 +145,7 @@ def run_vendor_trips(spark: SparkSession, trip_landing: str, vendor_landing: str
 
     Trips are appended once each, and only the newly appended trips are folded
     into additive per-(vendor, month) partials; vendor changes feed the
-    incrementally maintained history (only touched key buckets are rewritten);
+    incrementally maintained history (only vendors with new changes are rebuilt);
     the silver copy and current vendors are refreshed, and the KPI table is
     rebuilt from the small partials table joined to the current owners.
     """
@@ -162,7 +158,7 @@ def run_vendor_trips(spark: SparkSession, trip_landing: str, vendor_landing: str
     partials = fold_new_rows(
         spark, bronze, trips.schema, V.trip_partials, _tb(state, "trip_partials"), _ck(state, "trip_partials")
     )
-    hist = maintain_vendor_table(spark, vendor_landing, paths.join(state, "vendor_cdc"), "history")
+    hist = cdc.maintain_vendor_table(spark, vendor_landing, paths.join(state, "vendor_cdc"), "history")
     silver = overwrite_table(hist, wh, V.HISTORY_COPY)
     current = overwrite_table(V.current_vendors(silver), wh, V.CURRENT)
     return overwrite_table(V.monthly_kpis_from_partials(partials, current), wh, V.MONTHLY_KPIS)

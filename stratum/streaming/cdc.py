@@ -1,18 +1,23 @@
 """Keep type 1 or type 2 tables up to date as change files arrive.
 
-Each micro-batch of change events is appended to a change log (Parquet,
-partitioned by batch and key bucket ``pmod(xxhash64(key), buckets)``).  Then
-only the buckets the batch touched are recomputed from the whole log and
-replaced by dynamic partition overwrite.  Because the target depends only on
-the log, late events, ties and replays give exactly what a full rebuild over
-the same files gives, and a failed run is replayed safely: the batch rewrites
-its own log folder and recomputes the same buckets.
-
-Targets carry one marker row per touched bucket (hidden on read) so a bucket
-whose keys were all deleted is still replaced.  For type 1 a truncate touches
-every bucket.  Only the touched bucket numbers reach the driver.
-``maintain_keyed_table`` is the general form; ``maintain_vendor_table``
-applies it to the vendor change feed.
+Each micro-batch of change events is appended to a change log.  Then only the
+keys that have events in the batch are rebuilt, from all their logged events,
+and their rows are written as a new layer of the table.  A reader takes each
+key's rows from the newest layer that has the key, so untouched keys are
+neither recomputed nor rewritten.  A layer also has one marker row per key, so
+a key that was deleted hides its older rows.
+
+Because a key's rows depend only on its logged events, late events, ties and
+replays give exactly what a full rebuild over the same files gives.  A failed
+run is replayed safely: the batch writes the same log folder and layer again.
+
+After every ``merge_every`` batches log and table are merged into one folder
+each, so a run never opens more than that many small folders.  Merging drops
+exact repeats of events.  Earlier folders stay (nothing here removes them);
+those up to the newest merged one are needed only to compare with earlier states.
+
+``maintain_keyed_table`` is the general form; ``maintain_vendor_table`` and
+``maintain_rate_history`` apply it to the vendor changes and exchange rates.
 """
 
 from __future__ import annotations
@@ -21,24 +26,77 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratum import paths
+from stratum.operators.cdc import START
+from stratum.plans import prices as P
 from stratum.plans import vendors as V
-from stratum.sources.schemas import VENDOR_DDL, ddl_names
+from stratum.sources.schemas import RATE_DDL, VENDOR_DDL, ddl_names
 from stratum.streaming.feeds import bind_by_header, schema_of, typed_by_ddl, vendor_change_stream
-from stratum.streaming.ingest import append_batches
+from stratum.streaming.ingest import append_batches, batch_folder, read_stream
 
 TRUNCATE_BUCKET = -1
+MERGE_EVERY = 20
+
+_VENDOR_STATE = "VendorID INT, name STRING, city STRING, email STRING, ownerID INT"
+TABLE_DDL = {
+    "history": f"{_VENDOR_STATE}, __START_AT INT, __END_AT INT",
+    "latest": _VENDOR_STATE,
+    "rates": f"{RATE_DDL}, __START_AT TIMESTAMP, __END_AT TIMESTAMP",
+}
+TABLE_KEYS = {"history": [V.KEY], "latest": [V.KEY], "rates": ["currency_id"]}
 
 
 def key_bucket(keys: Sequence[str], buckets: int, is_truncate: Column | None = None) -> Column:
     """Bucket of each event's key; truncates go to their own bucket."""
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     if is_truncate is None:
         return bucket
     return F.when(F.coalesce(is_truncate, F.lit(False)), F.lit(TRUNCATE_BUCKET)).otherwise(bucket)
 
 
+def _complete(spark: SparkSession, root: str, above: int, upto: int | None) -> list[int]:
+    """Numbers of the completely written batch folders of ``root`` in (``above``, ``upto``]."""
+    numbers = [int(d.removeprefix("batch=")) for d in paths.list_dirs(spark, root) if d.startswith("batch=")]
+    wanted = sorted(n for n in numbers if n > above and (upto is None or n <= upto))
+    return [n for n in wanted if paths.exists(spark, paths.join(batch_folder(root, n), "_SUCCESS"))]
+
+
+def _read_folders(spark: SparkSession, root: str, numbers: Sequence[int], schema: T.StructType) -> DataFrame:
+    full = T.StructType([*schema.fields, T.StructField("batch", T.IntegerType())])
+    if not numbers:
+        return spark.createDataFrame([], full)
+    folders = [batch_folder(root, n) for n in numbers]
+    return spark.read.schema(full).option("basePath", root).parquet(*folders).select(*full.names)
+
+
+def _layers(spark: SparkSession, root: str, upto: int | None) -> tuple[list[int], list[int]]:
+    """The newest merged folder up to batch ``upto`` (if any) and the layers after it."""
+    merged = _complete(spark, paths.join(root, "merged"), -1, upto)[-1:]
+    return merged, _complete(spark, paths.join(root, "layers"), merged[0] if merged else -1, upto)
+
+
+def _read_layers(spark: SparkSession, root: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
+    merged, recent = _layers(spark, root, upto)
+    layers = _read_folders(spark, paths.join(root, "layers"), recent, schema)
+    return _read_folders(spark, paths.join(root, "merged"), merged, schema).union(layers) if merged else layers
+
+
+def _merge(spark: SparkSession, root: str, rows: DataFrame, batch_id: int, by: Sequence[str] = ()) -> None:
+    """Write ``rows`` as the merged folder of ``batch_id``, in files of even size."""
+    hint = f"REBALANCE({', '.join(by)})" if by else "REBALANCE"
+    even = spark.sql(f"SELECT /*+ {hint} */ * FROM {{rows}}", rows=rows)
+    even.write.mode("overwrite").partitionBy(*by).parquet(batch_folder(paths.join(root, "merged"), batch_id))
+
+
+def of_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are among ``wanted``; a NULL key matches a NULL."""
+    right = wanted.select(*[F.col(k).alias(f"_wanted_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_wanted_{k}")) for k in keys]
+    return rows.join(right, same, "left_semi")
+
+
 def maintain_keyed_table(
     stream: DataFrame,
     state: str,
@@ -49,17 +107,16 @@ def maintain_keyed_table(
     buckets: int = 16,
     is_truncate: Column | None = None,
     truncate_resets_all: bool = False,
+    merge_every: int = MERGE_EVERY,
 ) -> None:
     """One run of an incrementally maintained table over a stream of change events.
 
     ``prepare`` checks and types each micro-batch (it may raise to stop the
     run before anything is written); ``build`` turns all logged events of a
-    set of key buckets into the target rows of those keys.  Events are logged
-    per batch and key bucket; the buckets a batch touches are rebuilt from the
-    whole log and replaced by dynamic partition overwrite, with one hidden
-    marker row per bucket so a bucket that became empty is replaced too.
-    With ``truncate_resets_all`` a truncate touches every bucket and every
-    rebuild also reads the logged truncates.
+    set of keys into the target rows of those keys.  The log is partitioned by
+    key bucket, so a batch reads only the buckets of its keys.  With
+    ``truncate_resets_all`` a truncate rebuilds every key and every rebuild
+    also reads the logged truncates.
     """
     log = paths.join(state, "change_log")
     target = paths.join(state, target_name)
@@ -68,41 +125,69 @@ def maintain_keyed_table(
         s = batch.sparkSession
         events = prepare(batch)
         columns = events.columns
-        events = events.withColumn("key_bucket", key_bucket(keys, buckets, is_truncate))
-        events.write.mode("overwrite").partitionBy("key_bucket").parquet(paths.join(log, f"batch={batch_id}"))
-        touched = {r[0] for r in events.select("key_bucket").distinct().collect()}
-        if TRUNCATE_BUCKET in touched and truncate_resets_all:
-            touched = set(range(buckets))
-        touched.discard(TRUNCATE_BUCKET)
+        bucketed = events.withColumn("key_bucket", key_bucket(keys, buckets, is_truncate))
+        logged_now = batch_folder(paths.join(log, "layers"), batch_id)
+        bucketed.write.mode("overwrite").partitionBy("key_bucket").parquet(logged_now)
+        touched = [int(d.removeprefix("key_bucket=")) for d in paths.list_dirs(s, logged_now) if d.startswith("key_bucket=")]
         if not touched:
-            return None
-        wanted = sorted(touched) + ([TRUNCATE_BUCKET] if truncate_resets_all else [])
-        scope = s.read.parquet(log).where(F.col("key_bucket").isin(wanted)).select(*columns)
-        table = build(scope).withColumns({"key_bucket": key_bucket(keys, buckets), "_marker": F.lit(False)})
-        markers = s.createDataFrame([(b,) for b in sorted(touched)], "key_bucket int").select(
-            *[
-                F.lit(None).cast(f.dataType).alias(f.name)
-                for f in table.schema.fields
-                if f.name not in ("key_bucket", "_marker")
-            ],
-            F.col("key_bucket").cast(table.schema["key_bucket"].dataType),
+            return
+
+        is_event = F.col("key_bucket") != TRUNCATE_BUCKET
+        fresh = _read_folders(s, paths.join(log, "layers"), [batch_id], bucketed.schema)
+        logged = _read_layers(s, log, bucketed.schema, batch_id - 1).union(fresh)
+        if truncate_resets_all and TRUNCATE_BUCKET in touched:
+            changed = logged.where(is_event).select(*keys).distinct()
+            scope = logged
+        else:
+            changed = fresh.where(is_event).select(*keys).distinct()
+            scope = of_keys(logged.where(is_event & F.col("key_bucket").isin(touched)), changed, keys)
+            if truncate_resets_all:
+                scope = scope.union(logged.where(~is_event))
+        table = build(scope.select(*columns)).withColumn("_marker", F.lit(False))
+        markers = changed.select(
+            *[(F.col(f.name) if f.name in keys else F.lit(None).cast(f.dataType)).alias(f.name) for f in table.schema[:-1]],
             F.lit(True).alias("_marker"),
         )
-        (
-            table.unionByName(markers)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("key_bucket")
-            .parquet(target)
-        )
-        return None
+        table.union(markers).write.mode("overwrite").parquet(batch_folder(paths.join(target, "layers"), batch_id))
+
+        if len(_layers(s, log, batch_id)[1]) >= merge_every:
+            _merge(s, log, logged.drop("batch").distinct(), batch_id, ["key_bucket"])
+            current = read_keyed_table(s, state, target_name, T.StructType(table.schema[:-1]), keys, batch_id)
+            _merge(s, target, current.withColumn("_marker", F.lit(False)), batch_id)
 
     append_batches(stream, paths.join(state, "unused"), paths.join(state, "checkpoint"), handle)
 
 
-def read_keyed_table(spark: SparkSession, state: str, target_name: str, columns: Sequence[str]) -> DataFrame:
-    """A maintained table without its bucket and marker columns."""
-    return spark.read.parquet(paths.join(state, target_name)).where(~F.col("_marker")).select(*columns)
+def read_keyed_table(
+    spark: SparkSession, state: str, target_name: str, schema: T.StructType, keys: Sequence[str], upto: int | None = None
+) -> DataFrame:
+    """A maintained table as it stands, or as it stood after batch ``upto``."""
+    marked = T.StructType([*schema.fields, T.StructField("_marker", T.BooleanType())])
+    rows = _read_layers(spark, paths.join(state, target_name), marked, upto)
+    newest = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
+    return of_keys(rows, newest, [*keys, "batch"]).where(~F.col("_marker")).select(*schema.names)
+
+
+def last_batch(spark: SparkSession, state: str, kind: str) -> int:
+    """Number of the last batch applied to a maintained table, -1 before the first."""
+    return max(_complete(spark, paths.join(state, kind, "layers"), -1, None), default=-1)
+
+
+def read_table_of(spark: SparkSession, state: str, kind: str, upto: int | None = None) -> DataFrame:
+    """The ``history``, ``latest`` or ``rates`` table below ``state``, also as of an earlier batch."""
+    return read_keyed_table(spark, state, kind, schema_of(TABLE_DDL[kind]), TABLE_KEYS[kind], upto)
+
+
+def before_and_after(spark: SparkSession, state: str, kind: str, since: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of every key touched after batch ``since``: as they stood then, and now."""
+    keys = TABLE_KEYS[kind]
+    root = paths.join(state, kind, "layers")
+    later = _read_folders(spark, root, _complete(spark, root, since, None), schema_of(TABLE_DDL[kind]))
+    touched = later.select(*keys).distinct()
+    return (
+        of_keys(read_table_of(spark, state, kind, since), touched, keys),
+        of_keys(read_table_of(spark, state, kind), touched, keys),
+    )
 
 
 def maintain_vendor_table(
@@ -112,17 +197,14 @@ def maintain_vendor_table(
     kind: str = "history",
     buckets: int = 16,
     max_files_per_trigger: int | None = None,
+    merge_every: int = MERGE_EVERY,
 ) -> DataFrame:
-    """One run: apply every new vendor change file to the ``kind`` table.
+    """One run: apply every new vendor change file to the ``kind`` table and return it.
 
     ``kind`` is ``history`` (type 2) or ``latest`` (type 1).  ``state`` holds
-    the change log, the checkpoint and the target.  ``buckets`` sets how
-    finely keys are grouped: a batch recomputes every key of the buckets it
-    touches, so many keys and small batches call for more buckets, while
-    each bucket adds one folder per batch to the log.  By default all files that
-    arrived since the last run form one batch, so a run recomputes each
-    touched bucket once.  A file with columns outside the declared schema
-    stops the run before anything of it is logged.  Returns the target table.
+    the change log, the checkpoint and the target.  By default all files that
+    arrived since the last run form one batch.  A file with columns outside the
+    declared schema stops the run before anything of it is logged.
     """
     if kind not in ("history", "latest"):
         raise ValueError("kind must be 'history' or 'latest'")
@@ -135,24 +217,44 @@ def maintain_vendor_table(
     maintain_keyed_table(
         vendor_change_stream(spark, landing, max_files_per_trigger),
         state,
-        [V.KEY],
+        TABLE_KEYS[kind],
         prepare,
         V.vendor_history if kind == "history" else V.latest_vendors,
         kind,
         buckets,
         is_truncate=F.col("operation") == "TRUNCATE",
         truncate_resets_all=kind == "latest",
+        merge_every=merge_every,
+    )
+    return read_table_of(spark, state, kind)
+
+
+def maintain_rate_history(spark: SparkSession, raw_rates: str, state: str, merge_every: int = MERGE_EVERY) -> DataFrame:
+    """One run: apply the rates appended to the raw table since the last run; returns the rate history."""
+    paths.mkdirs(spark, raw_rates)  # the table may still be without rows
+    maintain_keyed_table(
+        read_stream(spark, "parquet", raw_rates, schema_of(RATE_DDL)),
+        state,
+        TABLE_KEYS["rates"],
+        lambda batch: batch,
+        P.rate_history,
+        "rates",
+        merge_every=merge_every,
+    )
+    return read_table_of(spark, state, "rates")
+
+
+def rate_history_changes(spark: SparkSession, state: str, since: int) -> DataFrame:
+    """Rate versions that batches after ``since`` ``added`` or ``changed``, with their present values.
+
+    A version is one currency and start.  It changes when a newer one closes it or a
+    tie with a greater event replaces its values; untouched versions are left out.
+    """
+    before, after = before_and_after(spark, state, "rates", since)
+    version = ["currency_id", START]
+    known = before.select(*version, F.lit("changed").alias("change"))
+    return (
+        after.exceptAll(before)
+        .join(known, version, "left")
+        .select(*version, F.coalesce("change", F.lit("added")).alias("change"), "event_id", "value", "__END_AT")
     )
-    return read_vendor_table(spark, state, kind)
-
-
-def read_vendor_table(spark: SparkSession, state: str, kind: str) -> DataFrame:
-    """The maintained table without bucket and marker columns."""
-    target = paths.join(state, kind)
-    cols = V.HISTORY_COLUMNS if kind == "history" else [V.KEY, *V.PAYLOAD]
-    if not paths.exists(spark, target):
-        ddl = VENDOR_DDL.replace(", operation STRING, sequenceNum INT", "")
-        if kind == "history":
-            ddl += ", __START_AT INT, __END_AT INT"
-        return spark.createDataFrame([], schema_of(ddl))
-    return spark.read.parquet(target).where(~F.col("_marker")).select(*cols)

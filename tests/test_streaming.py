@@ -194,8 +194,8 @@ def test_incremental_equals_rebuild_for_random_split_and_order(spark, scratch, s
             lines = [VENDOR_HEADER] + [";".join(text(v) for v in r) for r in parts[i]]
             write(land, f"vendor_{i}_2024-01-0{i + 1}_000000.csv", lines, 1_000 * (run + 1) + i)
             delivered += parts[i]
-        hist = cdc.maintain_vendor_table(spark, land, state, "history", buckets=5)
-        latest = cdc.maintain_vendor_table(spark, land, state + "-1", "latest", buckets=5)
+        hist = cdc.maintain_vendor_table(spark, land, state, "history", buckets=5, merge_every=2)
+        latest = cdc.maintain_vendor_table(spark, land, state + "-1", "latest", buckets=5, merge_every=2)
         so_far = spark.createDataFrame(delivered, V.delivered_changes(spark, small).schema)
         assert sorted(map(tuple, hist.collect()), key=repr) == sorted(
             map(tuple, V.vendor_history(so_far).collect()), key=repr
