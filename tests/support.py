@@ -12,7 +12,7 @@ from collections import Counter
 
 from pyspark.sql import DataFrame
 
-FEEDS = ("trip_records", "vendor_changes", "fx_rates", "tick_feed", "article_feed")
+FEEDS = ("trip_records", "vendor_changes", "fx_rates", "tick_feed", "article_feed", "article_late_feed")
 
 
 def duckdb_rows(sql: str, tables_dir: str, feeds=FEEDS) -> tuple[list[str], list[tuple]]:
