@@ -87,6 +87,13 @@ def _scrambled(value: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), replaced), "")
 
 
+def _fresh(digest: Column, length: Column) -> Column:
+    """Lower-case letters and digits from a digest; the first is a letter."""
+    signs = "abcdefghijklmnopqrstuvwxyz0123456789"
+    sign = lambda i: F.substr(F.lit(signs), F.pmod(_byte(digest, i), F.when(i == 0, 26).otherwise(36)) + 1, F.lit(1))
+    return F.array_join(F.transform(F.sequence(F.lit(0), length - 1), sign), "")
+
+
 def _luhn(number: Column) -> Column:
     """``number`` with its last digit set so that the card checksum holds."""
     body = F.reverse(F.split(F.regexp_replace(F.substr(number, F.lit(1), F.length(number) - 1), r"\D", ""), ""))
@@ -124,7 +131,10 @@ def _name(value: Column, key: str, attempt: int) -> Column:
 
 
 def surrogate(value: Column, kind: Column, key: str, attempt: int) -> Column:
-    """The keyed replacement of one entity; another attempt gives another one."""
+    """The keyed replacement of one entity; another attempt gives another one.
+
+    Kinds whose format may leave few or no other values grow with the attempts, so a free one is always found.
+    """
     digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(attempt), kind, value), 512)
     mixed = _scrambled(value, digest)
 
@@ -137,14 +147,20 @@ def surrogate(value: Column, kind: Column, key: str, attempt: int) -> Column:
     )
     # Addresses move below the reserved top-level domain "example".
     address = F.concat(F.regexp_extract(mixed, r"^[^@]+@[^.]+", 0), F.lit(".example"))
+    if attempt:
+        address = F.concat(_fresh(digest, F.lit(attempt)), address)
+    name = F.regexp_extract(value, f"^{_SECRET_NAME}", 0)
+    secret = F.concat(name, _fresh(digest, F.length(value) - F.length(name) + attempt))
+    # Short numbers with a country code have few others of their length.
+    more_digits = F.substr(F.translate(digest, "abcdef", "012345"), F.lit(1), F.lit(attempt // 4))
     return (
         F.when(kind == "email", address)
-        .when(kind == "secret", keeping(f"^{_SECRET_NAME}"))
+        .when(kind == "secret", secret)
         .when(kind == "access_key", keeping("^AKIA"))
         .when(kind == "ip", octets)
         .when(kind == "card", _luhn(mixed))
         .when(kind == "iban", keeping("^[A-Z]{2}"))
-        .when(kind == "phone", keeping(r"^\+\d{1,3}"))
+        .when(kind == "phone", F.concat(keeping(r"^\+\d{1,3}"), more_digits))
         .when(kind == "person", _name(value, key, attempt))
         .otherwise(mixed)
     )

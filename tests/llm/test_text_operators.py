@@ -83,6 +83,14 @@ def test_many_surrogates_stay_distinct(spark):
     assert len(set(made)) == len(texts) and not set(made) & set(texts)
 
 
+def test_values_without_room_for_others_are_replaced(spark):
+    # Made-up secrets without ASCII letters or digits, addresses that differ only in their domain, short numbers.
+    texts = ["password: ********", "token: следующий", "-@-.a", "-@-.b", *(f"+100{i:02}" for i in range(100))]
+    made = [r.text for r in privacy.replace_private(rows_of(spark, *texts)).orderBy("doc_id").collect()]
+    assert re.fullmatch("password: [a-z0-9]{8,}", made[0]) and re.fullmatch("token: [a-z0-9]{9,}", made[1])
+    assert len(set(made)) == len(texts) and not set(made) & set(texts)
+
+
 def test_mix_meets_targets(spark):
     random.seed(2)
     rows = [(i, "w " * random.randint(0, 40), "en", random.choice(["a", "b", "c", "d", None]), "x", 1) for i in range(400)]
