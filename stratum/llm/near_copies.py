@@ -32,24 +32,25 @@ CHUNK = 2048
 
 
 def sketches(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, n_shingles``, a digest of the shingle set, band keys, and the signature at a byte a slot."""
+    """``doc_id, n_shingles``, a digest of the shingle set, band keys (also as bytes), and the signature at a byte a slot."""
 
     def sketch(texts: list[str | None]) -> dict:
-        out: dict = {"n_shingles": [], "digest": [], "bands": [], "slots": []}
+        out: dict = {"n_shingles": [], "digest": [], "bands": [], "keys": [], "slots": []}
         for text in texts:
             found = shingle_set(text, width)
             out["n_shingles"].append(len(found))
             if len(found):
                 sig = signature(found, SLOTS)
                 out["digest"].append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
-                out["bands"].append(band_keys(sig, BAND))
+                out["bands"].append(keys := band_keys(sig, BAND))
+                out["keys"].append(keys.tobytes())
                 out["slots"].append(sig.astype(np.uint8).tobytes())
             else:
-                for name in ("digest", "bands", "slots"):
+                for name in ("digest", "bands", "keys", "slots"):
                     out[name].append(None)
         return out
 
-    schema = "n_shingles long, digest binary, bands array<long>, slots binary"
+    schema = "n_shingles long, digest binary, bands array<long>, keys binary, slots binary"
     return by_batch(docs, sketch, schema, ["text"], ["doc_id"])
 
 
@@ -87,7 +88,7 @@ def wide_signatures(texts: DataFrame, width: int) -> DataFrame:
 def likely_pairs(members: DataFrame, least: float) -> DataFrame:
     """Pairs ``a, b`` of one band but different groups that may reach the similarity ``least``.
 
-    ``members`` has ``band``, its ``number`` and size ``n``, and ``id, group, slots, wide``.
+    ``members`` has ``band``, its ``number`` and size ``n``, and ``id, group, keys, slots, wide``.
     Large bands are cut into chunks, and every pair of chunks is a task's work of bounded size.
     """
     chunks = F.ceil(F.col("n") / CHUNK).cast("int")
@@ -98,20 +99,21 @@ def likely_pairs(members: DataFrame, least: float) -> DataFrame:
             "band",
             F.least("own", "other").alias("low"),
             F.greatest("own", "other").alias("high"),
-            *("number", "id", "group", "slots", "wide"),
+            *("number", "id", "group", "keys", "slots", "wide"),
         )
     )
 
-    def pairs_of(number: int, ids: np.ndarray, groups: np.ndarray, slots: np.ndarray, wide: np.ndarray):
+    def pairs_of(number: int, ids: np.ndarray, groups: np.ndarray, *tables: np.ndarray):
         names, place, size = np.unique(groups, return_inverse=True, return_counts=True)
-        bands = slots.view(np.uint32)  # BAND slots of a byte each
+        keys, slots, wide = tables
+        keys = keys.view(np.int64)
         done = np.zeros(len(ids), bool)
         # All but the largest group are compared with every row that is not done.
         for i in np.flatnonzero(place != size.argmax()) if len(names) > 1 else []:
             done[i] = True
             alike = np.flatnonzero(~done & (place != place[i]) & ((slots == slots[i]).mean(1) >= least - MARGIN))
-            # A pair belongs to the first band that it shares.
-            alike = alike[(bands[alike] == bands[i]).argmax(1) == number]
+            # A pair belongs to the first band that it shares; slots of a byte can agree by chance, keys do not.
+            alike = alike[(keys[alike] == keys[i]).argmax(1) == number]
             alike = alike[(wide[alike] == wide[i]).mean(1) >= least - WIDE_MARGIN]
             yield np.minimum(ids[alike], ids[i]), np.maximum(ids[alike], ids[i])
 
@@ -119,8 +121,8 @@ def likely_pairs(members: DataFrame, least: float) -> DataFrame:
         key, rows = None, []  # rows come sorted by band and chunks
 
         def batch_of(rows: list) -> Iterator[pa.RecordBatch]:
-            number, ids, groups, slots, wide = zip(*rows, strict=True)
-            tables = (np.frombuffer(b"".join(x), np.uint8).reshape(len(ids), -1) for x in (slots, wide))
+            number, ids, groups, *sketched = zip(*rows, strict=True)
+            tables = (np.frombuffer(b"".join(x), np.uint8).reshape(len(ids), -1) for x in sketched)
             found = list(pairs_of(number[0], np.array(ids), np.array(groups), *tables))
             if found:
                 columns = [pa.array(np.concatenate(c)) for c in zip(*found, strict=True)]
@@ -177,7 +179,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame
     )
     ends = grouped.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most"))
     apart = stored(grouped.join(ends.filter("least < most"), "band", "left_semi"))
-    slots = first.select(F.col("doc_id").alias("id"), "slots")
+    slots = first.select(F.col("doc_id").alias("id"), "keys", "slots")
     wide = wide_signatures(texts.join(apart.select("id").distinct(), "id", "left_semi"), width)
     likely = likely_pairs(apart.join(slots, "id").join(wide, "id"), percent / 100)
     more = stored(likely.join(pairs, ["a", "b"], "left_anti"))

@@ -8,7 +8,7 @@ import numpy as np
 
 from stratum.llm.grouping import components
 from stratum.llm.language import UNKNOWN, identify, train_language_model
-from stratum.llm.near_copies import near_copies
+from stratum.llm.near_copies import likely_pairs, near_copies
 from stratum.llm.neighbours import nearest_neighbours
 from stratum.llm.suffix_tree import score_texts
 
@@ -42,6 +42,18 @@ def test_near_copies_equal_brute_force(spark):
     assert near_copies(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_bands_alike_by_chance_lose_no_pair(spark):
+    # Three signatures share band 5; the bytes of band 0 agree too, its keys do not.
+    slots = [bytes([7] * 128)] * 3
+    keys = [np.array([i if k == 0 else k for k in range(32)]).astype(np.int64) for i in (100, 200, 300)]
+    for k in keys:
+        k[1:5] += k[0]
+    rows = [(5, 5, 3, i, i, keys[i].tobytes(), slots[i], bytes(1024)) for i in range(3)]
+    schema = "band long, number int, n long, id long, group long, keys binary, slots binary, wide binary"
+    found = likely_pairs(spark.createDataFrame(rows, schema), 0.75).collect()
+    assert sorted((r.a, r.b) for r in found) == [(0, 1), (0, 2), (1, 2)]
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 103), (103, 101), (7, 7)]
     random.Random(6).shuffle(links)
