@@ -124,6 +124,21 @@ def due_position(done: Column, tilt: Column) -> Column:
     return 2 * done / ((1 + tilt) + F.sqrt(F.greatest(F.lit(0.0), (1 + tilt) * (1 + tilt) - 4 * tilt * done)))
 
 
+def mix_schedule(docs: DataFrame, **options) -> DataFrame:
+    """The plan of :func:`mix_plan` in training order, one row per row of ``docs``.
+
+    Adds ``position`` (0 to 1), when the document is due for the first time; documents
+    that are never taken have none and come last.  ``text`` is left out.
+    """
+    planned = mix_plan(docs, **options)
+    done = F.col("_start") / F.greatest(F.col("target"), F.lit(1.0))
+    due = F.when(F.col("taken") > 0, due_position(F.least(done, F.lit(1.0)), F.col("tilt")))
+    kept = [F.col(f"`{c}`") for c in planned.columns if c not in ("text", "tilt", "_start", "position")]
+    # Stored, as finding the ranges reads it once more; doc_id spreads the documents without a position.
+    order = [F.col("position").asc_nulls_last(), F.col("doc_id")]
+    return stored(planned.select(*kept, due.alias("position"))).repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed training set: whole documents, repeated as planned, in training order.
 
@@ -144,6 +159,6 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
 
 def mix_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of each document the mix takes."""
+    """How much of each document the mix takes, and when it is due, in training order."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    return mix_plan(docs).select("doc_id", *PLAN_COLUMNS)
+    return mix_schedule(docs).select("doc_id", *PLAN_COLUMNS, "position")

@@ -122,6 +122,15 @@ def test_mixed_documents_follow_the_plan(spark):
     assert [r.position for r in mixed] == sorted(r.position for r in mixed) and len(mixed) == 50
 
 
+def test_every_taken_document_has_a_position(spark, scratch):
+    docs = [(i, "one two three", "en", "abc"[i % 3], "x", 1) for i in range(90)] + [(90, "", "en", "a", "x", 1)]
+    spark.createDataFrame(docs, ROWS).write.parquet(f"{scratch}/documents.parquet")
+    got = mixing.mix_query(spark, scratch).collect()
+    due = [r.position for r in got if r.taken]
+    assert len(got) == 91 and due == sorted(due) and min(due) == 0 and 0.5 < max(due) <= 1
+    assert all((r.position is None) == (r.taken == 0) for r in got)
+
+
 CONTROL = ["</turn>", "<turn ", "\\", "\n", "a", " ", "\\</turn>"]
 
 
