@@ -1,8 +1,9 @@
 """Find licence notices: exact phrases, and text blocks that contain a notice template.
 
-The second part is an exact set-similarity join.  A line matches a template if it
+The second part is an exact set-similarity join.  A text is cut into overlapping
+blocks twice as long as a template, whatever its line breaks.  A block matches if it
 holds at least :data:`CONTAINMENT` of the template's distinct words.  Words are
-ordered by their frequency over all lines, rarest first, so only a template's few
+ordered by their frequency over all blocks, rarest first, so only a template's few
 rarest words have to be looked up; the words' places in that order rule out most
 pairs before the sets are compared.
 """
@@ -60,24 +61,56 @@ def _phrase_label(found: Column) -> Column:
     return out
 
 
-def notice_templates() -> list[tuple[int, str, list[str], int]]:
-    """Number, label, distinct words and least overlap of each notice."""
+def notice_templates() -> list[tuple[int, str, list[str], int, int]]:
+    """Number, label, distinct words, least overlap and length in words of each notice."""
     out = []
     for number, (label, text) in enumerate(NOTICES):
-        tokens = sorted(set(re.findall("[0-9a-z]+", text.lower())))
-        out.append((number, label, tokens, math.ceil(CONTAINMENT * len(tokens) - 1e-9)))
+        found = re.findall("[0-9a-z]+", text.lower())
+        tokens = sorted(set(found))
+        out.append((number, label, tokens, math.ceil(CONTAINMENT * len(tokens) - 1e-9), len(found)))
     return out
 
 
+def telling_words(length: int | None = None) -> list[str]:
+    """Words of which every match holds one: more of each notice (of a length) than a match may lack."""
+    return sorted(
+        {
+            word
+            for _, _, tokens, least, n in notice_templates()
+            if length in (None, n)
+            for word in sorted(tokens, key=len, reverse=True)[: len(tokens) - least + 1]
+        }
+    )
+
+
+def notice_blocks(words: Column) -> Column:
+    """Blocks ``length, tokens`` of a text's lower-case words that may match a notice of that length.
+
+    Blocks are two lengths long and start one length apart, so each notice lies in one as a whole.
+    """
+
+    def of_length(length: int) -> Column:
+        alike = [t for t in notice_templates() if t[4] == length]
+        vocabulary = F.array(*map(F.lit, sorted({w for t in alike for w in t[2]})))
+        telling = F.array(*map(F.lit, telling_words(length)))
+        least = min(t[3] for t in alike)
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(length))
+        tokens = F.transform(starts, lambda at: F.array_intersect(F.slice(words, at, F.lit(2 * length)), vocabulary))
+        enough = F.filter(tokens, lambda t: (F.size(t) >= least) & F.arrays_overlap(t, telling))
+        return F.transform(enough, lambda t: F.struct(F.lit(length).alias("length"), t.alias("tokens")))
+
+    return F.concat(*map(of_length, sorted({t[4] for t in notice_templates()})))
+
+
 def matching_notices(blocks: DataFrame) -> DataFrame:
     """``_row, label, score`` of every pair of block and notice template that meets the threshold.
 
-    ``blocks`` has ``_row`` (whose block it is), ``_block`` (its number in the row) and
-    ``tokens``, the distinct words it shares with any template.
+    ``blocks`` has ``_row`` (whose block it is), ``_block`` (its number in the row), ``length``
+    (of the templates it is for) and ``tokens``, the distinct words it shares with any of them.
     """
     spark = blocks.sparkSession
     templates = F.broadcast(  # one row per notice in NOTICES
-        spark.createDataFrame(notice_templates(), "notice int, label string, words array<string>, least int")
+        spark.createDataFrame(notice_templates(), "notice int, label string, words array<string>, least int, length int")
     )
     # The global order: rarest word first, then alphabetical.
     counts = blocks.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n"))
@@ -87,7 +120,7 @@ def matching_notices(blocks: DataFrame) -> DataFrame:
     prefix = ordered.filter(F.col("place") <= F.size("words") - F.col("least") + 1)
     pairs = (
         blocks.withColumn("token", F.explode("tokens"))
-        .join(F.broadcast(prefix.drop("n")), "token")  # at most one row per word of NOTICES
+        .join(F.broadcast(prefix.drop("n")), ["token", "length"])  # at most one row per word of NOTICES
         # From this word on, template and block must still be long enough to reach the overlap:
         # words in rarer places are either shared already or missing.
         .groupBy("_row", "_block", "notice")
@@ -117,18 +150,14 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     columns are ignored.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    vocabulary = sorted({w for _, _, tokens, _ in notice_templates() for w in tokens})
-    least = min(t[3] for t in notice_templates())
-    in_line = lambda line: F.array_intersect(
-        F.split(F.lower(line), _GAP), F.array(*map(F.lit, vocabulary))
-    )
+    may_match = text.rlike(rf"(?i)(?<![{_IN}])(?:{'|'.join(telling_words())})(?![{_IN}])")
     scanned = stored(
         docs.select(
             "doc_id",
             _count(text).cast("long").alias("n_words"),
             F.when(text.rlike(_PHRASE), F.regexp_extract_all(text, F.lit(_PHRASE), F.lit(0))).alias("found"),
             F.when(text.rlike(_PHRASE), F.split(text, _PHRASE)).alias("around"),
-            F.filter(F.transform(F.split(text, "\n"), in_line), lambda tokens: F.size(tokens) >= least).alias("blocks"),
+            F.when(may_match, F.split(F.lower(text), _GAP)).alias("words"),
         ).select(
             F.monotonically_increasing_id().alias("_row"),
             "doc_id",
@@ -138,10 +167,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
             (F.col("n_words") - _count(F.element_at("around", -1)) - _count(F.element_at("found", -1)))
             .cast("long")
             .alias("last_word"),
-            "blocks",
+            F.when(F.col("words").isNotNull(), notice_blocks(F.col("words"))).alias("blocks"),
         )
     )
-    blocks = scanned.select("_row", F.posexplode("blocks").alias("_block", "tokens"))
+    blocks = scanned.select("_row", F.posexplode("blocks").alias("_block", "block")).select("_row", "_block", "block.*")
     notices = (
         matching_notices(blocks)
         .groupBy("_row")

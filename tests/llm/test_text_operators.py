@@ -63,6 +63,14 @@ def test_license_places_and_notices(spark):
     assert (got[2].n_base, got[2].labels, got[3].first_word, got[3].score) == (0, "", None, 0.0)
 
 
+def test_wrapped_notices_match_and_scattered_words_do_not(spark):
+    texts = [f"{'word ' * k}{text}".replace(f" {cut}", f"\n{cut}") for k in (0, 7, 30) for text, cut in (
+        (licenses.NOTICES[8][1], "copy"), (licenses.NOTICES[2][1], "without"))]
+    scattered = (" filler" * 9 + " ").join(licenses.NOTICES[2][1].split())
+    got = [r.labels for r in licenses.scan_licenses(rows_of(spark, *texts, scattered)).orderBy("doc_id").collect()]
+    assert got == ["mit", "bsd"] * 3 + [""]
+
+
 def test_surrogates_keep_kind_and_identity(spark):
     # Made-up people, addresses and numbers.
     text = "Mr. Ole Dahl (ole.dahl@mail.example, +1 (555) 555-0142, 10.1.2.3) paid with 4111 1111 1111 1111; Mrs. Dahl did not."
