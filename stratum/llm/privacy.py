@@ -17,7 +17,8 @@ from stratum.llm.common import stored, table
 MALE_TITLES = ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин"]
 FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа"]
 _TITLES = "|".join(sorted(MALE_TITLES + FEMALE_TITLES + ["Dr", "Prof"], key=len, reverse=True))
-_SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)[ ]?[=:][ ]?[\"']?"
+_SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)[\"']?[ ]?[=:][ ]?[\"']?"
+_NAME = r"\p{Lu}\p{Ll}+\p{L}*+(?:-\p{Lu}\p{Ll}+\p{L}*+)*+"
 
 # Kinds in order of precedence; possessive quantifiers and look-behinds keep long runs linear.
 KINDS = {
@@ -30,13 +31,13 @@ KINDS = {
     "phone": r"(?<![\d.+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
     r"|\(\d{3}\)[ ]?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "person": rf"(?<!\p{{L}})(?:{_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+){{0,2}}",
+    "person": rf"(?<!\p{{L}})(?:(?:{_TITLES})\.? )++({_NAME}(?: {_NAME}){{0,2}})",
 }
-_WITH_MARK = "|".join(v for k, v in KINDS.items() if k not in ("secret", "person"))
-# Entities start outside words; most words are passed over by their first characters.
-ANY_ENTITY = (
-    rf"(?<!\w)(?:(?=[^\s@\d]{{0,64}}+[@\d])(?:{_WITH_MARK})"
-    rf"|(?=[pPsStTaA])(?:{KINDS['secret']})|(?=\p{{Lu}})(?:{KINDS['person']}))"
+_of = lambda *kinds: "|".join(KINDS[k] for k in kinds)
+# Entities that are known by their form alone; most places are passed over by their first character.
+MARKED = (
+    rf"{KINDS['email']}|(?=[pPsStTaA])(?:{KINDS['secret']})|(?=[A-Z])(?:{_of('access_key', 'iban')})"
+    rf"|(?=[0-9+(])(?:{_of('ip', 'card', 'phone', 'ssn')})"
 )
 
 # Syllables that surrogate names are built from, by script.
@@ -47,11 +48,38 @@ SYLLABLES = {
 
 
 def holds_private(text: Column) -> Column:
-    """Whether a text holds an entity; texts without any telling character are passed over cheaply."""
-    telling = text.rlike("[@0-9=:]")
+    """Whether a text may hold an entity; texts without any telling character are passed over cheaply."""
+    titled = F.lit(False)
     for title in MALE_TITLES + FEMALE_TITLES + ["Dr", "Prof"]:
-        telling = telling | text.contains(f"{title} ") | text.contains(f"{title}. ")
-    return F.coalesce(telling & text.rlike(ANY_ENTITY), F.lit(False))
+        titled = titled | text.contains(f"{title} ") | text.contains(f"{title}. ")
+    marked = text.rlike("[@0-9=:]") & text.rlike(MARKED)
+    return F.coalesce(marked | (titled & text.rlike(KINDS["person"])), F.lit(False))
+
+
+def _one_of(values: Column) -> Column:
+    """A pattern for any of the values, the longest first; for no value it matches nothing."""
+    sized = F.transform(values, lambda v: F.struct(F.length(v).alias("n"), v.alias("value")))
+    longest_first = F.reverse(F.array_sort(sized))["value"]
+    return F.concat(F.lit("(?:"), F.array_join(F.array_append(longest_first, F.lit("(?!)")), "|"), F.lit(")"))
+
+
+def entity_pattern(text: Column) -> Column:
+    """The pattern of all entities of a text, with every mention of the names that follow a title in it.
+
+    A name that the text also holds in lower case may be a common word and counts only after a title.
+    """
+    titled = F.array_distinct(F.regexp_extract_all(text, F.lit(KINDS["person"]), F.lit(1)))
+    names = F.array_distinct(F.concat(titled, F.flatten(F.transform(titled, lambda name: F.split(name, " ")))))
+    common = lambda name: F.rlike(text, F.concat(F.lit(r"(?<!\p{L})"), F.lower(name), F.lit(r"(?!\p{L})")))
+    free = F.filter(names, lambda name: ~common(name))
+    return F.concat(
+        F.lit(MARKED + rf"|(?<!\p{{L}})(?:(?<=(?:{_TITLES})\.? )"), _one_of(titled), F.lit("|"), _one_of(free), F.lit(r")(?!\p{L})")
+    )
+
+
+def _parts(value: Column) -> Column:
+    """What gets a surrogate of its own: each word of a name, any other entity as a whole."""
+    return F.when(value.rlike(rf"^{_NAME}(?: {_NAME})*$"), F.split(value, " ")).otherwise(F.array(value))
 
 
 def kind_of(value: Column) -> Column:
@@ -106,28 +134,18 @@ def _luhn(number: Column) -> Column:
     return F.concat(F.substr(number, F.lit(1), F.length(number) - 1), F.pmod(-total, F.lit(10)).cast("string"))
 
 
-def _name(value: Column, key: str, attempt: int) -> Column:
-    """Title kept; every name becomes syllables of its script, given names with an ending of their gender."""
-    title = F.regexp_extract(value, rf"^(?:{_TITLES})\.? ", 0)
-    female = title.rlike(rf"^(?:{'|'.join(FEMALE_TITLES)})\b")
-    names = F.split(F.substr(value, F.length(title) + 1), " ")
-
-    def one(name: Column, index: Column) -> Column:
-        digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(attempt), F.lit("name"), name), 512)
+def _name(value: Column, kind: Column, digest: Column, attempt: int) -> Column:
+    """Syllables of the name's script; given names have an ending of their gender."""
 
-        def built(script: str, ends: tuple[str, str]) -> Column:
-            syllables = F.array(*map(F.lit, SYLLABLES[script].split()))
-            parts = [
-                F.get(syllables, F.pmod(_byte(digest, F.lit(k)), F.lit(len(SYLLABLES[script].split()))))
-                for k in range(3 + attempt)
-            ]
-            given = (index == 0) & (F.size(names) > 1)
-            end = F.when(~given, "").when(female, ends[0]).otherwise(ends[1])
-            return F.initcap(F.concat(*parts, end))
+    def built(script: str, woman: str, man: str) -> Column:
+        syllables = F.array(*map(F.lit, SYLLABLES[script].split()))
+        parts = [
+            F.get(syllables, F.pmod(_byte(digest, F.lit(k)), F.lit(len(SYLLABLES[script].split()))))
+            for k in range(3 + attempt)
+        ]
+        return F.initcap(F.concat(*parts, F.when(kind == "woman", woman).when(kind == "man", man).otherwise("")))
 
-        return F.when(name.rlike(r"^\p{IsCyrillic}"), built("cyrillic", ("на", "н"))).otherwise(built("latin", ("na", "n")))
-
-    return F.concat(title, F.array_join(F.transform(names, one), " "))
+    return F.when(value.rlike(r"^\p{IsCyrillic}"), built("cyrillic", "на", "н")).otherwise(built("latin", "na", "n"))
 
 
 def surrogate(value: Column, kind: Column, key: str, attempt: int) -> Column:
@@ -161,14 +179,19 @@ def surrogate(value: Column, kind: Column, key: str, attempt: int) -> Column:
         .when(kind == "card", _luhn(mixed))
         .when(kind == "iban", keeping("^[A-Z]{2}"))
         .when(kind == "phone", F.concat(keeping(r"^\+\d{1,3}"), more_digits))
-        .when(kind == "person", _name(value, key, attempt))
+        .when(kind.isin("person", "woman", "man"), _name(value, kind, digest, attempt))
         .otherwise(mixed)
     )
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """``value, kind, surrogate`` for distinct values; no surrogate is given twice or equals a real value."""
-    waiting = entities.select("value", kind_of(F.col("value")).alias("kind"))
+    """``value, kind, surrogate`` for distinct values; no surrogate is given twice or equals a real value.
+
+    ``entities`` has ``value`` and ``woman``: for given names, whether a woman's title came before it.
+    """
+    kind = kind_of(F.col("value"))
+    named = F.when(F.col("woman"), "woman").when(~F.col("woman"), "man").otherwise("person")
+    waiting = entities.select("value", F.when(kind == "person", named).otherwise(kind).alias("kind"))
     taken = entities.select(F.col("value").alias("surrogate"))
     done, attempt = [], 0
     while True:
@@ -187,7 +210,7 @@ def replace_private(docs: DataFrame, key: str = "stratum") -> DataFrame:
     """``docs`` with all personal data in ``text`` replaced, and ``n_private``, their number.
 
     Use a secret ``key``: whoever knows it can test guesses.  Detects the kinds of
-    :data:`KINDS`; persons only after a title.  Null and empty texts stay as they are with
+    :data:`KINDS`; persons by a title, and then every mention of their names in the same text.  Null and empty texts stay as they are with
     ``n_private`` 0.  Repeated rows and equal texts get equal results.  A column named
     ``n_private`` is replaced; all others stay.
     """
@@ -196,28 +219,48 @@ def replace_private(docs: DataFrame, key: str = "stratum") -> DataFrame:
     # Equal texts hold equal entities, so a digest of the text finds a row's surrogates.
     found = stored(
         docs.filter(holds)
+        .select(F.md5("text").alias("_digest"), "text", entity_pattern(F.col("text")).alias("pattern"))
         .select(
-            F.md5("text").alias("_digest"), F.regexp_extract_all("text", F.lit(ANY_ENTITY), F.lit(0)).alias("values")
+            "_digest",
+            F.array_distinct(
+                F.flatten(F.transform(F.regexp_extract_all("text", F.col("pattern"), F.lit(0)), _parts))
+            ).alias("values"),
+            F.regexp_extract_all("text", F.lit(KINDS["person"]), F.lit(0)).alias("persons"),
         )
         .dropDuplicates(["_digest"])
     )
-    entities = stored(found.select(F.explode("values").alias("value")).distinct())
-    places = found.select("_digest", F.posexplode("values").alias("place", "value"))
+    person = found.select(F.explode("persons").alias("person"))
+    names = F.split(F.regexp_extract("person", KINDS["person"], 1), " ")
+    woman = F.col("person").rlike(rf"^(?:.* )?(?:{'|'.join(FEMALE_TITLES)})\.? ")
+    given_names = person.filter(F.size(names) > 1).groupBy(names[0].alias("value")).agg(F.max(woman).alias("woman"))
+    values = found.select("_digest", F.explode("values").alias("value"))
+    entities = stored(values.select("value").distinct().join(given_names, "value", "left"))
     given = (
-        places.join(assign_surrogates(entities, key), "value")
+        values.join(assign_surrogates(entities, key), "value")
         .groupBy("_digest")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "surrogate")))["surrogate"].alias("_surrogates"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_surrogates"))
+    )
+    replaced = lambda value: F.array_join(
+        F.transform(_parts(value), lambda part: F.try_element_at("_surrogates", part)), " "
     )
     pieces = F.zip_with(
-        F.split("text", ANY_ENTITY), F.array_append("_surrogates", F.lit("")), lambda gap, new: F.concat(gap, new)
+        F.split("text", F.col("_pattern")),
+        F.array_append(F.transform("_values", replaced), F.lit("")),
+        lambda gap, new: F.concat(gap, new),
+    )
+    changed = (
+        docs.filter(holds)
+        .withColumn("_digest", F.md5("text"))
+        .join(given, "_digest", "left")
+        .withColumn("_pattern", entity_pattern(F.col("text")))
+        .withColumn("_values", F.regexp_extract_all("text", F.col("_pattern"), F.lit(0)))
     )
-    changed = docs.filter(holds).withColumn("_digest", F.md5("text")).join(given, "_digest")
     columns = [F.col(f"`{c}`") for c in docs.columns]
     rewritten = [F.array_join(pieces, "").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]
     return (
         docs.filter(~holds)
         .select(*columns, F.lit(0).alias("n_private"))
-        .union(changed.select(*rewritten, F.size("_surrogates").alias("n_private")))
+        .union(changed.select(*rewritten, F.size("_values").alias("n_private")))
     )
 
 

@@ -91,6 +91,18 @@ def test_many_surrogates_stay_distinct(spark):
     assert len(set(made)) == len(texts) and not set(made) & set(texts)
 
 
+def test_entities_inside_names_and_later_mentions(spark):
+    # Made-up people and credentials.
+    marked = ["DB_PASSWORD=hunter2hunter2", "client_secret=abcdef99", '{"password": "qwertz77"}', "SSN123-45-6789"]
+    text = "Frau Anna Berg called. Anna Berg left; Berg said the Bergen office knew. Prof. Dr. Brown ate brown bread, Brown."
+    made = [r.text for r in privacy.replace_private(rows_of(spark, *marked, text)).orderBy("doc_id").collect()]
+    for new, value in zip(made, ("hunter2", "abcdef99", "qwertz77", "123-45-6789"), strict=False):
+        assert value not in new
+    assert made[2].startswith('{"password": "') and made[2].endswith('"}')
+    found = re.fullmatch(r"Frau (\w+na) (\w+) called\. (\w+) (\w+) left; (\w+) said the Bergen office knew\. Prof\. Dr\. (\w+) ate brown bread, Brown\.", made[4])
+    assert found and found[1] == found[3] != "Anna" and found[2] == found[4] == found[5] != "Berg" and found[6] != "Brown"
+
+
 def test_values_without_room_for_others_are_replaced(spark):
     # Made-up secrets without ASCII letters or digits, addresses that differ only in their domain, short numbers.
     texts = ["password: ********", "token: следующий", "-@-.a", "-@-.b", *(f"+100{i:02}" for i in range(100))]
