@@ -37,8 +37,10 @@ _of = lambda *kinds: "|".join(KINDS[k] for k in kinds)
 # Entities that are known by their form alone; most places are passed over by their first character.
 MARKED = (
     rf"{KINDS['email']}|(?=[pPsStTaA])(?:{KINDS['secret']})|(?=[A-Z])(?:{_of('access_key', 'iban')})"
-    rf"|(?=[0-9+(])(?:{_of('ip', 'card', 'phone', 'ssn')})"
+    rf"|(?=[0-9+(])(?:{_of('ip', 'phone', 'ssn')})"
 )
+# The usual groupings of card numbers, also where other digits stand next to them.
+_CARD_GROUPS = r"(?<![\d.])(?=(\d{13,19}(?!\d)|\d{4}(?:[ -]\d{4}){3}(?!\d)|\d{4}[ -]\d{6}[ -]\d{4,5}(?!\d)))"
 
 # Syllables that surrogate names are built from, by script.
 SYLLABLES = {
@@ -52,7 +54,7 @@ def holds_private(text: Column) -> Column:
     titled = F.lit(False)
     for title in MALE_TITLES + FEMALE_TITLES + ["Dr", "Prof"]:
         titled = titled | text.contains(f"{title} ") | text.contains(f"{title}. ")
-    marked = text.rlike("[@0-9=:]") & text.rlike(MARKED)
+    marked = text.rlike("[@0-9=:]") & (text.rlike(MARKED) | text.rlike(KINDS["card"]))
     return F.coalesce(marked | (titled & text.rlike(KINDS["person"])), F.lit(False))
 
 
@@ -64,16 +66,27 @@ def _one_of(values: Column) -> Column:
 
 
 def entity_pattern(text: Column) -> Column:
-    """The pattern of all entities of a text, with every mention of the names that follow a title in it.
+    """The pattern of all entities of a text, with its card numbers and every mention of the names that follow a title.
 
+    Other runs of digits than those with a valid checksum are no card numbers.
     A name that the text also holds in lower case may be a common word and counts only after a title.
     """
+    runs = F.concat(
+        F.regexp_extract_all(text, F.lit(KINDS["card"]), F.lit(0)), F.regexp_extract_all(text, F.lit(_CARD_GROUPS), F.lit(1))
+    )
+    cards = F.filter(F.array_distinct(runs), lambda run: run == _luhn(run))
     titled = F.array_distinct(F.regexp_extract_all(text, F.lit(KINDS["person"]), F.lit(1)))
     names = F.array_distinct(F.concat(titled, F.flatten(F.transform(titled, lambda name: F.split(name, " ")))))
     common = lambda name: F.rlike(text, F.concat(F.lit(r"(?<!\p{L})"), F.lower(name), F.lit(r"(?!\p{L})")))
     free = F.filter(names, lambda name: ~common(name))
     return F.concat(
-        F.lit(MARKED + rf"|(?<!\p{{L}})(?:(?<=(?:{_TITLES})\.? )"), _one_of(titled), F.lit("|"), _one_of(free), F.lit(r")(?!\p{L})")
+        F.lit(r"(?<![\d.])"),
+        _one_of(cards),
+        F.lit(rf"(?!\d|[\w.%+-]*+@)|{MARKED}|(?<!\p{{L}})(?:(?<=(?:{_TITLES})\.? )"),
+        _one_of(titled),
+        F.lit("|"),
+        _one_of(free),
+        F.lit(r")(?!\p{L})"),
     )
 
 

@@ -103,6 +103,16 @@ def test_entities_inside_names_and_later_mentions(spark):
     assert found and found[1] == found[3] != "Anna" and found[2] == found[4] == found[5] != "Berg" and found[6] != "Brown"
 
 
+def test_only_digits_with_a_checksum_are_cards(spark):
+    # Made-up numbers; 4111 1111 1111 1111 is the usual test card.
+    clean = ["2019 2020 2021 2022", "order 1234567890123456", "at 1700000000001 ms"]
+    cards = ["4111 1111 1111 1111 123", "2 4111-1111-1111-1111", "ID4111111111111111", "99 555-123-4567 1"]
+    made = privacy.replace_private(rows_of(spark, *clean, *cards)).orderBy("doc_id").collect()
+    assert [r.text for r in made[:3]] == clean and [r.n_private for r in made] == [0] * 3 + [1] * 4
+    assert made[3].text.endswith(" 123") and made[4].text.startswith("2 ")
+    assert not any(re.search("4111.?1111|555-123", r.text) for r in made[3:])
+
+
 def test_values_without_room_for_others_are_replaced(spark):
     # Made-up secrets without ASCII letters or digits, addresses that differ only in their domain, short numbers.
     texts = ["password: ********", "token: следующий", "-@-.a", "-@-.b", *(f"+100{i:02}" for i in range(100))]
