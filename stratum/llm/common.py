@@ -60,3 +60,31 @@ def by_batch(
 
     wanted = [F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate([*inputs, *keep])]
     return df.select(*wanted).mapInArrow(run, StructType([*(df.schema[c] for c in keep), *new]))
+
+
+def by_stream(df: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """The rows that ``function`` makes from each partition's rows, which it gets in order, a few at a time."""
+    new = StructType.fromDDL(schema)
+    types = to_arrow_schema(new)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 64):
+                yield from zip(*(c.to_pylist() for c in batch.slice(start, 64).columns), strict=True)
+
+    def batch_of(made: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*made, strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, types, strict=True)], types.names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made, size = [], 0
+        for row in function(rows(batches)):
+            made.append(row)
+            size += 100 + sum(len(v) for v in row if isinstance(v, str | bytes))
+            if size > 4 << 20:
+                yield batch_of(made)
+                made, size = [], 0
+        if made:
+            yield batch_of(made)
+
+    return df.mapInArrow(run, new)
