@@ -9,8 +9,10 @@ too empty are joined and cut anew.
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import count, islice
 
 import numpy as np
@@ -26,40 +28,64 @@ GROUP = 4096
 # A sequence may stay so many places short.
 PADDING = 64
 # Words whose ids a task remembers.
-WORDS = 500_000
+WORDS = 1_000_000
+# Documents encoded together.
+BATCH = 64
+# A comma or full stop that is part of a longer run of marks.
+MARK_RUN = re.compile(r"(?:[^\w\s]|_)[.,] ")
 
 
 class WordIds:
-    """Token ids of texts, made once for each word, for tokenizers that split at blanks and ignore case."""
+    """Token ids of texts, made once for each word, for tokenizers that split at blanks and marks and ignore case."""
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(tokenizer)
+        vocabulary = self.library.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
         self.ids: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
-        parts = {}
-        for word in words:
-            stem = word[:-1] if word.endswith((",", ".")) else word
-            if stem.isalpha():  # a mark behind letters is a token of its own
-                parts[word] = (stem.lower() if stem.isascii() else stem), word[len(stem) :]
-            else:
-                parts[word] = (word,)
-        new = list({p for of in parts.values() for p in of}.difference(self.ids))
-        for part, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.ids[part] = np.array(found.ids, "<u4").tobytes()
-        for word, of in parts.items():
-            self.ids[word] = b"".join(self.ids[p] for p in of)
-
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers, without begin and end."""
-        words = text.replace("\n", " ").split(" ")
+        # Words of letters are encoded in one go, and told apart by the tokens that end a word.
+        plain = [w for w in words if w.isalpha()]
+        joined = self.library.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids
+        ends = np.flatnonzero(self.ends_word[joined]) + 1
+        if len(ends) == len(plain):
+            data = np.array(joined, "<u4").tobytes()
+            places = [0, *(4 * ends).tolist()]
+            self.ids.update((w, data[places[i] : places[i + 1]]) for i, w in enumerate(plain))
+            words = words.difference(plain)
+        others = list(words)
+        for word, found in zip(others, self.library.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.ids[word] = np.array(found.ids, "<u4").tobytes()
+
+    @staticmethod
+    def _words(text: str) -> list[str]:
+        if "<|" not in text:  # else it may hold special tokens, whose case counts
+            text = text.encode().lower().decode()
+        text = text.replace("\n", " ")
+        if not MARK_RUN.search(text):
+            text = text.replace(", ", " , ").replace(". ", " . ")
+        return text.split(" ")
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers, without begin and end."""
         if len(self.ids) > WORDS:
             self.ids.clear()
-        if new := set(words).difference(self.ids):
+        words = [self._words(text) for text in texts]
+        here = set().union(*words)  # few beside all words met so far, so quick to look up again
+        if new := here.difference(self.ids):
             self._learn(new)
-        return b"".join(map(self.ids.__getitem__, words))
+        found = {word: self.ids[word] for word in here}
+        return [b"".join(map(found.__getitem__, of)) for of in words]
+
+
+@lru_cache(maxsize=1)
+def word_ids(tokenizer: str) -> WordIds:
+    """Kept while the worker process lives, so that its later tasks know the words of earlier ones."""
+    return WordIds(tokenizer)
 
 
 def first_fit(sizes: list[int], room: int) -> list[int]:
@@ -132,7 +158,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end: int = 1, length: i
     last = np.array([end], "<u4").tobytes()
 
     def packed(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = WordIds(shared.value)
+        encoder = word_ids(shared.value)
         numbers = count(TaskContext.get().partitionId() << 40)
 
         def placed(sequence: list[tuple]) -> Iterator[tuple]:
@@ -141,17 +167,21 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end: int = 1, length: i
                 yield doc_id, start, len(ids), ids.tobytes(), tokens, number, offset
                 offset += len(ids)
 
-        while group := list(islice(rows, 1)):
-            rests = []
-            for doc_id, text in (row for part in (group, islice(rows, GROUP - 1)) for row in part):
-                ids = np.frombuffer(encoder.encode(text or "") + last, "<u4")
+        rests = []
+        while batch := list(islice(rows, BATCH)):
+            for (doc_id, _), ids in zip(batch, encoder.encode([text or "" for _, text in batch]), strict=True):
+                ids = np.frombuffer(ids + last, "<u4")
                 whole = len(ids) - len(ids) % length
                 for start in range(0, whole, length):
                     yield from placed([((doc_id, len(ids)), start, ids[start : start + length])])
                 if whole < len(ids):
                     rests.append(((doc_id, len(ids)), whole, ids[whole:].copy()))
-            for sequence in pack_group(rests, length, padding):
-                yield from placed(sequence)
+            if len(rests) >= GROUP:
+                for sequence in pack_group(rests, length, padding):
+                    yield from placed(sequence)
+                rests = []
+        for sequence in pack_group(rests, length, padding):
+            yield from placed(sequence)
 
     deal = F.xxhash64("doc_id", "text")
     dealt = docs.select("doc_id", "text").repartition(deal).sortWithinPartitions(deal, "doc_id")
