@@ -16,6 +16,8 @@ from stratum.session import shared_folder
 # A word is a run of characters other than ASCII white space.
 BLANKS = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
+# Rows that a Python function gets at once.
+ROWS = 512
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -42,7 +44,7 @@ def stored(df: DataFrame) -> DataFrame:
 def by_batch(
     df: DataFrame, function: Callable[..., dict], schema: str, inputs: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """``keep`` columns and those of ``schema``, which ``function`` makes, one Arrow batch at a time.
+    """``keep`` columns and those of ``schema``, which ``function`` makes, some rows at a time.
 
     It gets a list of values for each of ``inputs`` and returns a list or array for each
     new column.  A kept column that has the name of a new one is left out.
@@ -50,15 +52,18 @@ def by_batch(
     new = StructType.fromDDL(schema)
     keep = [c for c in keep if c.lower() not in {n.lower() for n in new.names}]
     types = to_arrow_schema(new)
+    sent = list(dict.fromkeys([*inputs, *keep]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                out = function(*(batch.column(c).to_pylist() for c in range(len(inputs))))
+        for whole in batches:
+            for start in range(0, whole.num_rows, ROWS):  # few texts at once as Python strings
+                batch = whole.slice(start, ROWS)
+                out = function(*(batch.column(sent.index(c)).to_pylist() for c in inputs))
                 made = [v if isinstance(v := out[f.name], pa.Array) else pa.array(v, f.type) for f in types]
-                yield pa.RecordBatch.from_arrays([*batch.columns[len(inputs) :], *made], [*keep, *types.names])
+                kept = [batch.column(sent.index(c)) for c in keep]
+                yield pa.RecordBatch.from_arrays([*kept, *made], [*keep, *types.names])
 
-    wanted = [F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate([*inputs, *keep])]
+    wanted = [F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(sent)]
     return df.select(*wanted).mapInArrow(run, StructType([*(df.schema[c] for c in keep), *new]))
 
 

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratum.llm.common import by_batch, table
+from stratum.llm.common import by_batch, stored, table
 
 ORDERS = (1, 2, 3)
 BUCKETS = 1 << 14
@@ -84,7 +84,8 @@ def sample_labelled(docs: DataFrame, per_language: int) -> DataFrame:
         .withColumn("_rank", F.row_number().over(order))
         .filter(F.col("_rank") <= per_language)
     )
-    return docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select("text", "lang")
+    # Stored, so that Spark knows how few ids these are and leaves the texts where they lie.
+    return docs.join(stored(chosen.select("doc_id").distinct()), "doc_id", "left_semi").select("text", "lang")
 
 
 def train_language_model(docs: DataFrame, per_language: int = 300) -> LanguageModel | None:

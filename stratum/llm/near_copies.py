@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm.common import by_batch, stored, table
+from stratum.llm.common import by_batch, by_stream, stored, table
 from stratum.llm.grouping import components
 from stratum.llm.superminhash import band_keys, shingle_set, signature, similarity
 
@@ -57,23 +57,19 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
 def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough; ``texts`` has ``id, text``."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
         last, own = None, None  # rows come grouped by a
-        for batch in batches:
-            linked = []
-            for a, b, text_a, text_b in zip(*(batch.column(c).to_pylist() for c in range(4)), strict=True):
-                if a != last:
-                    last, own = a, shingle_set(text_a, width)
-                both, all_ = similarity(own, shingle_set(text_b, width))
-                if 100 * both >= percent * all_:
-                    linked.append((a, b))
-            columns = list(zip(*linked, strict=True)) or [[], []]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
+        for a, b, text_a, text_b in rows:
+            if a != last:
+                last, own = a, shingle_set(text_a, width)
+            both, all_ = similarity(own, shingle_set(text_b, width))
+            if 100 * both >= percent * all_:
+                yield a, b
 
     one = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     other = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     joined = pairs.join(other, "b").join(one, "a").select("a", "b", "text_a", "text_b")
-    return joined.mapInArrow(compare, "a long, b long")
+    return by_stream(joined, compare, "a long, b long")
 
 
 def wide_signatures(texts: DataFrame, width: int) -> DataFrame:
