@@ -48,9 +48,14 @@ def target_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids and their source offsets; the model lies in the folder TOKENIZER_DIR."""
+    """Token ids and their source offsets; the model lies in the folder TOKENIZER_DIR.
+
+    ``docs`` must be read from the files of the mix, whose names and rows are in training order:
+    sorting by ``training_order`` gives it back.
+    """
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_documents(docs, model, "doc_id", "lang", "source")
+    place = F.format_string("%s %012d", F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return encode_documents(docs.withColumn("training_order", place), model, "doc_id", "lang", "source", "training_order")
 
 
 STAGES = [
