@@ -9,8 +9,9 @@ from stratum import paths
 from stratum.plans.prices import LATEST_BOARD, STANDING_DDL, latest_standing, parse_ticks, price_board
 from stratum.sinks.tables import save_table
 from stratum.sources.schemas import RATE_DDL, ddl_names
-from stratum.streaming.feeds import schema_of, typed_by_ddl
-from stratum.streaming.ingest import batch_folder, csv_stream, read_stream, start
+from stratum.streaming.delimited import csv_lines
+from stratum.streaming.feeds import bind_by_header, schema_of, typed_by_ddl
+from stratum.streaming.ingest import batch_folder, read_stream, start
 
 
 def keep_price_board(
@@ -27,19 +28,21 @@ def keep_price_board(
     the folder before it; its size follows their number, not that of the ticks.  A
     replayed batch starts from the same folder again.  Late ticks change nothing.
     """
-    ticks = parse_ticks(read_stream(spark, "text", tick_landing), "value")
-    rates = typed_by_ddl(csv_stream(spark, rate_landing, ddl_names(RATE_DDL), ";"), RATE_DDL)
+    ticks = read_stream(spark, "text", tick_landing).select("value", F.lit("").alias("_file"), F.lit(0).cast("long").alias("_start"))
+    lines = ticks.union(csv_lines(spark, rate_landing))
     latest = lambda rows: rows.groupBy("feed", "name").agg(F.max("at").alias("at"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         session, before = batch.sparkSession, batch_folder(f"{state}/standing", batch_id - 1)
+        rates = bind_by_header(batch.where("_file != ''"), ddl_names(RATE_DDL), ";")
+        batch = latest_standing(parse_ticks(batch.where("_file = ''"), "value"), typed_by_ddl(rates, RATE_DDL))
         if batch_id:
             batch = latest(batch).union(session.read.schema(STANDING_DDL).parquet(before))
         now = batch_folder(f"{state}/standing", batch_id)
         latest(batch).write.mode("overwrite").parquet(now)
         save_table(price_board(session.read.schema(STANDING_DDL).parquet(now)), table)
 
-    writer = latest_standing(ticks, rates).writeStream.foreachBatch(update)
+    writer = lines.writeStream.foreachBatch(update)
     query = start(writer.option("checkpointLocation", f"{state}/checkpoint"), trigger)
     if trigger and not trigger.get("availableNow"):
         return query

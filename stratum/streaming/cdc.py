@@ -33,7 +33,8 @@ from stratum.operators.cdc import START
 from stratum.plans import prices as P
 from stratum.plans import vendors as V
 from stratum.sources.schemas import RATE_DDL, VENDOR_DDL, ddl_names
-from stratum.streaming.feeds import bind_by_header, schema_of, typed_by_ddl, vendor_change_stream
+from stratum.streaming.delimited import csv_lines
+from stratum.streaming.feeds import bind_by_header, schema_of, typed_by_ddl
 from stratum.streaming.ingest import append_batches, batch_folder, read_stream
 
 TRUNCATE_BUCKET = -1
@@ -211,11 +212,11 @@ def maintain_vendor_table(
     names = ddl_names(VENDOR_DDL)
 
     def prepare(batch: DataFrame) -> DataFrame:
-        batch = bind_by_header(batch.sparkSession, batch, names, ";")
+        batch = bind_by_header(batch, names, ";")
         return typed_by_ddl(batch, VENDOR_DDL)
 
     maintain_keyed_table(
-        vendor_change_stream(spark, landing, max_files_per_trigger),
+        csv_lines(spark, landing, max_files_per_trigger),
         state,
         TABLE_KEYS[kind],
         prepare,
@@ -233,7 +234,7 @@ def maintain_rate_history(spark: SparkSession, raw_rates: str, state: str, merge
     """One run: apply the rates appended to the raw table since the last run; returns the rate history."""
     paths.mkdirs(spark, raw_rates)  # the table may still be without rows
     maintain_keyed_table(
-        read_stream(spark, "parquet", raw_rates, schema_of(RATE_DDL)),
+        read_stream(spark, "parquet", raw_rates, schema_of(RATE_DDL)).drop("batch"),
         state,
         TABLE_KEYS["rates"],
         lambda batch: batch,

@@ -10,17 +10,16 @@ restarts such a stream the way a scheduler would.
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import CapturedException
 
-from stratum import paths
 from stratum.functions import file_stamp
 from stratum.operators.drift import inferred_types
 from stratum.sources.schemas import TICK_DDL, ddl_fields
+from stratum.streaming.delimited import csv_lines, deliveries
 from stratum.streaming.feeds import (
     quoted_ddl,
     stored_schema,
@@ -28,7 +27,7 @@ from stratum.streaming.feeds import (
     typed_by_ddl,
     widen_schema,
 )
-from stratum.streaming.ingest import append_batches, csv_stream, read_batches, read_stream
+from stratum.streaming.ingest import append_batches, read_batches, read_stream
 
 MARKER = "SCHEMA_CHANGED"
 REFUSED = "DRIFT_REFUSED"
@@ -112,52 +111,33 @@ def ingest_trips_evolving(
 ) -> None:
     """One run of the trip stream in add-new-columns mode.
 
-    Columns bind by position; files without a later column have fewer fields,
-    which read as NULL.  A new header column takes its type from
-    ``expected``; another one is DOUBLE when all its values in the batch are numbers,
-    else STRING.
+    Fields bind by the header of their own file; a column that a file lacks is NULL.
+    A new header column takes its type from ``expected``; another one is DOUBLE when all
+    its values in the first file that has it are numbers, else STRING.
     """
     initial = ddl_fields(trip_stream_ddl())
-    current = stored_schema(spark, schema_location, initial)
-    names = [n for n, _ in current]
-    raw = csv_stream(spark, landing, names, ",", max_files_per_trigger).withColumn(
-        "_file", F.col("_metadata.file_path")
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> DataFrame:
-        s = batch.sparkSession
+        s, found = batch.sparkSession, deliveries(batch)
         now = stored_schema(s, schema_location, initial)
         known = [n for n, _ in now]
-        files = [r[0] for r in batch.select("_file").distinct().collect()]
-        new: list[str] = []
-        for f in sorted(files, key=lambda path: (path[-21:], path)):  # by the stamp that ends the name
-            new = [c for c in next(csv.reader([paths.first_line(s, f)])) if c not in known]
-            if new:
-                break
-        if new or known != names:
+        for file, names in found.layouts:
+            new = [c for c in names if c not in known]
             if new:
-                typed = []
-                for c in new:
-                    typed.append((c, expected.get(c) or _guess_csv_type(s, [f], c)))
-                widen_schema(s, schema_location, now, typed)
-            raise SchemaChanged(f"{MARKER}: new columns {', '.join(new) or 'in stored schema'}; restart to continue")
-        return typed_by_ddl(batch, _ddl_plain(now))
+                own = found.bound(new).where(F.col("_file") == file)
+                texts = own.agg(*(F.count_if(F.col(c).isNotNull() & F.col(c).try_cast("double").isNull()) for c in new)).first()
+                types = ["STRING" if n else "DOUBLE" for n in texts]
+                widen_schema(s, schema_location, now, [(c, expected.get(c) or t) for c, t in zip(new, types)])
+                raise SchemaChanged(f"{MARKER}: new columns {', '.join(new)}; restart to continue")
+        return typed_by_ddl(found.bound(known), _ddl_plain(now))
 
-    append_batches(raw, target, checkpoint, handle)
+    append_batches(csv_lines(spark, landing, max_files_per_trigger), target, checkpoint, handle)
 
 
 def _ddl_plain(fields) -> str:
     return ", ".join(f"{n} {t}" for n, t in fields)
 
 
-def _guess_csv_type(spark: SparkSession, files: list[str], column: str) -> str:
-    df = spark.read.option("header", True).option("sep", ",").csv(files)
-    if column not in df.columns:
-        return "STRING"
-    bad = df.where(F.col(column).isNotNull() & F.col(column).try_cast("double").isNull()).limit(1).count()
-    return "DOUBLE" if bad == 0 else "STRING"
-
-
 def evolving_result(spark: SparkSession, target: str) -> DataFrame:
     return read_batches(spark, target)
 

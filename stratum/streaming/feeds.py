@@ -11,9 +11,7 @@ All runs use ``availableNow`` and a checkpoint, so each file is taken once.
 
 from __future__ import annotations
 
-import csv
 import json
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +22,7 @@ from stratum.operators.quality import RulePolicy, check_fail_rules, passes
 from stratum.plans.prices import TICK_COLUMNS, TICK_RULES, clean_ticks, parse_ticks
 from stratum.sources.landing import all_string_schema
 from stratum.sources.schemas import RATE_DDL, TICK_DDL, TRIP_COLUMNS, VENDOR_DDL, ddl_fields, ddl_names
+from stratum.streaming.delimited import csv_lines, deliveries
 from stratum.streaming.ingest import (
     append_batches,
     append_files,
@@ -107,8 +106,11 @@ def ingest_trips(
 
 
 def ingest_rates(spark, landing, target, checkpoint, max_files_per_trigger=None) -> DataFrame:
-    raw = csv_stream(spark, landing, ddl_names(RATE_DDL), ";", max_files_per_trigger)
-    return append_files(typed_by_ddl(raw, RATE_DDL), target, checkpoint)
+    """Exchange-rate files -> append-only raw rate table; stops on unexpected columns."""
+    names = ddl_names(RATE_DDL)
+    handle = lambda batch, _id: typed_by_ddl(bind_by_header(batch, names, ";"), RATE_DDL)
+    append_batches(csv_lines(spark, landing, max_files_per_trigger), target, checkpoint, handle)
+    return read_batches(spark, target, schema_of(RATE_DDL))
 
 
 def ingest_text(spark, landing, target, checkpoint, max_files_per_trigger=None) -> DataFrame:
@@ -117,32 +119,17 @@ def ingest_text(spark, landing, target, checkpoint, max_files_per_trigger=None)
     return append_files(lines, target, checkpoint)
 
 
-def bind_by_header(spark: SparkSession, batch: DataFrame, allowed: list[str], sep: str) -> DataFrame:
-    """The batch with each file's columns under the names in its header, which may be quoted or in any order.
+def bind_by_header(batch: DataFrame, allowed: list[str], sep: str) -> DataFrame:
+    """The batch of CSV lines with each file's fields under the names in its header, which may be in any order.
 
     Raises :class:`SchemaDriftError` if a file has an unexpected column.
-
-    Only the distinct file paths of the batch and their header lines reach the driver.
     """
-    files = [r[0] for r in batch.select("_file").distinct().collect()]
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for f in sorted(files):
-        cols = next(csv.reader([paths.first_line(spark, f)], delimiter=sep))
-        extra = [c for c in cols if c not in allowed]
+    found = deliveries(batch, sep, escape="\\")
+    for file, names in found.layouts:
+        extra = [c for c in names if c not in allowed]
         if extra:
-            raise SchemaDriftError(f"{f} has columns outside the schema: {', '.join(extra)}")
-        groups.setdefault(tuple(cols), []).append(f)
-    parts = []
-    for cols, members in groups.items():
-        own = batch if len(groups) == 1 else batch.where(F.col("_file").isin(members))
-        place = {c: allowed[i] for i, c in enumerate(cols)}
-        parts.append(own.select(*(F.col(place[c]).alias(c) if c in place else F.lit(None).cast("string").alias(c) for c in allowed)))
-    return reduce(DataFrame.unionByName, parts) if parts else batch.select(*allowed)
-
-
-def vendor_change_stream(spark, landing, max_files_per_trigger=None) -> DataFrame:
-    raw = csv_stream(spark, landing, ddl_names(VENDOR_DDL), ";", max_files_per_trigger)
-    return raw.withColumn("_file", F.col("_metadata.file_path"))
+            raise SchemaDriftError(f"{file} has columns outside the schema: {', '.join(extra)}")
+    return found.bound(allowed).drop("_file")
 
 
 def ingest_vendor_changes(spark, landing, target, checkpoint, max_files_per_trigger=None) -> DataFrame:
@@ -150,10 +137,9 @@ def ingest_vendor_changes(spark, landing, target, checkpoint, max_files_per_trig
     names = ddl_names(VENDOR_DDL)
 
     def handle(batch: DataFrame, _batch_id: int) -> DataFrame:
-        return typed_by_ddl(bind_by_header(batch.sparkSession, batch, names, ";"), VENDOR_DDL)
+        return typed_by_ddl(bind_by_header(batch, names, ";"), VENDOR_DDL)
 
-    stream = vendor_change_stream(spark, landing, max_files_per_trigger)
-    append_batches(stream, target, checkpoint, handle)
+    append_batches(csv_lines(spark, landing, max_files_per_trigger), target, checkpoint, handle)
     return read_batches(spark, target, schema_of(VENDOR_DDL))
 
 

@@ -112,16 +112,20 @@ def append_batches(
     df: DataFrame,
     target: str,
     checkpoint: str,
-    handle: Callable[[DataFrame, int], DataFrame] | None = None,
+    handle: Callable[[DataFrame, int], DataFrame | None] | None = None,
     trigger: dict | None = None,
+    after: Callable[[SparkSession, DataFrame, int], None] | None = None,
 ) -> None:
     """Run the stream with ``foreachBatch``; ``handle`` may check or transform
-    each batch (or raise to stop the run) before it is written to its folder."""
+    each batch (or raise to stop the run) before it is written to its folder,
+    and ``after`` is called once it is there."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = handle(batch, batch_id) if handle else batch
         if out is not None:
             out.write.mode("overwrite").parquet(batch_folder(target, batch_id))
+            if after:
+                after(batch.sparkSession, out, batch_id)
 
     start(df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
 

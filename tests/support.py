@@ -7,12 +7,13 @@ tables registered as views under their own names.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from collections import Counter
 
 from pyspark.sql import DataFrame
 
-FEEDS = ("trip_records", "vendor_changes", "fx_rates", "tick_feed", "article_feed", "article_late_feed")
+FEEDS = ("trip_records", "vendor_changes", "fx_rates", "tick_feed", "article_feed", "article_late_feed", "trip_late_feed")
 
 
 def duckdb_rows(sql: str, tables_dir: str, feeds=FEEDS) -> tuple[list[str], list[tuple]]:
@@ -44,6 +45,11 @@ def _norm(v, digits: int):
         return bool(v)
     if isinstance(v, int):
         return int(v)
+    if isinstance(v, str) and v.startswith("{"):  # key order does not matter
+        try:
+            return json.dumps(json.loads(v), sort_keys=True)
+        except ValueError:
+            return v
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
     return v
