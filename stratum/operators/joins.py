@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.casts import whole_number
@@ -34,38 +34,69 @@ def interval_join(
     put a popular key in one task.  Instead each version is repeated once per
     time bucket it touches and the join key is ``(key, bucket)``: a row lies in
     exactly one bucket, so no match is duplicated, and a popular key spreads
-    over its buckets.  Open-ended versions are clipped at the last bucket that
-    holds a row.  The exploded side grows with versions and the covered time
-    span, not with the rows; Spark broadcasts it below its size limit, else both
-    sides shuffle on ``(key, bucket)``.
+    over its buckets.  The exploded side grows with versions and the time they
+    cover, not with the rows; Spark broadcasts it below its size limit, else both
+    sides shuffle on ``(key, bucket)``.  Half-open versions are not repeated at
+    all (see :func:`asof_join`).
     """
     if bounds not in ("closed", "half_open"):
         raise ValueError(f"bounds must be 'closed' or 'half_open', not {bounds!r}")
+    if bounds == "half_open":
+        return asof_join(left, versions, left_key, right_key, time_col, start, end, bucket_seconds)
     width = F.lit(bucket_seconds)
     t = F.col(time_col)
     lb = left.withColumn("_ib", F.floor(F.unix_seconds(t) / width))
     s_b = F.floor(F.unix_seconds(F.col(start)) / width)
-    if bounds == "closed":
-        ver = versions.where(F.col(end).isNotNull())
-        e_b = F.floor(F.unix_seconds(F.col(end)) / width)
-    else:
-        top = left.agg(F.max(F.unix_seconds(t)).alias("m")).first()["m"]
-        top_b = F.lit(top // bucket_seconds if top is not None else None).cast("bigint")
-        ver = versions
-        e_b = F.least(F.coalesce(F.floor(F.unix_seconds(F.col(end)) / width), top_b), top_b)
-    ver = ver.where(F.col(right_key).isNotNull() & F.col(start).isNotNull())
+    e_b = F.floor(F.unix_seconds(F.col(end)) / width)
+    ver = versions.where(F.col(end).isNotNull() & F.col(right_key).isNotNull() & F.col(start).isNotNull())
     ver = ver.withColumn("_ib", F.explode(F.sequence(s_b, F.greatest(s_b, e_b)))).withColumnRenamed(
         right_key, "_ik"
     )
-    cond = (F.col(left_key) == F.col("_ik")) & (lb["_ib"] == ver["_ib"]) & (F.col(start) <= t)
-    if bounds == "closed":
-        cond = cond & (F.col(end) >= t)
-    else:
-        cond = cond & (F.col(end).isNull() | (t < F.col(end)))
+    cond = (F.col(left_key) == F.col("_ik")) & (lb["_ib"] == ver["_ib"]) & (F.col(start) <= t) & (F.col(end) >= t)
     out = lb.join(ver, cond, "left")
     return out.drop(lb["_ib"]).drop(ver["_ib"]).drop("_ik")
 
 
+def asof_join(
+    left: DataFrame,
+    versions: DataFrame,
+    left_key: str,
+    right_key: str,
+    time_col: str,
+    start: str = "__START_AT",
+    end: str = "__END_AT",
+    bucket_seconds: int = 86400,
+) -> DataFrame:
+    """Left outer join of each row to the version of its key that holds at its time.
+
+    The versions of a key must not overlap; one holds from ``start`` until before ``end``, or for
+    good without an end.  Rows and versions are cut into time buckets, so a popular key spreads
+    over tasks.  Every bucket that holds rows gets the version still open from earlier
+    buckets, carried forward over a summary of one row per key and bucket.  So each bucket
+    costs one row, however long a version lasts and however far off a date is.
+    """
+    bucket = lambda t: F.floor(F.unix_seconds(F.col(t)) / F.lit(bucket_seconds)).alias("_ib")
+    payload = [c for c in versions.columns if c != right_key]
+    known = versions.where(F.col(right_key).isNotNull() & F.col(start).isNotNull()).select(
+        F.col(right_key).alias("_ik"), bucket(start), F.struct(*payload).alias("_v")
+    )
+    rows = left.select("*", bucket(time_col))
+    used = rows.where(F.col(left_key).isNotNull() & F.col("_ib").isNotNull()).select(
+        F.col(left_key).alias("_ik"), "_ib", F.lit(None).cast(known.schema["_v"].dataType).alias("_v")
+    )
+    # Of versions with one start, the one that lasts longest.
+    order = F.struct(F.col(f"_v.{start}"), F.col(f"_v.{end}").isNull(), F.col(f"_v.{end}"))
+    last = known.union(used.distinct()).groupBy("_ik", "_ib").agg(F.max_by("_v", order).alias("_v"))
+    earlier = Window.partitionBy("_ik").orderBy("_ib").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.select("_ik", "_ib", F.last("_v", ignorenulls=True).over(earlier).alias("_v"))
+    open_ = F.col(f"_v.{end}").isNull() | (F.unix_seconds(F.col(f"_v.{end}")) > F.col("_ib") * bucket_seconds)
+    held = known.union(carried.where(F.col("_v").isNotNull() & open_)).select("_ik", F.col("_ib").alias("_vb"), "_v.*")
+    t = F.col(time_col)
+    valid = (F.col(start) <= t) & (F.col(end).isNull() | (t < F.col(end)))
+    met = (F.col(left_key) == F.col("_ik")) & (F.col("_ib") == F.col("_vb")) & valid
+    return rows.join(held, met, "left").drop("_ib", "_ik", "_vb")
+
+
 def keyed_left_join(
     facts: DataFrame,
     dim: DataFrame,

@@ -157,11 +157,11 @@ def trips_clean_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trips_daily_kpis_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return save_table(daily_kpis(trips_clean_query(spark, tables_dir)), DAILY)
+    return save_table(daily_kpis(clean_trips(delivered_raw_trips(spark, tables_dir))), DAILY)
 
 
 def trips_monthly_kpis_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return save_table(monthly_kpis(trips_clean_query(spark, tables_dir)), MONTHLY)
+    return save_table(monthly_kpis(clean_trips(delivered_raw_trips(spark, tables_dir))), MONTHLY)
 
 
 def trips_quality_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Interval join and weighted star aggregate against brute force; quality rules."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from stratum.operators.joins import interval_join, weighted_star_aggregate
+from stratum.operators.joins import asof_join, interval_join, weighted_star_aggregate
 from stratum.operators.quality import ExpectationFailed, RulePolicy, apply_policy, violation_counts
 
 
@@ -32,6 +33,24 @@ def test_interval_join_bounds(spark):
         assert h == [(1, 10.0), (2, 11.0), (3, 12.0), (4, None), (5, None), (6, None), (7, None)]
 
 
+def test_asof_join_equals_comparing_all_versions(spark):
+    random.seed(4)
+    day = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(hours=n)
+    versions = []
+    for key in range(6):  # with gaps, an open end for some, and versions of no length
+        ends = sorted(random.sample(range(2000), 8))
+        versions += [(key, f"{key}-{a}", day(a), day(b)) for a, b in zip(ends[::2], ends[1::2], strict=True)]
+        versions += [(key, "last", day(ends[-1]), None)] * (key % 2) + [(key, "none", day(ends[0]), day(ends[0]))]
+    far = [(-1, 1, dt.datetime(9999, 1, 1)), (-2, 0, dt.datetime(1900, 1, 1)), (-3, None, day(3)), (-4, 2, None), (-5, 2, None)]
+    rows = [(i, random.randint(0, 7), day(random.randint(-50, 2100))) for i in range(600)] + far
+    left = spark.createDataFrame(rows, "id int, k int, t timestamp")
+    right = spark.createDataFrame(versions, "k2 int, v string, s timestamp, e timestamp")
+    want = {(i, next((v for key, v, s, e in versions if key == k and t and s <= t and (e is None or t < e)), None)) for i, k, t in rows}
+    for width in (3600, 86400, 90 * 86400):
+        got = asof_join(left, right, "k", "k2", "t", "s", "e", width).collect()
+        assert len(got) == len(rows) and {(r.id, r.v) for r in got} == want
+
+
 def test_weighted_star_equals_joined_rows(spark):
     fact = spark.createDataFrame(
         [("a", "d1", 10), ("a", "d1", 10), ("b", "d1", None), ("c", "d2", 30), (None, "d2", 5)],
