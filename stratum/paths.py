@@ -113,19 +113,3 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
-
-
-def first_line(spark: SparkSession, path: str, encoding: str = "UTF-8") -> str:
-    """First line of a (possibly compressed) file, without its line ending."""
-    fs, jpath = _fs(spark, path)
-    jvm = _jvm(spark)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(jpath)
-    stream = fs.open(jpath)
-    try:
-        src = codec.createInputStream(stream) if codec is not None else stream
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(src, encoding))
-        line = reader.readLine()
-        return "" if line is None else line.lstrip("\ufeff")
-    finally:
-        stream.close()

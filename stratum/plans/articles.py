@@ -32,6 +32,7 @@ MONTHLY = "gold.monthly_kpis"
 BY_SECTION = "gold.articles_by_section"
 BY_SOURCE = "gold.articles_by_source"
 BY_TYPE = "gold.articles_by_document_type"
+AUTHORS = "gold.authors_monthly"
 
 DOC = "response_0_docs_1_"
 ARTICLE_ID = f"{DOC}_id_2"
@@ -247,6 +248,24 @@ def daily_kpis_by_article(fact: DataFrame) -> DataFrame:
     )
 
 
+def authors_monthly(fact: DataFrame, byline: DataFrame) -> DataFrame:
+    """Per author and month: articles, those with other authors, and words in full for each author.
+
+    An author is a first and last name as written; one of them may be missing.  An article
+    counts once for each author, however many fact and byline rows it has.
+    """
+    named = byline.where("article_id IS NOT NULL AND coalesce(byline_firstname, byline_lastname) IS NOT NULL")
+    author = F.struct(F.col("byline_firstname").alias("firstname"), F.col("byline_lastname").alias("lastname"))
+    authors = named.groupBy("article_id").agg(F.collect_set(author).alias("authors"))
+    articles = fact.where("article_id IS NOT NULL").groupBy("article_id").agg(F.max("pub_date").alias("pub_date"), F.max("word_count").alias("words"))
+    written = articles.join(authors, "article_id").select(
+        F.inline("authors"), month_label("pub_date").alias("month"), (F.size("authors") > 1).alias("shared"), "words"
+    )
+    return written.groupBy("firstname", "lastname", "month").agg(
+        F.count("*").alias("articles"), F.count_if("shared").alias("shared_articles"), F.sum("words").alias("words")
+    )
+
+
 def read_articles(spark: SparkSession, landing: str, schema_location: str | None = None) -> DataFrame:
     """Article JSON files with case-sensitive field names, flattened.
 

@@ -97,7 +97,7 @@ def run_prices(spark: SparkSession, tick_landing: str, rate_landing: str, state:
     rate_state = paths.join(state, P.RATE_HISTORY)
     hist = cdc.maintain_rate_history(spark, raw_rates, rate_state)
     done = _load_state(spark, state_file)
-    rate_batch = cdc.last_batch(spark, rate_state, "rates")
+    rate_batch = cdc.last_batch(spark, rate_state)
     rate_months: set = set()
     if rate_batch > done.get("rate_batch", -1) or not done:
         overwrite_table(hist, wh, f"prices.{P.CLEAN_RATES}")
@@ -128,11 +128,10 @@ def run_prices(spark: SparkSession, tick_landing: str, rate_landing: str, state:
 
 
 def read_rate_history(spark: SparkSession, state: str) -> DataFrame:
-    """The rate history as the last finished prices run left it."""
-    done = _load_state(spark, paths.join(state, "prices_state.json"))
-    if not done:
+    """The rate history; there must have been a finished prices run."""
+    if not _load_state(spark, paths.join(state, "prices_state.json")):
         raise FileNotFoundError(f"no finished prices run under {state}")
-    return cdc.read_table_of(spark, paths.join(state, P.RATE_HISTORY), "rates", done["rate_batch"])
+    return cdc.read_table_of(spark, paths.join(state, P.RATE_HISTORY), "rates")
 
 
 def read_daily_average(spark: SparkSession, state: str) -> DataFrame:

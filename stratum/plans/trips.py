@@ -8,11 +8,12 @@ average duration, with NULLs skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.functions import (
     duration_seconds,
+    file_stamp,
     lenient_float,
     lenient_int,
     month_label,
@@ -130,6 +131,34 @@ def run_batch(spark: SparkSession, landing: str, warehouse: str | None = None) -
     return {RAW: raw, TYPED: typed, DAILY: daily, MONTHLY: monthly}
 
 
+def month_restatements(delivered: DataFrame) -> DataFrame:
+    """How each file changed its months: ``trip_month, file_name``, its trips and revenue, and the totals so far.
+
+    ``delivered`` has the raw trips with ``file_name``; files count in order of the stamp in their
+    names.  ``resent_trips`` are those that an earlier file held already, the same in every column
+    but ``airport_fee``.  Equal trips of a file are counted first, so that often repeated ones
+    travel as one row.
+    """
+    at = F.struct(F.coalesce(file_stamp("file_name").cast("string"), F.lit("")).alias("stamp"), F.col("file_name").alias("name"))
+    counted = delivered.groupBy(*TRIP_COLUMNS, at.alias("_at")).agg(F.count("*").alias("n"))
+    first = F.min("_at").over(Window.partitionBy(*TRIP_COLUMNS))
+    typed = cast_columns(counted.withColumn("_sent", F.col("_at") > first), {c: TRIP_CASTS[c] for c in ("tpep_pickup_datetime", "total_amount")})
+    revenue = F.col("total_amount").cast("double") * F.col("n")
+    files = typed.groupBy(month_label("tpep_pickup_datetime").alias("trip_month"), "_at").agg(
+        F.sum("n").alias("new_trips"), F.sum(revenue).alias("new_revenue"), F.sum(F.when(F.col("_sent"), F.col("n")).otherwise(0)).alias("resent_trips")
+    )
+    so_far = Window.partitionBy("trip_month").orderBy("_at")
+    return files.select(
+        "trip_month",
+        F.col("_at.name").alias("file_name"),
+        "new_trips",
+        "new_revenue",
+        "resent_trips",
+        F.sum("new_trips").over(so_far).alias("total_trips"),
+        F.sum("new_revenue").over(so_far).alias("total_revenue"),
+    )
+
+
 # Warn rules on typed trips: name -> SQL predicate (a row passes only when TRUE).
 TRIP_RULES = {
     "pickup is a valid time": "tpep_pickup_datetime IS NOT NULL",
@@ -168,6 +197,10 @@ def trips_quality_report_query(spark: SparkSession, tables_dir: str) -> DataFram
     return quality_report(clean_trips(delivered_raw_trips(spark, tables_dir)))
 
 
+def month_restatements_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return month_restatements(feed_table(spark, tables_dir, "trip_records"))
+
+
 # Expected-result SQL (DuckDB) over the delivered ``trip_records`` feed.
 TRIPS_CLEAN_SQL = """
 SELECT
@@ -222,3 +255,18 @@ SELECT r.rule, CAST(r.failing AS BIGINT) AS failing, CAST(r.total AS BIGINT) AS
   ]) AS r FROM ({TRIPS_CLEAN_SQL}) t
 ) x
 """
+
+MONTH_RESTATEMENTS_SQL = f"""
+WITH t AS (
+  SELECT *, (regexp_extract(file_name, '([0-9-]+_[0-9]+)[.]', 1), file_name) AS arrival FROM trip_records
+), s AS (
+  SELECT *, arrival > min(arrival) OVER (PARTITION BY {", ".join(TRIP_COLUMNS)}) AS sent FROM t
+), f AS (
+  SELECT strftime(TRY_CAST(tpep_pickup_datetime AS TIMESTAMP), '%Y-%m') AS trip_month, file_name, arrival, count(*) AS new_trips,
+         sum(CAST(TRY_CAST(total_amount AS FLOAT) AS DOUBLE)) AS new_revenue, count_if(sent) AS resent_trips
+  FROM s GROUP BY ALL
+)
+SELECT trip_month, file_name, new_trips, new_revenue, CAST(resent_trips AS BIGINT) AS resent_trips,
+       CAST(sum(new_trips) OVER w AS BIGINT) AS total_trips, sum(new_revenue) OVER w AS total_revenue
+FROM f WINDOW w AS (PARTITION BY trip_month ORDER BY arrival)
+"""

@@ -6,7 +6,9 @@ inference), JSON lines with an inferred nested schema, or plain text lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +16,23 @@ from stratum import paths
 from stratum.functions.times import file_stamp
 
 
+def file_lines(lines: DataFrame) -> DataFrame:
+    """Text lines with their place: ``value, _file`` (path) and ``_start`` (of the part of the file they were read in)."""
+    return lines.select("value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"))
+
+
+def line_order() -> Column:
+    """Orders the lines of a file within one read of :func:`file_lines`."""
+    return F.struct("_start", F.monotonically_increasing_id().alias("line"))
+
+
+def first_lines(lines: DataFrame) -> DataFrame:
+    """``_file, first, header``: place and text of the first line of each file that is not blank."""
+    placed = lines.where(F.trim("value") != "").select("_file", F.struct(line_order().alias("at"), "value").alias("line"))
+    first = placed.groupBy("_file").agg(F.min("line").alias("line"))
+    return first.select("_file", F.col("line.at").alias("first"), F.regexp_replace("line.value", "^\ufeff", "").alias("header"))
+
+
 def read_csv_landing(
     spark: SparkSession, folder: str, delimiter: str = ";", header: bool = True, encoding: str = "UTF-8"
 ) -> DataFrame:
@@ -21,22 +40,20 @@ def read_csv_landing(
 
     Files whose headers differ are read in groups of equal header and unioned
     by name, so a column that only later files carry is NULL for earlier ones
-    instead of shifting values by position.  Only the first line of each file
-    is read on the driver (in parallel threads); the data is read by one scan
+    instead of shifting values by position.  The executors find the first line of
+    each file, and only file names reach the driver; the data is read by one scan
     per header group.
     """
-    files = _data_files(spark, folder)
+    files = {f.name: f.path for f in paths.list_files(spark, folder)}
     if not header or not files:
         return _read_csv(spark, folder, delimiter, header, encoding)
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=16) as pool:
-        heads = list(pool.map(lambda p: paths.first_line(spark, p, encoding), files))
-    groups: dict[str, list[str]] = {}
-    for path, head in zip(files, heads):
-        groups.setdefault(head, []).append(path)
+    name = F.element_at(F.split("_file", "/"), -1)
+    heads = first_lines(file_lines(spark.read.text(list(files.values()))))
+    groups = heads.groupBy("header").agg(F.collect_list(name).alias("names")).collect()
+    if not groups:
+        return _read_csv(spark, folder, delimiter, header, encoding)
     out = None
-    for _, members in sorted(groups.items()):
+    for members in sorted([files[unquote(n)] for n in sorted(g["names"])] for g in sorted(groups)):
         part = _read_csv(spark, members, delimiter, True, encoding)
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out
@@ -55,10 +72,6 @@ def _read_csv(spark, where, delimiter, header, encoding) -> DataFrame:
     )
 
 
-def _data_files(spark: SparkSession, folder: str) -> list[str]:
-    return [f.path for f in paths.list_files(spark, folder)]
-
-
 def with_declared(declared: T.DataType, found: T.DataType | None) -> T.DataType:
     """The declared type, with any further fields that the data has behind its own, at every level."""
     if isinstance(declared, T.ArrayType):

@@ -1,247 +1,167 @@
 """Keep type 1 or type 2 tables up to date as change files arrive.
 
-Each micro-batch of change events is appended to a change log.  Then only the
-keys that have events in the batch are rebuilt, from all their logged events,
-and their rows are written as a new layer of the table.  A reader takes each
-key's rows from the newest layer that has the key, so untouched keys are
-neither recomputed nor rewritten.  A layer also has one marker row per key, so
-a key that was deleted hides its older rows.
-
-Because a key's rows depend only on its logged events, late events, ties and
-replays give exactly what a full rebuild over the same files gives.  A failed
-run is replayed safely: the batch writes the same log folder and layer again.
-
-After every ``merge_every`` batches log and table are merged into one folder
-each, so a run never opens more than that many small folders.  Merging drops
-exact repeats of events.  Earlier folders stay (nothing here removes them);
-those up to the newest merged one are needed only to compare with earlier states.
-
-``maintain_keyed_table`` is the general form; ``maintain_vendor_table`` and
-``maintain_rate_history`` apply it to the vendor changes and exchange rates.
+Events are logged and the table is stored as plain Parquet, both partitioned by a bucket
+of the key.  A batch of changes rebuilds the buckets of its keys from all their logged
+events and replaces just these partitions; other buckets keep their files.  So
+``spark.read.parquet`` on the table's folder shows its current rows.
+
+A bucket's rows depend only on its logged events, so late events, ties and
+repeated batches give exactly what a full rebuild over the same files gives.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stratum import paths
 from stratum.operators.cdc import START
 from stratum.plans import prices as P
 from stratum.plans import vendors as V
+from stratum.session import checkpointed
 from stratum.sources.schemas import RATE_DDL, VENDOR_DDL, ddl_names
 from stratum.streaming.delimited import csv_lines
 from stratum.streaming.feeds import bind_by_header, schema_of, typed_by_ddl
-from stratum.streaming.ingest import append_batches, batch_folder, read_stream
+from stratum.streaming.ingest import append_batches, read_stream
 
 TRUNCATE_BUCKET = -1
-MERGE_EVERY = 20
 
-_VENDOR_STATE = "VendorID INT, name STRING, city STRING, email STRING, ownerID INT"
-TABLE_DDL = {
-    "history": f"{_VENDOR_STATE}, __START_AT INT, __END_AT INT",
-    "latest": _VENDOR_STATE,
-    "rates": f"{RATE_DDL}, __START_AT TIMESTAMP, __END_AT TIMESTAMP",
-}
-TABLE_KEYS = {"history": [V.KEY], "latest": [V.KEY], "rates": ["currency_id"]}
 
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table whose rows for a key follow from the key's change events.
 
-def key_bucket(keys: Sequence[str], buckets: int, is_truncate: Column | None = None) -> Column:
-    """Bucket of each event's key; truncates go to their own bucket."""
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    if is_truncate is None:
-        return bucket
-    return F.when(F.coalesce(is_truncate, F.lit(False)), F.lit(TRUNCATE_BUCKET)).otherwise(bucket)
+    ``build`` makes the rows of all keys in a set of events.  Events for which ``is_truncate`` holds
+    have no key; they take part, and touch every key, only if ``truncates`` is set.
+    """
 
+    ddl: str
+    events_ddl: str
+    keys: Sequence[str]
+    build: Callable[[DataFrame], DataFrame]
+    is_truncate: str = "false"
+    truncates: bool = False
 
-def _complete(spark: SparkSession, root: str, above: int, upto: int | None) -> list[int]:
-    """Numbers of the completely written batch folders of ``root`` in (``above``, ``upto``]."""
-    numbers = [int(d.removeprefix("batch=")) for d in paths.list_dirs(spark, root) if d.startswith("batch=")]
-    wanted = sorted(n for n in numbers if n > above and (upto is None or n <= upto))
-    return [n for n in wanted if paths.exists(spark, paths.join(batch_folder(root, n), "_SUCCESS"))]
+
+_VENDOR_STATE = "VendorID INT, name STRING, city STRING, email STRING, ownerID INT"
+_TRUNCATE = "operation = 'TRUNCATE'"
+TABLES = {
+    "history": KeyedTable(f"{_VENDOR_STATE}, __START_AT INT, __END_AT INT", VENDOR_DDL, [V.KEY], V.vendor_history, _TRUNCATE),
+    "latest": KeyedTable(_VENDOR_STATE, VENDOR_DDL, [V.KEY], V.latest_vendors, _TRUNCATE, True),
+    "rates": KeyedTable(f"{RATE_DDL}, __START_AT TIMESTAMP, __END_AT TIMESTAMP", RATE_DDL, ["currency_id"], P.rate_history),
+}
 
 
-def _read_folders(spark: SparkSession, root: str, numbers: Sequence[int], schema: T.StructType) -> DataFrame:
-    full = T.StructType([*schema.fields, T.StructField("batch", T.IntegerType())])
-    if not numbers:
-        return spark.createDataFrame([], full)
-    folders = [batch_folder(root, n) for n in numbers]
-    return spark.read.schema(full).option("basePath", root).parquet(*folders).select(*full.names)
+def key_bucket(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
-def _layers(spark: SparkSession, root: str, upto: int | None) -> tuple[list[int], list[int]]:
-    """The newest merged folder up to batch ``upto`` (if any) and the layers after it."""
-    merged = _complete(spark, paths.join(root, "merged"), -1, upto)[-1:]
-    return merged, _complete(spark, paths.join(root, "layers"), merged[0] if merged else -1, upto)
+def _replace_partitions(df: DataFrame, folder: str, *by: str) -> None:
+    """Write ``df`` over the partitions that it has rows for."""
+    df.repartition(*by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(folder)
 
 
-def _read_layers(spark: SparkSession, root: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
-    merged, recent = _layers(spark, root, upto)
-    layers = _read_folders(spark, paths.join(root, "layers"), recent, schema)
-    return _read_folders(spark, paths.join(root, "merged"), merged, schema).union(layers) if merged else layers
+def _logged_batches(spark: SparkSession, log: str) -> dict[int, list[int]]:
+    """The logged batches of each key bucket."""
+    number = lambda folder: int(folder.split("=")[1])
+    buckets = [d for d in paths.list_dirs(spark, log) if d.startswith("key_bucket=")]
+    return {number(b): [number(d) for d in paths.list_dirs(spark, paths.join(log, b))] for b in buckets}
 
 
-def _merge(spark: SparkSession, root: str, rows: DataFrame, batch_id: int, by: Sequence[str] = ()) -> None:
-    """Write ``rows`` as the merged folder of ``batch_id``, in files of even size."""
-    hint = f"REBALANCE({', '.join(by)})" if by else "REBALANCE"
-    even = spark.sql(f"SELECT /*+ {hint} */ * FROM {{rows}}", rows=rows)
-    even.write.mode("overwrite").partitionBy(*by).parquet(batch_folder(paths.join(root, "merged"), batch_id))
+def _events(spark: SparkSession, log: str, table: KeyedTable, buckets: Iterable[int], upto: int) -> DataFrame:
+    """Logged events of some buckets up to a batch; the folders of other buckets are not even listed."""
+    folders = [paths.join(log, f"key_bucket={b}") for b in sorted(buckets)]
+    if not folders:
+        return spark.createDataFrame([], table.events_ddl)
+    rows = spark.read.schema(f"{table.events_ddl}, key_bucket INT, batch BIGINT").option("basePath", log).parquet(*folders)
+    return rows.where(F.col("batch") <= upto).select(*ddl_names(table.events_ddl))
 
 
-def of_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys are among ``wanted``; a NULL key matches a NULL."""
-    right = wanted.select(*[F.col(k).alias(f"_wanted_{k}") for k in keys])
-    same = [F.col(k).eqNullSafe(F.col(f"_wanted_{k}")) for k in keys]
-    return rows.join(right, same, "left_semi")
+def _touched(table: KeyedTable, logged: dict[int, list[int]], since: int) -> tuple[set[int], set[int]]:
+    """Buckets whose rows the batches after ``since`` can change, and those whose events decide them."""
+    touched = {b for b, batches in logged.items() if max(batches, default=-1) > since}
+    if table.truncates and TRUNCATE_BUCKET in touched:
+        touched = set(logged)
+    touched.discard(TRUNCATE_BUCKET)
+    return touched, touched | ({TRUNCATE_BUCKET} & set(logged) if table.truncates else set())
 
 
 def maintain_keyed_table(
-    stream: DataFrame,
-    state: str,
-    keys: Sequence[str],
-    prepare: Callable[[DataFrame], DataFrame],
-    build: Callable[[DataFrame], DataFrame],
-    target_name: str,
-    buckets: int = 16,
-    is_truncate: Column | None = None,
-    truncate_resets_all: bool = False,
-    merge_every: int = MERGE_EVERY,
+    stream: DataFrame, state: str, name: str, table: KeyedTable, prepare: Callable[[DataFrame], DataFrame], buckets: int = 16
 ) -> None:
-    """One run of an incrementally maintained table over a stream of change events.
-
-    ``prepare`` checks and types each micro-batch (it may raise to stop the
-    run before anything is written); ``build`` turns all logged events of a
-    set of keys into the target rows of those keys.  The log is partitioned by
-    key bucket, so a batch reads only the buckets of its keys.  With
-    ``truncate_resets_all`` a truncate rebuilds every key and every rebuild
-    also reads the logged truncates.
+    """One run over a stream of change events; the table lies in ``state/name``, its events in ``state/change_log``.
+
+    ``prepare`` types each micro-batch and may raise to stop the run before anything is
+    written.  The number of ``buckets`` must stay the same for the life of the table.
     """
-    log = paths.join(state, "change_log")
-    target = paths.join(state, target_name)
+    log, target = paths.join(state, "change_log"), paths.join(state, name)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        events = prepare(batch)
-        columns = events.columns
-        bucketed = events.withColumn("key_bucket", key_bucket(keys, buckets, is_truncate))
-        logged_now = batch_folder(paths.join(log, "layers"), batch_id)
-        bucketed.write.mode("overwrite").partitionBy("key_bucket").parquet(logged_now)
-        touched = [int(d.removeprefix("key_bucket=")) for d in paths.list_dirs(s, logged_now) if d.startswith("key_bucket=")]
+        session = batch.sparkSession
+        bucket = F.when(F.coalesce(F.expr(table.is_truncate), F.lit(False)), TRUNCATE_BUCKET).otherwise(key_bucket(table.keys, buckets))
+        events = prepare(batch).select("*", bucket.alias("key_bucket"), F.lit(batch_id).cast("bigint").alias("batch"))
+        _replace_partitions(events, log, "key_bucket", "batch")
+        touched, read = _touched(table, _logged_batches(session, log), batch_id - 1)
         if not touched:
             return
-
-        is_event = F.col("key_bucket") != TRUNCATE_BUCKET
-        fresh = _read_folders(s, paths.join(log, "layers"), [batch_id], bucketed.schema)
-        logged = _read_layers(s, log, bucketed.schema, batch_id - 1).union(fresh)
-        if truncate_resets_all and TRUNCATE_BUCKET in touched:
-            changed = logged.where(is_event).select(*keys).distinct()
-            scope = logged
-        else:
-            changed = fresh.where(is_event).select(*keys).distinct()
-            scope = of_keys(logged.where(is_event & F.col("key_bucket").isin(touched)), changed, keys)
-            if truncate_resets_all:
-                scope = scope.union(logged.where(~is_event))
-        table = build(scope.select(*columns)).withColumn("_marker", F.lit(False))
-        markers = changed.select(
-            *[(F.col(f.name) if f.name in keys else F.lit(None).cast(f.dataType)).alias(f.name) for f in table.schema[:-1]],
-            F.lit(True).alias("_marker"),
-        )
-        table.union(markers).write.mode("overwrite").parquet(batch_folder(paths.join(target, "layers"), batch_id))
-
-        if len(_layers(s, log, batch_id)[1]) >= merge_every:
-            _merge(s, log, logged.drop("batch").distinct(), batch_id, ["key_bucket"])
-            current = read_keyed_table(s, state, target_name, T.StructType(table.schema[:-1]), keys, batch_id)
-            _merge(s, target, current.withColumn("_marker", F.lit(False)), batch_id)
+        rebuilt = table.build(_events(session, log, table, read, batch_id)).select(*ddl_names(table.ddl))
+        rebuilt = checkpointed(rebuilt.withColumn("key_bucket", key_bucket(table.keys, buckets)))
+        _replace_partitions(rebuilt, target, "key_bucket")
+        # Partitions without rows are not replaced above.
+        for emptied in touched - {r[0] for r in rebuilt.select("key_bucket").distinct().collect()}:
+            rebuilt.drop("key_bucket").limit(0).write.mode("overwrite").parquet(paths.join(target, f"key_bucket={emptied}"))
 
     append_batches(stream, paths.join(state, "unused"), paths.join(state, "checkpoint"), handle)
 
 
-def read_keyed_table(
-    spark: SparkSession, state: str, target_name: str, schema: T.StructType, keys: Sequence[str], upto: int | None = None
-) -> DataFrame:
-    """A maintained table as it stands, or as it stood after batch ``upto``."""
-    marked = T.StructType([*schema.fields, T.StructField("_marker", T.BooleanType())])
-    rows = _read_layers(spark, paths.join(state, target_name), marked, upto)
-    newest = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
-    return of_keys(rows, newest, [*keys, "batch"]).where(~F.col("_marker")).select(*schema.names)
+def last_batch(spark: SparkSession, state: str) -> int:
+    """Number of the last batch of events, -1 before the first."""
+    logged = _logged_batches(spark, paths.join(state, "change_log"))
+    return max((b for batches in logged.values() for b in batches), default=-1)
 
 
-def last_batch(spark: SparkSession, state: str, kind: str) -> int:
-    """Number of the last batch applied to a maintained table, -1 before the first."""
-    return max(_complete(spark, paths.join(state, kind, "layers"), -1, None), default=-1)
+def _stored(spark: SparkSession, state: str, kind: str) -> DataFrame:
+    folder, ddl = paths.join(state, kind), f"{TABLES[kind].ddl}, key_bucket INT"
+    return spark.read.schema(ddl).parquet(folder) if paths.exists(spark, folder) else spark.createDataFrame([], ddl)
 
 
-def read_table_of(spark: SparkSession, state: str, kind: str, upto: int | None = None) -> DataFrame:
-    """The ``history``, ``latest`` or ``rates`` table below ``state``, also as of an earlier batch."""
-    return read_keyed_table(spark, state, kind, schema_of(TABLE_DDL[kind]), TABLE_KEYS[kind], upto)
+def read_table_of(spark: SparkSession, state: str, kind: str) -> DataFrame:
+    """The ``history``, ``latest`` or ``rates`` table below ``state``."""
+    return _stored(spark, state, kind).drop("key_bucket")
 
 
 def before_and_after(spark: SparkSession, state: str, kind: str, since: int) -> tuple[DataFrame, DataFrame]:
-    """The rows of every key touched after batch ``since``: as they stood then, and now."""
-    keys = TABLE_KEYS[kind]
-    root = paths.join(state, kind, "layers")
-    later = _read_folders(spark, root, _complete(spark, root, since, None), schema_of(TABLE_DDL[kind]))
-    touched = later.select(*keys).distinct()
-    return (
-        of_keys(read_table_of(spark, state, kind, since), touched, keys),
-        of_keys(read_table_of(spark, state, kind), touched, keys),
-    )
+    """The rows of every bucket touched after batch ``since``: rebuilt as they stood then, and now."""
+    table, log = TABLES[kind], paths.join(state, "change_log")
+    touched, read = _touched(table, _logged_batches(spark, log), since)
+    before = table.build(_events(spark, log, table, read, since)).select(*ddl_names(table.ddl))
+    return before, _stored(spark, state, kind).where(F.col("key_bucket").isin(*touched)).drop("key_bucket")
 
 
 def maintain_vendor_table(
-    spark: SparkSession,
-    landing: str,
-    state: str,
-    kind: str = "history",
-    buckets: int = 16,
-    max_files_per_trigger: int | None = None,
-    merge_every: int = MERGE_EVERY,
+    spark: SparkSession, landing: str, state: str, kind: str = "history", buckets: int = 16, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """One run: apply every new vendor change file to the ``kind`` table and return it.
 
-    ``kind`` is ``history`` (type 2) or ``latest`` (type 1).  ``state`` holds
-    the change log, the checkpoint and the target.  By default all files that
+    ``kind`` is ``history`` (type 2) or ``latest`` (type 1).  By default all files that
     arrived since the last run form one batch.  A file with columns outside the
     declared schema stops the run before anything of it is logged.
     """
     if kind not in ("history", "latest"):
         raise ValueError("kind must be 'history' or 'latest'")
-    names = ddl_names(VENDOR_DDL)
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        batch = bind_by_header(batch, names, ";")
-        return typed_by_ddl(batch, VENDOR_DDL)
-
-    maintain_keyed_table(
-        csv_lines(spark, landing, max_files_per_trigger),
-        state,
-        TABLE_KEYS[kind],
-        prepare,
-        V.vendor_history if kind == "history" else V.latest_vendors,
-        kind,
-        buckets,
-        is_truncate=F.col("operation") == "TRUNCATE",
-        truncate_resets_all=kind == "latest",
-        merge_every=merge_every,
-    )
+    prepare = lambda batch: typed_by_ddl(bind_by_header(batch, ddl_names(VENDOR_DDL), ";"), VENDOR_DDL)
+    maintain_keyed_table(csv_lines(spark, landing, max_files_per_trigger), state, kind, TABLES[kind], prepare, buckets)
     return read_table_of(spark, state, kind)
 
 
-def maintain_rate_history(spark: SparkSession, raw_rates: str, state: str, merge_every: int = MERGE_EVERY) -> DataFrame:
+def maintain_rate_history(spark: SparkSession, raw_rates: str, state: str) -> DataFrame:
     """One run: apply the rates appended to the raw table since the last run; returns the rate history."""
     paths.mkdirs(spark, raw_rates)  # the table may still be without rows
-    maintain_keyed_table(
-        read_stream(spark, "parquet", raw_rates, schema_of(RATE_DDL)).drop("batch"),
-        state,
-        TABLE_KEYS["rates"],
-        lambda batch: batch,
-        P.rate_history,
-        "rates",
-        merge_every=merge_every,
-    )
+    rates = read_stream(spark, "parquet", raw_rates, schema_of(RATE_DDL))
+    maintain_keyed_table(rates, state, "rates", TABLES["rates"], lambda batch: batch.drop("batch"))
     return read_table_of(spark, state, "rates")
 
 

@@ -115,10 +115,16 @@ def append_batches(
     handle: Callable[[DataFrame, int], DataFrame | None] | None = None,
     trigger: dict | None = None,
     after: Callable[[SparkSession, DataFrame, int], None] | None = None,
+    include_existing: bool = True,
 ) -> None:
     """Run the stream with ``foreachBatch``; ``handle`` may check or transform
     each batch (or raise to stop the run) before it is written to its folder,
-    and ``after`` is called once it is there."""
+    and ``after`` is called once it is there.
+
+    Without ``include_existing``, files that are there when the stream first starts are
+    noted in its checkpoint as taken, but never read."""
+    if not include_existing and not paths.exists(df.sparkSession, checkpoint):
+        start(df.writeStream.foreachBatch(lambda batch, batch_id: None).option("checkpointLocation", checkpoint))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = handle(batch, batch_id) if handle else batch

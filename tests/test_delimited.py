@@ -7,6 +7,7 @@ from test_streaming import write
 
 from stratum import paths
 from stratum.streaming import delimited, evolve, feeds
+from stratum.sources.landing import read_csv_landing
 from stratum.sources.schemas import TRIP_COLUMNS
 
 
@@ -54,3 +55,23 @@ def test_rates_in_another_column_order(spark, scratch):
     write(land, "currency_2_2024-01-02-000000.csv", ["event_id;surprise", "1;2"])
     with pytest.raises(Exception, match="surprise"):
         feeds.ingest_rates(spark, land, f"{scratch}/t", f"{scratch}/ck")
+
+
+def test_batch_reader_groups_files_by_header(spark, scratch):
+    land = f"{scratch}/land"
+    write(land, "a 1+2%.csv", ["x;y", "1;2"])
+    write(land, "b.csv", ["", "y;x", "4;3", "", "6;5"])
+    write(land, "c.csv", ["x;y"])
+    write(land, "d.csv", ["z;x", '7;"8', '9"'])
+    write(land, "e.csv", [])
+    got = read_csv_landing(spark, land)
+    assert {tuple(r[c] for c in "xyz") for r in got.collect()} == {("1", "2", None), ("3", "4", None), ("5", "6", None), ("8", None, "7"), (None, None, '9"')}
+
+
+def test_files_before_the_first_start_can_be_left_out(spark, scratch):
+    land = f"{scratch}/land"
+    write(land, "old.csv", ["x", "1"])
+    run = lambda: delimited.ingest_csv_inferred(spark, land, f"{scratch}/t", f"{scratch}/ck", f"{scratch}/schema", include_existing=False)
+    assert run().count() == 0
+    write(land, "new.csv", ["x", "2"])
+    assert [r.x for r in run().collect()] == [r.x for r in run().collect()] == ["2"]
