@@ -82,12 +82,12 @@ def text_measures(docs: DataFrame) -> DataFrame:
     )
 
 
-def usual_limits(measured: DataFrame, min_rows: int = 200, reach: float = 3.0) -> DataFrame:
+def usual_limits(measured: DataFrame, shared_rows: int = 200, reach: float = 3.0) -> DataFrame:
     """Upper limits of each measure per language and source, from quantile sketches.
 
     A limit lies ``reach`` interquartile ranges above the upper quartile, or further if
-    that range is narrow.  Sources with fewer than ``min_rows`` documents in a language
-    use the merged sketch of the whole language.
+    that range is narrow.  It is taken from the source's own sketch and from the merged one
+    of the whole language, which counts as much as ``shared_rows`` documents of the source.
     """
     sketches = measured.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)
@@ -96,10 +96,13 @@ def usual_limits(measured: DataFrame, min_rows: int = 200, reach: float = 3.0) -
     languages = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(m).alias(f"lang_{m}") for m in MEASURES))
 
     def limit(measure: str, slack: float):
-        own = F.when(F.col("n") >= min_rows, F.col(measure)).otherwise(F.col(f"lang_{measure}"))
-        upper = F.kll_sketch_get_quantile_double(own, F.lit(0.75))
-        lower = F.kll_sketch_get_quantile_double(own, F.lit(0.25))
-        return (upper + F.greatest(F.lit(slack), reach * (upper - lower))).alias(f"max_{measure}")
+        def of(sketch: str):
+            upper = F.kll_sketch_get_quantile_double(sketch, F.lit(0.75))
+            lower = F.kll_sketch_get_quantile_double(sketch, F.lit(0.25))
+            return upper + F.greatest(F.lit(slack), reach * (upper - lower))
+
+        n = F.col("n")
+        return ((n * of(measure) + shared_rows * of(f"lang_{measure}")) / (n + shared_rows)).alias(f"max_{measure}")
 
     return (
         sketches.withColumnRenamed("lang", "own_lang")
@@ -112,7 +115,7 @@ def usual_limits(measured: DataFrame, min_rows: int = 200, reach: float = 3.0) -
     )
 
 
-def judge_quality(docs: DataFrame, min_rows: int = 200, reach: float = 3.0) -> DataFrame:
+def judge_quality(docs: DataFrame, shared_rows: int = 200, reach: float = 3.0) -> DataFrame:
     """Measures of every document with ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 20 words, or over 30% of them in repeated 8-word windows.
@@ -122,7 +125,7 @@ def judge_quality(docs: DataFrame, min_rows: int = 200, reach: float = 3.0) -> D
     groups of their own.  Repeated rows are judged alike; other columns are ignored.
     """
     measured = stored(text_measures(docs))
-    limits = usual_limits(measured, min_rows, reach)
+    limits = usual_limits(measured, shared_rows, reach)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     usual = F.lit(True)
     for m in MEASURES:

@@ -172,8 +172,13 @@ def test_chat_round_trip(spark):
     formatted = chat.format_conversations(df.repartition(7))
     for r in formatted.collect():
         source = [(x[2] or "", x[3] or "") for x in turns if x[0] == r.conv_id]
-        assert [t[:2] for t in chat.parse(r.text)] == source
+        parsed = chat.parse(r.text)
+        assert [t[:2] for t in parsed] == source
+        assert r.loss == [place for role, _, *span in parsed if role == "assistant" for place in span]
     back = {r.conv_id: r for r in chat.read_back(formatted).collect()}
+    for conv, r in back.items():
+        learnt = "".join(x[3] or "" for x in turns if x[0] == conv and x[2] == "assistant")
+        assert (r.loss_chars, r.loss_sha256) == (len(learnt), hashlib.sha256(learnt.encode()).hexdigest())
     assert back[99].n_turns == 2 and back[99].loss_sha256 == hashlib.sha256(b"x").hexdigest()
     assert chat.read_back(chat.format_conversations(df.limit(0))).count() == 0
 
