@@ -233,7 +233,7 @@ def rollup(base: DataFrame, label: Column, label_name: str, by: str | None = Non
     """One report from :func:`report_base`: joined-row count (and average word count)."""
     aggs = [F.sum("rows").cast("bigint").alias("total_articles")]
     if with_avg:
-        aggs.append((F.sum("wc_sum") / F.sum("wc_count")).alias("avg_word_count"))
+        aggs.append(F.try_divide(F.sum("wc_sum"), F.sum("wc_count")).alias("avg_word_count"))
     return base.groupBy(label.alias(label_name), *([F.col(by)] if by else [])).agg(*aggs)
 
 

@@ -49,7 +49,7 @@ def test_reports_follow_every_file(spark, scratch):
         [first, {"_id": "b", "pub_date": None, "headline": {"main": "m"}}, {"word_count": 3, "source": "S"}],
         [first],  # again, unchanged
         [{**first, "byline": person("x", "z"), "multimedia": [{"rank": 1}, {"rank": 2}]}, {"_id": "c", "word_count": 9, "source": "T", "keywords": [{"rank": 1}, {"rank": 2}]}],
-        [{"_id": "b", "source": "S", "headline": {"main": None, "sub": "m"}}, {"word_count": None, "source": "S"}],
+        [{"_id": "d", "pub_date": "2024-02-01T10:00:00Z"}, {"_id": "b", "source": "S", "headline": {"main": None, "sub": "m"}}, {"word_count": None, "source": "S"}],
     ]
     for day, docs in enumerate(later, 1):
         deliver(land, day, *docs)
