@@ -7,9 +7,13 @@ sequence decides the order of changes, never their arrival.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from stratum import paths
 from stratum.functions import duration_seconds, file_stamp, month_label, strict_double, utc_timestamp
 from stratum.functions.casts import whole_number
 from stratum.operators.cdc import (
@@ -23,8 +27,10 @@ from stratum.operators.cdc import (
     scd2,
 )
 from stratum.operators.joins import interval_join, keyed_left_join
-from stratum.sinks.tables import save_table
 from stratum.plans.common import feed_table
+from stratum.session import shared_folder
+from stratum.sinks.tables import name_folder, save_table
+from stratum.sources.schemas import ddl_names
 
 KEY = "VendorID"
 SEQ = "sequenceNum"
@@ -39,6 +45,8 @@ CURRENT = "gold.vendor"
 LATEST = "silver.vendor_latest"
 MONTHLY_KPIS = "gold.taxi_trips_monthly_kpi"
 OWNER_REVENUE = "gold.owner_monthly_revenue"
+OWNER_STATEMENTS = "gold.owner_statements"
+STATEMENT_DDL = "VendorID STRING, tpep_pickup_datetime TIMESTAMP, tpep_dropoff_datetime TIMESTAMP, fare_amount DOUBLE, total_amount DOUBLE"
 
 # Sequence numbers per bucket when ordering one vendor's changes (see
 # stratum.operators.sequence); a busy vendor is spread over many buckets.
@@ -182,28 +190,77 @@ def monthly_kpis_from_partials(partials: DataFrame, current: DataFrame) -> DataF
     )
 
 
-def owner_monthly_revenue(trips: DataFrame, history: DataFrame) -> DataFrame:
-    """Trip figures per owning company and pickup month, by the owner at pickup time.
+def owned_trips(trips: DataFrame, history: DataFrame) -> DataFrame:
+    """Every trip with the ``ownerID`` of the company that owned its vendor at pickup time.
 
     ``history`` has delivery times as validity bounds (:func:`vendor_history_by_arrival`).
     Trips of unknown vendors, without a pickup time, or from a time when the vendor had no
-    version are counted under a NULL owner.  Vendors change owners over years, so versions
-    and trips meet in buckets of 30 days.
+    version have no owner.  Vendors change owners over years, so versions and trips meet
+    in buckets of 30 days.
     """
-    rides = trips.select(
-        whole_number(F.col(KEY)).alias("_vendor"),
-        F.col("tpep_pickup_datetime").alias("_pickup"),
-        duration_seconds("tpep_dropoff_datetime", "tpep_pickup_datetime").alias("_duration"),
-        "fare_amount",
-        "total_amount",
-    )
-    owned = history.select(KEY, "ownerID", START, END)
-    met = interval_join(rides, owned, "_vendor", KEY, "_pickup", bounds="half_open", bucket_seconds=30 * 86400)
-    return met.groupBy("ownerID", month_label("_pickup").alias("trip_month")).agg(
+    rides = trips.withColumn("_vendor", whole_number(F.col(KEY)))
+    owned = history.select(F.col(KEY).alias("_known"), "ownerID", START, END)
+    met = interval_join(rides, owned, "_vendor", "_known", "tpep_pickup_datetime", bounds="half_open", bucket_seconds=30 * 86400)
+    return met.select(*trips.columns, "ownerID")
+
+
+def owner_monthly_revenue(trips: DataFrame, history: DataFrame) -> DataFrame:
+    """Trip figures per owning company and pickup month, by the owner at pickup time.
+
+    Trips without an owner (see :func:`owned_trips`) are counted under a NULL owner.
+    """
+    duration = duration_seconds("tpep_dropoff_datetime", "tpep_pickup_datetime")
+    met = owned_trips(trips, history)
+    return met.groupBy("ownerID", month_label("tpep_pickup_datetime").alias("trip_month")).agg(
         F.count(F.lit(1)).alias("total_trips"),
         F.avg("fare_amount").alias("avg_fare"),
         F.sum("total_amount").alias("total_revenue"),
-        F.avg("_duration").alias("avg_trip_duration"),
+        F.avg(duration).alias("avg_trip_duration"),
+    )
+
+
+def write_owner_statements(owned: DataFrame, root: str) -> str:
+    """Write one CSV file ``owner_<ownerID>.csv`` per company, its trips by pickup time; returns the folder.
+
+    Each call fills a new folder below ``root``, and :data:`OWNER_STATEMENTS` then shows that
+    one, so a rerun replaces all statements at once and none of an earlier run remains in
+    it.  Owners are written side by side; a large statement is sorted on disk.  Trips
+    without an owner are in no statement.  NULL is an empty field.
+    """
+    spark = owned.sparkSession
+    columns = ddl_names(STATEMENT_DDL)
+    order = ["ownerID", "tpep_pickup_datetime", *(c for c in columns if c != "tpep_pickup_datetime")]
+    folder = paths.join(root, f"statements-{uuid.uuid4().hex}")
+    parts = paths.join(folder, ".parts")
+    rows = owned.where("ownerID IS NOT NULL").select("ownerID", *columns).repartition("ownerID").sortWithinPartitions(*order)
+    # As text, times keep fractions of a second where they have some.
+    text = rows.select("ownerID", *(F.col(c).cast("string").alias(c) for c in columns))
+    plain = {"sep": ";", "header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    text.write.options(**plain).option("maxRecordsPerFile", 0).partitionBy("ownerID").csv(parts)
+    for owner in paths.list_dirs(spark, parts):
+        if owner.startswith("ownerID="):
+            (part,) = paths.list_files(spark, paths.join(parts, owner))
+            paths.rename(spark, part.path, paths.join(folder, f"owner_{owner.removeprefix('ownerID=')}.csv"))
+    paths.remove_own(spark, parts)
+    paths.mkdirs(spark, folder)
+    schema = StructType.fromDDL(STATEMENT_DDL)
+    name_folder(spark, OWNER_STATEMENTS, folder, schema, "csv", sep=";", header="true", escape='"')
+    return folder
+
+
+def statement_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """What each statement in ``folder`` holds, read back from the files: one row per file."""
+    lines = spark.read.schema(STATEMENT_DDL).options(sep=";", header=True, escape='"').csv(folder)
+    # Lines of a file are numbered in order within each block that a task reads.
+    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+    pickup = "tpep_pickup_datetime"
+    placed = lines.select(F.col("_metadata.file_name").alias("file_name"), pickup, "total_amount", place.alias("_place"))
+    return placed.groupBy("file_name").agg(
+        F.regexp_extract(F.first("file_name"), r"^owner_(-?\d+)\.csv$", 1).cast("int").alias("ownerID"),
+        F.count("*").alias("trips"),
+        F.min_by(pickup, "_place").alias("first_pickup"),
+        F.max_by(pickup, "_place").alias("last_pickup"),
+        F.sum("total_amount").alias("total_revenue"),
     )
 
 
@@ -237,12 +294,22 @@ def vendor_history_by_arrival_query(spark: SparkSession, tables_dir: str) -> Dat
     return vendor_history_by_arrival(delivered_changes(spark, tables_dir, with_file=True))
 
 
-def owner_monthly_revenue_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly figures per owner over all delivered trips, stored as a table."""
+def _owned_trip_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     times = [utc_timestamp(F.col(c)).alias(c) for c in ("tpep_pickup_datetime", "tpep_dropoff_datetime")]
     money = [strict_double(F.col(c)).alias(c) for c in ("fare_amount", "total_amount")]
     trips = feed_table(spark, tables_dir, "trip_records").select(KEY, *times, *money)
-    return save_table(owner_monthly_revenue(trips, vendor_history_by_arrival_query(spark, tables_dir)), OWNER_REVENUE)
+    return trips, vendor_history_by_arrival_query(spark, tables_dir)
+
+
+def owner_monthly_revenue_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly figures per owner over all delivered trips, stored as a table."""
+    return save_table(owner_monthly_revenue(*_owned_trip_inputs(spark, tables_dir)), OWNER_REVENUE)
+
+
+def owner_statements_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A CSV statement of trips for every owning company, and what each file holds."""
+    owned = owned_trips(*_owned_trip_inputs(spark, tables_dir))
+    return statement_totals(spark, write_owner_statements(owned, paths.join(shared_folder(spark), "exports")))
 
 
 # Expected-result SQL (DuckDB) over the delivered ``vendor_changes`` feed.
@@ -369,3 +436,17 @@ LEFT JOIN ({VENDOR_HISTORY_BY_ARRIVAL_SQL}) h
   ON h.VendorID = t.vendor AND h.__START_AT <= t.pickup AND (t.pickup < h.__END_AT OR h.__END_AT IS NULL)
 GROUP BY 1, 2
 """
+
+OWNER_STATEMENTS_SQL = f"""
+SELECT 'owner_' || h.ownerID || '.csv' AS file_name, h.ownerID, CAST(count(*) AS BIGINT) AS trips,
+       min(pickup) AS first_pickup, max(pickup) AS last_pickup, sum(total) AS total_revenue
+FROM (
+  SELECT TRY_CAST(regexp_extract(trim(VendorID), '^([+-]?[0-9]+)(\\.0*)?$', 1) AS INTEGER) AS vendor,
+         TRY_CAST(tpep_pickup_datetime AS TIMESTAMP) AS pickup, TRY_CAST(total_amount AS DOUBLE) AS total
+  FROM trip_records
+) t
+JOIN ({VENDOR_HISTORY_BY_ARRIVAL_SQL}) h
+  ON h.VendorID = t.vendor AND h.__START_AT <= t.pickup AND (t.pickup < h.__END_AT OR h.__END_AT IS NULL)
+WHERE h.ownerID IS NOT NULL
+GROUP BY h.ownerID
+"""

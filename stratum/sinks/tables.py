@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stratum import paths
 from stratum.session import shared_folder
@@ -40,6 +41,31 @@ def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(warehouse, name))
 
 
+def name_folder(
+    spark: SparkSession, name: str, folder: str, schema: StructType | None = None, source: str = "parquet", **options: str
+) -> DataFrame:
+    """Let the catalog table ``layer.table`` show the files of ``folder`` and return it.
+
+    A table with the same columns moves there in one step, so readers always find it by
+    name; only a change of columns replaces its entry.  Sessions that have read the table
+    before see the new rows after ``refreshTable``.
+    """
+    layer, _, table = name.rpartition(".")
+    layer = layer or "default"
+    full = f"`{layer}`.`{table}`"
+    if not spark.catalog.databaseExists(layer):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{paths.join(shared_folder(spark), 'catalog', layer)}'")
+    columns = lambda fields: [(f.name, f.dataType) for f in fields]
+    schema = schema or spark.read.format(source).options(**options).load(folder).schema
+    if spark.catalog.tableExists(full) and columns(spark.table(full).schema) == columns(schema):
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(full)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {full}")
+        spark.catalog.createTable(full, folder, source, schema, **options)
+    return spark.table(full)
+
+
 def save_table(df: DataFrame, name: str) -> DataFrame:
     """Replace the catalog table ``layer.table`` and return it; ``spark.table(name)`` finds it by name.
 
@@ -49,15 +75,9 @@ def save_table(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     layer, _, table = name.rpartition(".")
-    layer = layer or "default"
-    root = paths.join(shared_folder(spark), "catalog", layer)
-    folder = paths.join(root, f"{table}-{uuid.uuid4().hex}")
+    folder = paths.join(shared_folder(spark), "catalog", layer or "default", f"{table}-{uuid.uuid4().hex}")
     df.write.parquet(folder)
-    if not spark.catalog.databaseExists(layer):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{root}'")
-    spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{table}`")
-    spark.catalog.createTable(f"`{layer}`.`{table}`", folder, "parquet")
-    return spark.table(f"`{layer}`.`{table}`")
+    return name_folder(spark, name, folder)
 
 
 def table_writer(warehouse: str | None) -> Callable[[DataFrame, str], DataFrame]:
