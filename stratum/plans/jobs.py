@@ -10,19 +10,29 @@ duplicates.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stratum import paths
 from stratum.plans import prices as P
 from stratum.plans import vendors as V
-from stratum.session import use_pipeline_conf
+from stratum.session import checkpointed, use_pipeline_conf
 from stratum.sinks.tables import overwrite_table, read_table
+from stratum.sources.schemas import TICK_DDL, ddl_fields
 from stratum.streaming import cdc
-from stratum.streaming.feeds import ingest_rates, ingest_ticks, ingest_trips
-from stratum.streaming.feeds import schema_of
-from stratum.streaming.ingest import fold_new_rows, read_batches
+from stratum.streaming.feeds import (
+    ingest_rates,
+    ingest_ticks,
+    ingest_trips,
+    quoted_ddl,
+    schema_of,
+    stored_schema,
+    widen_schema,
+)
+from stratum.streaming.ingest import append_batches, batch_folder, fold_new_rows, read_batches, read_stream
 
 
 def _ck(state: str, name: str) -> str:
@@ -55,15 +65,17 @@ def _new_tick_months(spark: SparkSession, clean_root: str, after_batch: int) ->
     return months, last
 
 
-def _changed_version_months(before: DataFrame, after: DataFrame) -> set:
-    """Months covered by rate versions that are not in both tables."""
+def _changed_version_months(before: DataFrame, after: DataFrame, open_until: str | None = None) -> set:
+    """Months covered by rate versions that are not in both tables.
+
+    Versions without an end cover none, or with ``open_until`` all months up to that one.
+    """
     cols = ["currency_id", "value", "__START_AT", "__END_AT"]
     before, after = before.select(*cols), after.select(*cols)
     changed = after.exceptAll(before).unionByName(before.exceptAll(after))
-    # A closed-bound match needs an end, so versions without one cover no tick.
-    spans = changed.where(F.col("__END_AT").isNotNull()).select(
-        F.explode(F.sequence(F.to_date("__START_AT"), F.to_date("__END_AT"))).alias("d")
-    )
+    first = F.trunc("__START_AT", "MM")
+    last = F.coalesce(F.to_date("__END_AT"), F.greatest(first, F.lit(open_until and f"{open_until}-01").cast("date")) if open_until else F.lit(None))
+    spans = changed.where(last.isNotNull()).select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("d"))
     return {r["m"] for r in spans.select(F.date_format("d", "yyyy-MM").alias("m")).distinct().collect()}
 
 
@@ -127,6 +139,59 @@ def run_prices(spark: SparkSession, tick_landing: str, rate_landing: str, state:
     return read_daily_average(spark, state)
 
 
+def run_candles(spark: SparkSession, tick_landings: Sequence[str], rate_landing: str, state: str) -> DataFrame:
+    """One run of the candles job; returns the table of daily candles per stock (:func:`stratum.plans.prices.daily_candles`).
+
+    Ticks land in several folders, some late or sent again; equal lines count once.  Only
+    months with new ticks or changed rates are computed again.  ``volume`` joins the
+    stored schema when a tick first has it and keeps its type from then on: what is not
+    a whole number is NULL.  A stopped run is made up for by the next one.
+    """
+    use_pipeline_conf(spark)
+    tick_root, candle_root, state_file = _tb(state, "ticks"), _tb(state, "candles"), f"{state}/candles_state.json"
+    lines = reduce(DataFrame.union, (read_stream(spark, "text", folder, None, {"lineSep": "\n"}) for folder in tick_landings))
+
+    def log_ticks(batch: DataFrame, batch_id: int) -> None:
+        seen = Observation(f"volumes_{batch_id}")
+        has_volume = F.array_contains(F.json_object_keys("value"), "volume")
+        tick = F.from_json("value", P.CANDLE_TICK_DDL, {"mode": "PERMISSIVE"})
+        rows = batch.observe(seen, F.count_if(has_volume).alias("n")).select(F.col("value").alias("line"), tick.alias("t"))
+        rows = rows.select("line", "t.*", F.date_format("t.timestamp", "yyyy-MM").alias("month"))
+        rows.write.mode("overwrite").partitionBy("month").parquet(batch_folder(tick_root, batch_id))
+        schema = stored_schema(batch.sparkSession, tick_root, ddl_fields(TICK_DDL))
+        if seen.get["n"]:
+            widen_schema(batch.sparkSession, tick_root, schema, [("volume", "BIGINT")])
+
+    append_batches(lines, tick_root, _ck(state, "ticks"), log_ticks)
+    raw_rates, rate_state = _tb(state, P.RAW_RATES), paths.join(state, P.RATE_HISTORY)
+    ingest_rates(spark, rate_landing, raw_rates, _ck(state, P.RAW_RATES))
+    history = cdc.maintain_rate_history(spark, raw_rates, rate_state)
+
+    done = _load_state(spark, state_file)
+    every_month, last_batch = _new_tick_months(spark, tick_root, -1)
+    months, _ = _new_tick_months(spark, tick_root, done.get("last_batch", -1))
+    rate_batch = cdc.last_batch(spark, rate_state)
+    if rate_batch > done.get("rate_batch", -1):
+        changed = cdc.before_and_after(spark, rate_state, "rates", done.get("rate_batch", -1))
+        months |= every_month & _changed_version_months(*changed, max((m for m in every_month if m), default=None))
+    months.discard(None)  # ticks without a time meet no rate
+    if months:
+        known = quoted_ddl(stored_schema(spark, tick_root, ddl_fields(TICK_DDL)))
+        ticks = spark.read.schema(f"line STRING, {known}, batch INT, month STRING").parquet(tick_root)
+        ticks = ticks.where(F.col("month").isin(*months)).drop("batch", "month").distinct().drop("line")
+        if "volume" not in ticks.columns:
+            ticks = ticks.withColumn("volume", F.lit(None).cast("bigint"))
+        candles = checkpointed(P.daily_candles(ticks, history).withColumn("month", F.date_format("date", "yyyy-MM")))
+        cdc.replace_partitions(candles, candle_root, "month")
+        # Months that have lost their last candle are not replaced above.
+        for month in months - {r[0] for r in candles.select("month").distinct().collect()}:
+            candles.drop("month").limit(0).write.mode("overwrite").parquet(f"{candle_root}/month={month}")
+    paths.write_text(spark, state_file, json.dumps({"rate_batch": rate_batch, "last_batch": last_batch}))
+    if not paths.exists(spark, candle_root):  # no tick has met a rate yet
+        return spark.createDataFrame([], P.CANDLE_DDL)
+    return spark.read.schema(f"{P.CANDLE_DDL}, month STRING").parquet(candle_root).drop("month")
+
+
 def read_rate_history(spark: SparkSession, state: str) -> DataFrame:
     """The rate history; there must have been a finished prices run."""
     if not _load_state(spark, paths.join(state, "prices_state.json")):

@@ -111,6 +111,32 @@ def daily_average_by_stock(converted: DataFrame) -> DataFrame:
     )
 
 
+CANDLE_TICK_DDL = TICK_DDL + ", volume BIGINT"
+CANDLE_DDL = (
+    "date DATE, stock_id STRING, nok_id INT, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume BIGINT, ticks BIGINT"
+)
+
+
+def daily_candles(ticks: DataFrame, history: DataFrame) -> DataFrame:
+    """Opening, highest, lowest and closing NOK price and traded volume per day, stock and rate currency.
+
+    Ticks without a stock, a positive price or a rate at their time take no part.  The first
+    and last tick go by time, then event, then price, NULLs lowest.  Volumes that are NULL
+    are skipped; without any the sum is NULL.
+    """
+    valid = clean_ticks(ticks.where("stock_id IS NOT NULL AND price > 0"))
+    priced = convert_ticks(valid, history, "half_open").withColumn("_nok", convert_amount("price", "usd_nok"))
+    order = F.struct("timestamp", "event_id", "price")
+    return priced.where("_nok IS NOT NULL").groupBy("date", "stock_id", "nok_id").agg(
+        F.min_by("_nok", order).alias("open"),
+        F.max("_nok").alias("high"),
+        F.min("_nok").alias("low"),
+        F.max_by("_nok", order).alias("close"),
+        F.sum("volume").alias("volume"),
+        F.count(F.lit(1)).alias("ticks"),
+    )
+
+
 STANDING_DDL = "feed STRING, name STRING, at STRUCT<timestamp: TIMESTAMP, event_id: BIGINT, value: DOUBLE, nok_id: INT>"
 
 

@@ -59,7 +59,7 @@ def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
-def _replace_partitions(df: DataFrame, folder: str, *by: str) -> None:
+def replace_partitions(df: DataFrame, folder: str, *by: str) -> None:
     """Write ``df`` over the partitions that it has rows for."""
     df.repartition(*by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(folder)
 
@@ -103,13 +103,13 @@ def maintain_keyed_table(
         session = batch.sparkSession
         bucket = F.when(F.coalesce(F.expr(table.is_truncate), F.lit(False)), TRUNCATE_BUCKET).otherwise(key_bucket(table.keys, buckets))
         events = prepare(batch).select("*", bucket.alias("key_bucket"), F.lit(batch_id).cast("bigint").alias("batch"))
-        _replace_partitions(events, log, "key_bucket", "batch")
+        replace_partitions(events, log, "key_bucket", "batch")
         touched, read = _touched(table, _logged_batches(session, log), batch_id - 1)
         if not touched:
             return
         rebuilt = table.build(_events(session, log, table, read, batch_id)).select(*ddl_names(table.ddl))
         rebuilt = checkpointed(rebuilt.withColumn("key_bucket", key_bucket(table.keys, buckets)))
-        _replace_partitions(rebuilt, target, "key_bucket")
+        replace_partitions(rebuilt, target, "key_bucket")
         # Partitions without rows are not replaced above.
         for emptied in touched - {r[0] for r in rebuilt.select("key_bucket").distinct().collect()}:
             rebuilt.drop("key_bucket").limit(0).write.mode("overwrite").parquet(paths.join(target, f"key_bucket={emptied}"))

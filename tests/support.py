@@ -13,7 +13,7 @@ from collections import Counter
 
 from pyspark.sql import DataFrame
 
-FEEDS = ("trip_records", "vendor_changes", "fx_rates", "tick_feed", "article_feed", "article_late_feed", "trip_late_feed")
+FEEDS = ("trip_records", "vendor_changes", "fx_rates", "tick_feed", "tick_late_feed", "article_feed", "article_late_feed", "trip_late_feed")
 
 
 def duckdb_rows(sql: str, tables_dir: str, feeds=FEEDS) -> tuple[list[str], list[tuple]]:
