@@ -27,19 +27,33 @@ PHRASES = {
 }
 # Usual wording of licence notices, with the label of the licence.
 NOTICES = [
+    ("agpl", "is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License"),
+    ("agpl", "work is licensed under the GNU Affero General Public License"),
+    ("agpl", "SPDX-License-Identifier: AGPL"),
     ("apache", "Licensed under the Apache License, Version 2.0"),
     ("apache", "you may not use this file except in compliance with the License"),
+    ("apache", "SPDX-License-Identifier: Apache"),
+    ("bsd", "SPDX-License-Identifier: BSD"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
     ("gpl", "This work is licensed under the GNU General Public License"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it"),
+    ("gpl", "is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as"),
+    ("gpl", "SPDX-License-Identifier: GPL"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("lgpl", "is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"),
+    ("lgpl", "work is licensed under the GNU Lesser General Public License"),
+    ("lgpl", "SPDX-License-Identifier: LGPL"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("mit", "Released under the MIT License"),
+    ("mit", "SPDX-License-Identifier: MIT"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
     ("public-domain", "This is free and unencumbered software released into the public domain"),
 ]
+# Licences whose notices are those of the GPL but for this word (or their label).  They are
+# equally long, so they meet in the same blocks; a block with the word is not labelled gpl.
+VARIANTS = {"agpl": "affero", "lgpl": "lesser"}
 CONTAINMENT = 0.9
 
 # Words are runs of ASCII letters, digits and non-ASCII characters.
@@ -134,7 +148,19 @@ def matching_notices(blocks: DataFrame) -> DataFrame:
         .filter(F.least(F.size("words") - F.col("place") + 1, F.size("tokens")) >= F.col("least"))
     )
     overlap = F.size(F.array_intersect("tokens", "words"))
-    return pairs.filter(overlap >= F.col("least")).select("_row", "label", (overlap / F.size("words")).alias("score"))
+    score = (overlap / F.size("words")).alias("score")
+    variant = F.col("label").isin(*VARIANTS)
+    named = F.lit(False)
+    for label, word in VARIANTS.items():
+        named = named | ((F.col("label") == label) & F.arrays_overlap("tokens", F.array(F.lit(word), F.lit(label))))
+    family = F.when(variant, "gpl").otherwise(F.col("label")).alias("family")
+    return (
+        pairs.filter((overlap >= F.col("least")) & (~variant | named))
+        .select("_row", "_block", family, F.struct(variant.alias("variant"), score, "label").alias("match"))
+        .groupBy("_row", "_block", "family")
+        .agg(F.max("match").alias("match"))
+        .select("_row", "match.label", "match.score")
+    )
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

@@ -64,13 +64,46 @@ def test_license_places_and_notices(spark):
 
 
 def test_wrapped_notices_match_and_scattered_words_do_not(spark):
-    texts = [f"{'word ' * k}{text}".replace(f" {cut}", f"\n{cut}") for k in (0, 7, 30) for text, cut in (
-        (licenses.NOTICES[8][1], "copy"), (licenses.NOTICES[2][1], "without"))]
-    scattered = (" filler" * 9 + " ").join(licenses.NOTICES[2][1].split())
+    mit, bsd = (next(t for _, t in licenses.NOTICES if t.startswith(start)) for start in ("Permission is", "Redistribution"))
+    texts = [f"{'word ' * k}{text}".replace(f" {cut}", f"\n{cut}") for k in (0, 7, 30) for text, cut in ((mit, "copy"), (bsd, "without"))]
+    scattered = (" filler" * 9 + " ").join(bsd.split())
     got = [r.labels for r in licenses.scan_licenses(rows_of(spark, *texts, scattered)).orderBy("doc_id").collect()]
     assert got == ["mit", "bsd"] * 3 + [""]
 
 
+def test_licences_with_alike_notices_are_told_apart(spark):
+    notice = "This {} is free software; you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+    work = "This work is licensed under the GNU {}General Public License."
+    names = {"gpl": "", "lgpl": "Lesser ", "agpl": "Affero "}
+    cases = [(label, "filler " * k + form) for label, name in names.items() for k in range(0, 46, 5) for form in (
+        notice.format("program", name), notice.format("library", name), work.format(name), f"SPDX-License-Identifier: {label.upper()}-3.0-only")]
+    got = licenses.scan_licenses(rows_of(spark, *(text for _, text in cases))).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == [label for label, _ in cases]
+
+
+def test_notices_equal_brute_force(spark):
+    random.seed(2)
+    pool = [w for _, t in licenses.NOTICES for w in t.split()] + ["filler"] * 40
+    texts = []
+    for _ in range(150):  # notices with words dropped, between other words
+        words = [w for w in random.choice(licenses.NOTICES)[1].split() if random.random() > 0.05]
+        texts.append(" ".join([*random.choices(pool, k=random.randint(0, 30)), *words, *random.choices(pool, k=random.randint(0, 30))]))
+    got = licenses.scan_licenses(rows_of(spark, *texts)).orderBy("doc_id").collect()
+    for row, text in zip(got, texts, strict=True):
+        words, labels = re.findall("[0-9a-z]+", text.lower()), set(filter(None, row.base_labels.split(",")))
+        for length in {t[4] for t in licenses.notice_templates()}:
+            for start in range(0, len(words), length):
+                block, best = set(words[start : start + 2 * length]), {}
+                for _, label, tokens, least, n in licenses.notice_templates():
+                    both = len(block & set(tokens))
+                    variant = label in licenses.VARIANTS
+                    if n == length and both >= least and (not variant or block & {licenses.VARIANTS[label], label}):
+                        family = "gpl" if variant else label
+                        best[family] = max(best.get(family, (False,)), (variant, both / len(tokens), label))
+                labels |= {label for *_, label in best.values()}
+        assert row.labels == ",".join(sorted(labels))
+
+
 def test_surrogates_keep_kind_and_identity(spark):
     # Made-up people, addresses and numbers.
     text = "Mr. Ole Dahl (ole.dahl@mail.example, +1 (555) 555-0142, 10.1.2.3) paid with 4111 1111 1111 1111; Mrs. Dahl did not."
