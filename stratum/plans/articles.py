@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratum.functions import day_label, month_label
-from stratum.operators.joins import fanout_weights, weighted_star_aggregate
+from stratum.operators.joins import fanout_weights, star_join, weighted_star_aggregate
 from stratum.operators.nested import flatten_nested
 from stratum.plans.common import pick
 from stratum.session import checkpointed, use_pipeline_conf
@@ -176,6 +176,11 @@ def multimedia_dim(flat: DataFrame) -> DataFrame:
     return flat.select(*cols).distinct()
 
 
+def articles_joined(fact: DataFrame, dims: list[DataFrame]) -> DataFrame:
+    """One wide row for every combination of an article's headline, author and picture rows."""
+    return star_join(fact, "article_id", dims)
+
+
 def fanout_report(fact: DataFrame, dims: list[DataFrame], label: Column, label_name: str,
                   by: str | None = None, with_avg: bool = True) -> DataFrame:
     """Joined-row count (and weighted average word count) per label [and column]."""

@@ -26,10 +26,11 @@ from stratum.operators.cdc import (
     scd1_ignore_nulls,
     scd2,
 )
+from stratum.operators.columns import rename_columns, suffix_columns
 from stratum.operators.joins import interval_join, keyed_left_join
 from stratum.plans.common import feed_table
 from stratum.session import shared_folder
-from stratum.sinks.tables import name_folder, save_table
+from stratum.sinks.tables import name_folder, save_table, share_view
 from stratum.sources.schemas import ddl_names
 
 KEY = "VendorID"
@@ -264,6 +265,24 @@ def statement_totals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def vendors_then_and_now(history: DataFrame) -> DataFrame:
+    """Each vendor's first version (columns ending in ``_0``) beside its current one (``_1``).
+
+    Vendors that were deleted have NULLs for the current version.
+    """
+    spark = share_view(history, "vendor_versions").sparkSession
+    version = f"struct({', '.join(PAYLOAD)})"
+    first = spark.sql(f"SELECT {KEY}, inline(array(min_by({version}, {START}))) FROM vendor_versions GROUP BY {KEY}")
+    now = spark.sql(f"SELECT {KEY}, {', '.join(PAYLOAD)} FROM vendor_versions WHERE {END} IS NULL")
+    beside = suffix_columns(first, 0).join(suffix_columns(now, 1), F.col(f"{KEY}_0").eqNullSafe(F.col(f"{KEY}_1")), "left")
+    return rename_columns(beside.drop(f"{KEY}_1"), {f"{KEY}_0": KEY})
+
+
+def vendors_then_and_now_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every vendor has changed since its first version."""
+    return vendors_then_and_now(vendor_history_query(spark, tables_dir))
+
+
 def delivered_changes(spark: SparkSession, tables_dir: str, with_file: bool = False) -> DataFrame:
     df = feed_table(spark, tables_dir, "vendor_changes")
     return df.select(*CHANGE_COLUMNS, *(["file_name"] if with_file else []))
@@ -450,3 +469,12 @@ JOIN ({VENDOR_HISTORY_BY_ARRIVAL_SQL}) h
 WHERE h.ownerID IS NOT NULL
 GROUP BY h.ownerID
 """
+
+VENDORS_THEN_AND_NOW_SQL = f"""
+WITH h AS ({VENDOR_HISTORY_SQL})
+SELECT f.VendorID, f.name AS name_0, f.city AS city_0, f.email AS email_0, f.ownerID AS ownerID_0,
+       n.name AS name_1, n.city AS city_1, n.email AS email_1, n.ownerID AS ownerID_1
+FROM (SELECT *, row_number() OVER (PARTITION BY VendorID ORDER BY __START_AT) AS r FROM h) f
+LEFT JOIN h n ON n.VendorID IS NOT DISTINCT FROM f.VendorID AND n.__END_AT IS NULL
+WHERE f.r = 1
+"""

@@ -28,13 +28,26 @@ def table_path(warehouse: str, name: str) -> str:
 def overwrite_table(
     df: DataFrame, warehouse: str, name: str, partition_by: Sequence[str] | None = None
 ) -> DataFrame:
-    """Replace the table's rows and schema; returns a reader of the stored table."""
-    path = table_path(warehouse, name)
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return df.sparkSession.read.parquet(path)
+    """Replace the table's rows and schema; returns a reader of the stored table.
+
+    The new rows are computed and stored beside the table first, so a failure there leaves
+    the old ones as they are.  They are then copied over the old ones; if the copying
+    fails, the complete new rows stay in the folder named in the error.
+    """
+    spark, path = df.sparkSession, table_path(warehouse, name)
+    if not paths.exists(spark, path):
+        df.write.partitionBy(*partition_by or []).parquet(path)
+        return spark.read.parquet(path)
+    ready = f"{warehouse.rstrip('/')}/_new-{uuid.uuid4().hex}"
+    df.write.parquet(ready)
+    rows = spark.read.schema(df.schema).parquet(ready)
+    try:
+        rows.write.mode("overwrite").partitionBy(*partition_by or []).parquet(path)
+    except Exception as e:
+        e.add_note(f"the new rows of {name} are complete in {ready}")
+        raise
+    paths.remove_own(spark, ready)
+    return spark.read.parquet(path)
 
 
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:

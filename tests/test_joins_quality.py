@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from stratum.operators.joins import asof_join, interval_join, weighted_star_aggregate
+from stratum.operators.joins import asof_join, interval_join, star_join, weighted_star_aggregate
 from stratum.operators.quality import ExpectationFailed, RulePolicy, apply_policy, violation_counts
 
 
@@ -103,3 +103,12 @@ def test_share_view_and_keyed_join(spark):
     got = sorted(keyed_left_join(facts, dim, "VendorID", "VendorID", key_as_int=True).collect(), key=repr)
     expected = [("12", 7), ("12.0", 7), ("12.5", None), ("x", None), (None, None)]
     assert [tuple(r) for r in got] == sorted(expected, key=repr)
+
+
+def test_star_join_keeps_facts_and_multiplies_rows(spark):
+    fact = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, n int")
+    one = spark.createDataFrame([("a", "x"), ("a", "y"), (None, "z")], "k string, p string")
+    two = spark.createDataFrame([("a", "u"), ("a", "v"), ("c", "w")], "k string, q string")
+    got = sorted(map(tuple, star_join(fact, "k", [one, two]).collect()), key=repr)
+    pairs = [("a", 1, p, q) for p in "xy" for q in "uv"]
+    assert got == sorted([*pairs, ("b", 2, None, None), (None, 3, None, None)], key=repr)

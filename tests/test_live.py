@@ -7,7 +7,7 @@ import pytest
 
 from stratum.plans import jobs, live
 from stratum.plans import vendors as V
-from stratum.sinks.tables import save_table
+from stratum.sinks.tables import overwrite_table, save_table
 from stratum.sources.schemas import TRIP_COLUMNS
 
 RATES = "event_id;currency_id;currency;value;timestamp"
@@ -96,3 +96,11 @@ def test_a_table_keeps_its_rows_until_new_ones_are_complete(spark):
     assert spark.table("tests.moved").count() == 3
     assert save_table(spark.range(2), "tests.moved").count() == 2
     assert save_table(spark.range(1).selectExpr("id", "1 AS more"), "tests.moved").columns == ["id", "more"]
+
+
+def test_a_failed_write_leaves_the_folder_of_a_table_alone(spark, scratch):
+    overwrite_table(spark.range(3), scratch, "a.b")
+    with pytest.raises(Exception, match="made-up failure"):
+        overwrite_table(spark.range(2).selectExpr("id + int(raise_error('made-up failure')) AS id"), scratch, "a.b")
+    assert spark.read.parquet(f"{scratch}/a/b").count() == 3
+    assert overwrite_table(spark.range(5).selectExpr("id", "id % 2 AS p"), scratch, "a.b", ["p"]).count() == 5

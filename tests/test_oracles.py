@@ -22,6 +22,8 @@ CASES = [
     (V.scd2_untracked_query, V.SCD2_UNTRACKED_SQL),
     (V.vendor_history_by_arrival_query, V.VENDOR_HISTORY_BY_ARRIVAL_SQL),
     (V.owner_monthly_revenue_query, V.OWNER_MONTHLY_REVENUE_SQL),
+    (V.owner_statements_query, V.OWNER_STATEMENTS_SQL),
+    (V.vendors_then_and_now_query, V.VENDORS_THEN_AND_NOW_SQL),
     (P.rate_history_query, P.RATE_HISTORY_SQL),
     (P.prices_clean_query, P.PRICES_CLEAN_SQL),
     (P.prices_daily_avg_query, P.PRICES_DAILY_AVG_SQL),
