@@ -7,7 +7,7 @@ from test_streaming import write
 
 from stratum import paths
 from stratum.streaming import delimited, evolve, feeds
-from stratum.sources.landing import read_csv_landing
+from stratum.sources.landing import file_lines, read_csv_landing
 from stratum.sources.schemas import TRIP_COLUMNS
 
 
@@ -57,6 +57,19 @@ def test_rates_in_another_column_order(spark, scratch):
         feeds.ingest_rates(spark, land, f"{scratch}/t", f"{scratch}/ck")
 
 
+def test_fields_are_bound_without_further_jobs(spark, scratch):
+    write(f"{scratch}/land", "a.csv", ["x,y", "1,2"])
+    write(f"{scratch}/land", "b.csv", ["y,x", "4,3"])
+    found = delimited.deliveries(file_lines(spark.read.text(f"{scratch}/land")))
+    spark.sparkContext.setJobGroup(scratch, "binding fields")
+    try:
+        bound = found.bound(["x", "y"])
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup(scratch)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted((r.x, r.y) for r in bound.collect()) == [("1", "2"), ("3", "4")]
+
+
 def test_batch_reader_groups_files_by_header(spark, scratch):
     land = f"{scratch}/land"
     write(land, "a 1+2%.csv", ["x;y", "1;2"])
