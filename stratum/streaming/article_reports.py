@@ -66,7 +66,8 @@ def _difference(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[p
     for chunk in chunks:
         for known, name in zip(dimensions, DIMENSIONS, strict=True):
             known.update(chunk[name].tolist())
-        for *group, words, with_words in chunk[[*LABELS, "words", "counted"]].itertuples(index=False):
+        # Most articles have a few rows, for which a frame of chosen columns costs more than the sums.
+        for *group, words, with_words in zip(*(chunk[c].tolist() for c in (*LABELS, "words", "counted")), strict=True):
             sums = groups.get(tuple(group), [0, 0, 0])
             groups[tuple(group)] = [sums[0] + 1, sums[1] + words, sums[2] + with_words]
     state.update((json.dumps({"dimensions": [sorted(d) for d in dimensions], "groups": list(groups.items())}),))
