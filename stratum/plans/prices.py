@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions import convert_amount
 from stratum.operators.cdc import END, START, collapse_ties, scd2
-from stratum.operators.joins import interval_join
+from stratum.operators.joins import interval_join, version_seconds
 from stratum.operators.quality import RulePolicy, apply_policy, violation_counts
 from stratum.plans.common import feed_table
 from stratum.sinks.tables import save_table
@@ -41,7 +41,7 @@ TICK_RULES = {
     "price greater than 0": "price > 0",
 }
 
-# Seconds per time bucket when ordering rates and joining ticks to rates.
+# Seconds per time bucket when ordering rates, and at most when joining ticks to rates.
 RATE_BUCKET_SECONDS = 7 * 86400
 JOIN_BUCKET_SECONDS = 86400
 
@@ -86,13 +86,16 @@ def rate_history(
 
 
 def convert_ticks(ticks: DataFrame, history: DataFrame, bounds: str = "closed") -> DataFrame:
-    """Ticks joined to the rate versions valid at their time; adds ``usd_nok``."""
+    """Ticks joined to the rate versions valid at their time; adds ``usd_nok``.
+
+    The time buckets of the join are as short as the versions, so that more rates a day do
+    not mean more comparisons for each tick.
+    """
     ver = history.select(
         F.col("currency_id").alias("_cur"), F.col("value").alias("usd_nok"), START, END
     )
-    joined = interval_join(
-        ticks, ver, "nok_id", "_cur", "timestamp", bounds=bounds, bucket_seconds=JOIN_BUCKET_SECONDS
-    )
+    width = version_seconds(ver, most=JOIN_BUCKET_SECONDS)
+    joined = interval_join(ticks, ver, "nok_id", "_cur", "timestamp", bounds=bounds, bucket_seconds=width)
     return joined.drop(START, END)
 
 

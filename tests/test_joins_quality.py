@@ -6,8 +6,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from stratum.operators.joins import asof_join, interval_join, star_join, weighted_star_aggregate
+from stratum.operators.joins import asof_join, interval_join, star_join, version_seconds, weighted_star_aggregate
 from stratum.operators.quality import ExpectationFailed, RulePolicy, apply_policy, violation_counts
+from stratum.plans.prices import convert_ticks
 
 
 def ts(day, hour=0):
@@ -51,6 +52,21 @@ def test_asof_join_equals_comparing_all_versions(spark):
         assert len(got) == len(rows) and {(r.id, r.v) for r in got} == want
 
 
+def test_ticks_meet_few_versions_when_rates_come_every_minute(spark):
+    minute = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(minutes=n)
+    rates = [(1, float(n), minute(n), minute(n + 1)) for n in range(2880)] + [(1, 2880.0, minute(2880), None)]
+    history = spark.createDataFrame(rates, "currency_id int, value double, __START_AT timestamp, __END_AT timestamp")
+    assert version_seconds(history) == 60
+    assert version_seconds(history, most=30) == 30
+    assert version_seconds(history.where("__END_AT IS NULL")) == 86400
+    ticks = spark.createDataFrame([(n, 1, minute(n + 0.5)) for n in range(0, 2880, 7)], "id int, nok_id int, timestamp timestamp")
+    for bounds in ("closed", "half_open"):
+        met = convert_ticks(ticks, history, bounds)
+        assert {(r.id, r.usd_nok) for r in met.collect()} == {(n, float(n)) for n in range(0, 2880, 7)}
+        plan = met._jdf.queryExecution().optimizedPlan().toString()
+        assert "86400" not in plan  # a day holds 1,440 versions
+
+
 def test_weighted_star_equals_joined_rows(spark):
     fact = spark.createDataFrame(
         [("a", "d1", 10), ("a", "d1", 10), ("b", "d1", None), ("c", "d2", 30), (None, "d2", 5)],
